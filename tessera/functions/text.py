@@ -16,6 +16,10 @@ _STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+\z"
 
 # One \uXXXX escape written out literally (backslash, 'u', four hex digits).
 _ESCAPE = r"\\u[0-9a-fA-F]{4}"
+# A run of escapes that is valid UTF-16: no lone high or low surrogates.
+_BMP = r"\\u(?![dD][89a-fA-F])[0-9a-fA-F]{4}"
+_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+_DECODABLE_RUN = rf"^(?:{_BMP}|{_PAIR})+$"
 
 
 def strip_ws(col: Column) -> Column:
@@ -56,10 +60,8 @@ def decode_unicode_escapes(col: Column) -> Column:
     pieces = F.regexp_extract_all(col, F.lit(rf"(?s)(?:{_ESCAPE})+|(?:(?!{_ESCAPE}).)+"), 0)
 
     def decode_piece(piece: Column) -> Column:
-        hex_digits = F.regexp_replace(piece, r"\\u", "")
-        decoded = F.decode(F.unhex(hex_digits), "UTF-16BE")
-        broken = decoded.contains("�") & ~F.upper(hex_digits).contains("FFFD")
-        return F.when(piece.rlike(rf"^(?:{_ESCAPE})+$") & ~broken, decoded).otherwise(piece)
+        decoded = F.decode(F.unhex(F.regexp_replace(piece, r"\\u", "")), "UTF-16BE")
+        return F.when(piece.rlike(_DECODABLE_RUN), decoded).otherwise(piece)
 
     decoded_text = F.array_join(F.transform(pieces, decode_piece), "")
     return F.when(col.contains("\\u"), decoded_text).otherwise(col)

@@ -64,6 +64,11 @@ def assert_same(spark_df, expected: pd.DataFrame) -> None:
     """The Spark result equals ``expected`` as a multiset of rows over the Spark columns."""
     got = spark_df.toPandas()
     columns = list(got.columns)
+    expected = expected.copy()
+    for field in spark_df.schema.fields:
+        if field.dataType.typeName() == "date" and field.name in expected:
+            expected[field.name] = [None if v is None or v is pd.NaT or (isinstance(v, float) and np.isnan(v))
+                                    else pd.Timestamp(v).date() for v in expected[field.name]]
     a, b = rows(got, columns), rows(expected, columns)
     if a != b:
         only_a = [r for r in a if r not in set(b)][:5]

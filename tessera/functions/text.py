@@ -75,3 +75,26 @@ def preview(col: Column, limit: int = 20, suffix: str = "...") -> Column:
 def md5_hex(col: Column) -> Column:
     """Lower-case hex MD5 of the UTF-8 bytes of a string."""
     return F.md5(col.cast("binary"))
+
+
+# One %XX escape of a URL (percent sign and two hex digits).
+_PERCENT = r"%[0-9A-Fa-f]{2}"
+
+
+def percent_decode(col: Column, plus_as_space: bool = False) -> Column:
+    """Decode %XX escapes as UTF-8; escapes that are not %XX stay as written.
+
+    Runs of consecutive escapes are decoded together so multi-byte characters come out
+    whole; bytes that are not valid UTF-8 become U+FFFD. With ``plus_as_space`` every '+'
+    becomes a space first (form encoding); otherwise '+' is kept.
+    """
+    text = F.regexp_replace(col, r"\+", " ") if plus_as_space else col
+    pieces = F.regexp_extract_all(text, F.lit(rf"(?s)(?:{_PERCENT})+|(?:(?!{_PERCENT}).)+"), 0)
+
+    def decode_piece(piece: Column) -> Column:
+        raw = F.unhex(F.regexp_replace(piece, "%", "")).cast("string")
+        return F.when(piece.startswith("%") & piece.rlike(rf"^(?:{_PERCENT})+$"), F.make_valid_utf8(raw)) \
+            .otherwise(piece)
+
+    decoded = F.array_join(F.transform(pieces, decode_piece), "")
+    return F.when(text.contains("%"), decoded).otherwise(text)

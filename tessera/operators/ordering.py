@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import ensure_checkpoint_dir
+
 _PARTITION_SHIFT = 33  # monotonically_increasing_id() = partition index << 33 | row index
 
 
@@ -21,6 +23,7 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "pos") -> D
     cuts the lineage, so a lost executor recomputes from the saved sort and never from a
     re-sampled range partitioning.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     sorted_rows = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col("_mid"), _PARTITION_SHIFT)
     local_index = F.col("_mid") - F.shiftleft(part, _PARTITION_SHIFT)

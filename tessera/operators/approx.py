@@ -52,5 +52,5 @@ def approx_trending_top_k(posts: DataFrame, ts_col: str = "created_at", k: int =
         .groupBy("window_end_s", "token").agg(F.sum("excess").alias("excess"))
     estimates = partial.join(slack, "window_end_s").select(
         "window_end_s", "token", (F.col("excess") + F.col("slack")).cast("long").alias("est"))
-    top = tr.top_k_per_window(estimates, k, value_col="est", distinct_name="_candidates")
+    top = tr.top_k_per_window(estimates, k, value_col="est", distinct_name=None)
     return tr.with_window_end(top).select("window_end", F.col("rank").cast("int").alias("rank"), "token", "est")

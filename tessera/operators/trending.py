@@ -65,25 +65,37 @@ def sliding_counts(panes: DataFrame, window_seconds: int = 60, slide_seconds: in
     """Exact ``(window_end_s, token, n)`` for every window and token with ``n >= 1``.
 
     A pane starting at ``p`` lies in the windows ending at ``p + slide * k``,
-    ``k = 1 .. window / slide``. Instead of adding every pane into each of those windows and
-    aggregating, each pane becomes two events on the window-end axis: ``+n`` where its
-    windows begin (``p + slide``) and ``-n`` just after they end (``p + window + slide``).
-    A running sum of the events per token gives the token's count as a step function;
-    every step with a positive count expands into its windows directly, so there is no
-    aggregate over the expanded rows.
+    ``k = 1 .. window / slide``: one contiguous run of window ends, handed to
+    :func:`interval_counts`.
+    """
+    if window_seconds % slide_seconds:
+        raise ValueError("window length must be a multiple of the slide")
+    runs = panes.select("token", "n", (F.col("pane_s") + slide_seconds).alias("first_end"),
+                        (F.col("pane_s") + window_seconds).alias("last_end"))
+    return interval_counts(runs, slide_seconds, bucket_seconds)
+
+
+def interval_counts(runs: DataFrame, slide_seconds: int = 2, bucket_seconds: int = 3600) -> DataFrame:
+    """Per-window counts from runs ``(token, n, first_end, last_end)`` of window ends.
+
+    Each run adds ``n`` to the windows ending at ``first_end, first_end + slide, ..,
+    last_end``. Instead of expanding every run into its windows and aggregating, each run
+    becomes two events on the window-end axis: ``+n`` at ``first_end`` and ``-n`` just after
+    ``last_end``. A running sum of the events per token gives the token's count as a step
+    function; every step with a positive count expands into its windows directly, so there
+    is no aggregate over the expanded rows.
 
     The running sum is partitioned by ``(token, bucket)``, where buckets cut the time axis
     into ``bucket_seconds`` slices and events are clipped to the slice. A hot token is thus
-    spread over many tasks, each holding at most ``bucket_seconds / slide`` panes.
+    spread over many tasks, each holding at most ``bucket_seconds / slide`` window ends.
     """
-    if window_seconds % slide_seconds or bucket_seconds % slide_seconds:
-        raise ValueError("window and bucket lengths must be multiples of the slide")
-    first_end = F.col("pane_s") + slide_seconds
-    last_end = F.col("pane_s") + window_seconds
-    first_bucket = F.floor(first_end / bucket_seconds).cast("long")
-    last_bucket = F.floor(last_end / bucket_seconds).cast("long")
-    by_bucket = panes.select("token", "n", first_end.alias("first_end"), last_end.alias("last_end"),
-                             F.explode(F.sequence(first_bucket, last_bucket)).alias("bucket"))
+    if bucket_seconds % slide_seconds:
+        raise ValueError("bucket length must be a multiple of the slide")
+    runs = runs.where(F.col("first_end") <= F.col("last_end"))
+    first_bucket = F.floor(F.col("first_end") / bucket_seconds).cast("long")
+    last_bucket = F.floor(F.col("last_end") / bucket_seconds).cast("long")
+    by_bucket = runs.select("token", "n", "first_end", "last_end",
+                            F.explode(F.sequence(first_bucket, last_bucket)).alias("bucket"))
     start = F.greatest(F.col("first_end"), F.col("bucket") * bucket_seconds)
     stop = F.least(F.col("last_end") + slide_seconds, (F.col("bucket") + 1) * bucket_seconds)
     events = by_bucket.select(
@@ -104,7 +116,7 @@ def sliding_counts(panes: DataFrame, window_seconds: int = 60, slide_seconds: in
 
 
 def top_k_per_window(counts: DataFrame, k: int = 5, value_col: str = "n",
-                     distinct_name: str = "distinct_tokens") -> DataFrame:
+                     distinct_name: str | None = "distinct_tokens") -> DataFrame:
     """The ``k`` tokens with the largest ``value_col`` per window, ties by token code-point order.
 
     ``row_number() <= k`` plans as a ``WindowGroupLimit``, whose partial step keeps only the
@@ -114,6 +126,8 @@ def top_k_per_window(counts: DataFrame, k: int = 5, value_col: str = "n",
     """
     order = Window.partitionBy("window_end_s").orderBy(F.col(value_col).desc(), F.col("token").asc())
     top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    if distinct_name is None:
+        return top
     totals = counts.groupBy("window_end_s").agg(F.count(F.lit(1)).alias(distinct_name))
     return top.join(totals, "window_end_s")
 

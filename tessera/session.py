@@ -10,7 +10,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tessera",
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, driver_memory: str = "16g") -> SparkSession:
     """A session with the settings these jobs expect: AQE on, UI off, UTC session clock.
 
     On a cluster pass nothing but ``app_name``; ``spark-submit`` supplies the master and the
@@ -28,6 +28,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if master.startswith("local"):
+        # in local mode the executors live in the driver JVM, so its heap is the only one
+        builder = builder.config("spark.driver.memory", driver_memory)
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = builder.getOrCreate()

@@ -46,12 +46,13 @@ def run_feed_ingest(polls_stream: DataFrame, out: str, checkpoint: str, trigger:
                            "user_id", "user_name", F.col("poll_id").alias("first_poll_id"))
         firsts = elements.groupBy("post_id").agg(F.min_by(content, F.struct("fetched_at", "poll_id")).alias("c")) \
             .select("post_id", "c.*")
-        try:
-            seen = spark.read.schema(POSTS_OUT + ", batch_id long").parquet(f"{out}/posts") \
-                .where(F.col("batch_id") < batch_id).select("post_id")
-            firsts = firsts.join(seen, "post_id", "left_anti")
-        except AnalysisException:
-            pass
+        if batch_id > 0:
+            try:
+                seen = spark.read.schema(POSTS_OUT + ", batch_id long").parquet(f"{out}/posts") \
+                    .where(F.col("batch_id") < batch_id).select("post_id")
+                firsts = firsts.join(seen, "post_id", "left_anti")
+            except AnalysisException:
+                pass
         firsts.write.mode("overwrite").parquet(f"{out}/posts/batch_id={batch_id}")
 
     return (polls_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

@@ -39,18 +39,34 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _previous(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
+    """What batch ``batch_id - 1`` saved under ``folder`` (nothing before the first batch)."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return _read_or_empty(spark, f"{folder}/batch_id={batch_id - 1}", schema)
+
+
 def late_window_counts(batch: DataFrame, window_seconds: int, slide_seconds: int, lateness_seconds: int,
                        hashtags_only: bool = False) -> DataFrame:
-    """``(window_end_s, token, n)`` of one batch, counting a post only in windows it reached in time."""
+    """``(window_end_s, token, n)`` of one batch, counting a post only in windows it reached in time.
+
+    A post in pane ``p`` that arrived at ``r`` counts in the windows ending at
+    ``p + slide .. p + window`` whose end ``e`` satisfies ``r < e + lateness``: one run of
+    window ends, trimmed at the front. Occurrences are first counted per
+    ``(token, first_end, last_end)`` and the runs summed with :func:`interval_counts`.
+    """
     tokens = tr.post_tokens(batch, keep=["created_at", "received_at"])
     if hashtags_only:
         tokens = tokens.where(tr.is_hashtag(F.col("token")))
     second = tr.epoch_second(F.col("created_at"))
     pane = (F.floor(second / slide_seconds) * slide_seconds).cast("long")
-    ends = F.explode(F.sequence(pane + slide_seconds, pane + window_seconds, F.lit(slide_seconds).cast("long")))
-    rows = tokens.select(ends.alias("window_end_s"), "token", F.unix_micros("received_at").alias("recv_us"))
-    in_time = F.col("recv_us") < (F.col("window_end_s") + lateness_seconds) * 1_000_000
-    return rows.where(in_time).groupBy("window_end_s", "token").agg(F.count(F.lit(1)).alias("n"))
+    # smallest window end e on the slide grid with received_at < e + lateness
+    earliest = (F.floor((F.unix_micros("received_at") - lateness_seconds * 1_000_000) /
+                        (slide_seconds * 1_000_000)) + 1).cast("long") * slide_seconds
+    runs = tokens.select("token", F.greatest(pane + slide_seconds, earliest).alias("first_end"),
+                         (pane + window_seconds).alias("last_end")) \
+        .groupBy("token", "first_end", "last_end").agg(F.count(F.lit(1)).alias("n"))
+    return tr.interval_counts(runs, slide_seconds)
 
 
 def run_window_counts(posts_stream: DataFrame, out: str, checkpoint: str, report: Callable[[DataFrame], DataFrame],
@@ -66,19 +82,19 @@ def run_window_counts(posts_stream: DataFrame, out: str, checkpoint: str, report
     unique = posts_stream.withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(["post_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prev_state = _read_or_empty(spark, f"{out}/state/batch_id={batch_id - 1}", STATE_SCHEMA)
-        prev_front = _read_or_empty(spark, f"{out}/frontier/batch_id={batch_id - 1}", FRONTIER_SCHEMA)
+        prev_state = _previous(spark, f"{out}/state", batch_id, STATE_SCHEMA)
+        prev_front = _previous(spark, f"{out}/frontier", batch_id, FRONTIER_SCHEMA)
         counts = late_window_counts(batch, window_seconds, slide_seconds, lateness_seconds, hashtags_only)
         merged = prev_state.unionByName(counts).groupBy("window_end_s", "token").agg(F.sum("n").alias("n"))
         frontier = prev_front.unionByName(batch.select(F.unix_micros("received_at").alias("frontier_us"))) \
             .agg(F.max("frontier_us").alias("frontier_us"))
         frontier.write.mode("overwrite").parquet(f"{out}/frontier/batch_id={batch_id}")
         front = spark.read.parquet(f"{out}/frontier/batch_id={batch_id}").select("frontier_us").scalar()
-        merged.write.mode("overwrite").parquet(f"{out}/merged/batch_id={batch_id}")
-        saved = spark.read.parquet(f"{out}/merged/batch_id={batch_id}")
+        saved = merged.persist()
         closed = (F.col("window_end_s") + lateness_seconds) * 1_000_000 <= front
         report(saved.where(closed)).write.mode("overwrite").parquet(f"{out}/report/batch_id={batch_id}")
         saved.where(~closed | front.isNull()).write.mode("overwrite").parquet(f"{out}/state/batch_id={batch_id}")
+        saved.unpersist()
 
     return (unique.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": f"{slide_seconds} seconds"})).start())

@@ -33,9 +33,11 @@ def record_responses(polls: DataFrame, folder: str) -> DataFrame:
     first = ordered.groupBy("endpoint_no").agg(F.min("_pos").alias("_first"))
     numbered = ordered.join(first, "endpoint_no").withColumn("poll_no", F.col("_pos") - F.col("_first") + 1) \
         .drop("_pos", "_first")
-    numbered.select("endpoint_no", "poll_no", "body").write.mode("overwrite") \
+    numbered.write.mode("overwrite").parquet(f"{folder}_numbering")
+    saved = numbered.sparkSession.read.parquet(f"{folder}_numbering")
+    saved.select("endpoint_no", "poll_no", "body").write.mode("overwrite") \
         .partitionBy("endpoint_no", "poll_no").text(folder)
-    return numbered.select("endpoint", "endpoint_no", "poll_no", "poll_id")
+    return saved.select("endpoint", "endpoint_no", "poll_no", "poll_id")
 
 
 def http_poll_source(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -50,7 +52,10 @@ def http_poll_source(spark: SparkSession, root: str, out: str | None = None) ->
     base = _file_url(f"{folder}/recorded")
     templates = [f"{base}/endpoint_no={r.endpoint_no}/poll_no={{poll}}" for r in per_endpoint]
     max_polls = max((r.polls for r in per_endpoint), default=0)
-    stream = http.poll_stream(spark, templates, interval_seconds=0, max_polls=max_polls, catch_up=True)
+    per_task = max(1, -(-max_polls // (4 * spark.sparkContext.defaultParallelism)))
+    limited = [{"url": t, "max_polls": r.polls} for t, r in zip(templates, per_endpoint)]
+    stream = http.poll_stream(spark, limited, interval_seconds=0, max_polls=max_polls, catch_up=True,
+                              polls_per_partition=per_task)
     query = (stream.writeStream.format("parquet").option("path", f"{folder}/responses")
              .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()

@@ -1,8 +1,8 @@
 """HTTP sources: a polling stream source and a batch fetch of request tables.
 
 * ``http_poll`` is a Python data source for Structured Streaming. Offsets are poll numbers;
-  each micro-batch fetches the polls that fell due since the last one, one input partition
-  per (poll, endpoint), on the executors. A failed fetch becomes a row with the error text
+  each micro-batch fetches the polls that fell due since the last one on the executors, one
+  input partition per endpoint and run of consecutive polls. A failed fetch becomes a row with the error text
   and polling goes on. Endpoint URLs may contain ``{poll}``, replaced by the poll number,
   which lets recorded responses be replayed from ``file://`` folders.
 * :func:`fetch_requests` fetches one response per row of a requests table with
@@ -57,19 +57,23 @@ def fetch(url: str, timeout: float = 10.0) -> tuple[int | None, str | None, str
         return None, None, repr(exc)
 
 
-class _Poll(InputPartition):
-    def __init__(self, poll_id: int, endpoint: str):
-        self.poll_id = poll_id
+class _Polls(InputPartition):
+    def __init__(self, endpoint: str, first: int, last: int):
         self.endpoint = endpoint
+        self.first = first
+        self.last = last
 
 
 class _PollReader(DataSourceStreamReader):
     def __init__(self, options: dict):
-        self.endpoints = json.loads(options["endpoints"])
+        given = json.loads(options["endpoints"])
+        # an endpoint is a URL, or {"url": ..., "max_polls": n} to stop that endpoint after n polls
+        self.endpoints = [(e, 0) if isinstance(e, str) else (e["url"], int(e.get("max_polls", 0))) for e in given]
         self.interval = float(options.get("interval_seconds", "10"))
         self.max_polls = int(options.get("max_polls", "0"))
         self.catch_up = options.get("catch_up", "false").lower() == "true"
         self.timeout = float(options.get("timeout_seconds", "10"))
+        self.per_partition = max(1, int(options.get("polls_per_partition", "1")))
         self.started = time.time()
         self.current = 0
 
@@ -84,13 +88,19 @@ class _PollReader(DataSourceStreamReader):
         return {"poll": self.current}
 
     def partitions(self, start: dict, end: dict):
-        return [_Poll(p, e) for p in range(start["poll"] + 1, end["poll"] + 1) for e in self.endpoints]
-
-    def read(self, partition: _Poll) -> Iterator[tuple]:
-        url = partition.endpoint.replace("{poll}", str(partition.poll_id))
-        fetched_at = dt.datetime.now(dt.timezone.utc)
-        status, body, error = fetch(url, self.timeout)
-        yield partition.endpoint, partition.poll_id, fetched_at, status, body, error
+        first, size = start["poll"] + 1, self.per_partition
+        parts = []
+        for url, limit in self.endpoints:
+            last = min(end["poll"], limit) if limit > 0 else end["poll"]
+            parts += [_Polls(url, lo, min(lo + size - 1, last)) for lo in range(first, last + 1, size)]
+        return parts
+
+    def read(self, partition: _Polls) -> Iterator[tuple]:
+        for poll_id in range(partition.first, partition.last + 1):
+            url = partition.endpoint.replace("{poll}", str(poll_id))
+            fetched_at = dt.datetime.now(dt.timezone.utc)
+            status, body, error = fetch(url, self.timeout)
+            yield partition.endpoint, poll_id, fetched_at, status, body, error
 
     def commit(self, end: dict) -> None:
         pass
@@ -99,10 +109,12 @@ class _PollReader(DataSourceStreamReader):
 class HttpPollSource(DataSource):
     """``spark.readStream.format("http_poll").option("endpoints", json_list)``.
 
-    Options: ``endpoints`` (JSON list of URLs), ``interval_seconds`` (default 10; the first
+    Options: ``endpoints`` (JSON list of URLs, or of ``{"url", "max_polls"}`` objects),
+    ``interval_seconds`` (default 10; the first
     poll falls due after one interval), ``max_polls`` (0 = no limit), ``catch_up`` (fetch
-    every poll that fell due in one micro-batch instead of one per trigger) and
-    ``timeout_seconds``.
+    every poll that fell due in one micro-batch instead of one per trigger),
+    ``polls_per_partition`` (consecutive polls of one endpoint fetched by one task when
+    catching up; default 1) and ``timeout_seconds``.
     """
 
     @classmethod
@@ -121,13 +133,14 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(HttpPollSource)
 
 
-def poll_stream(spark: SparkSession, endpoints: list[str], interval_seconds: float = 10.0, max_polls: int = 0,
-                catch_up: bool = False) -> DataFrame:
+def poll_stream(spark: SparkSession, endpoints: list, interval_seconds: float = 10.0, max_polls: int = 0,
+                catch_up: bool = False, polls_per_partition: int = 1) -> DataFrame:
     """A stream of poll responses: ``endpoint, poll_id, fetched_at, http_status, body, error``."""
     register(spark)
     return (spark.readStream.format("http_poll").option("endpoints", json.dumps(endpoints))
             .option("interval_seconds", str(interval_seconds)).option("max_polls", str(max_polls))
-            .option("catch_up", str(catch_up).lower()).load())
+            .option("catch_up", str(catch_up).lower())
+            .option("polls_per_partition", str(polls_per_partition)).load())
 
 
 def request_url(base: str, resource: str, params: dict | None = None, suffix: str = ".json") -> str:

@@ -95,20 +95,22 @@ def moving_averages(rows: DataFrame, lengths=MA_LENGTHS, value: str = "close", o
     return out
 
 
-def ohlc_from_ticks(ticks: DataFrame) -> DataFrame:
-    """Daily open, high, low, close, volume and print count per code from trade prints.
+def ohlc_from_ticks(ticks: DataFrame, per_minute: bool = False) -> DataFrame:
+    """Open, high, low, close, volume and print count per code and day (or minute) from prints.
 
     Prints are counted once per ``seq``; null prices are left out; within a day prints are
-    ordered by time text, then ``seq``.
+    ordered by time text, then ``seq``. With ``per_minute`` the bars are one-minute bars
+    keyed by the ``HH:mm`` of the print time.
     """
     prints = ticks.distinct().where(F.col("price").isNotNull())
     order_key = F.struct("time", "seq")
-    daily = prints.groupBy("code", "date").agg(
+    keys = ["code", "date"] + ([F.substring("time", 1, 5).alias("minute")] if per_minute else [])
+    daily = prints.groupBy(*keys).agg(
         F.min_by("price", order_key).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
         F.max_by("price", order_key).alias("close"), F.sum("volume").cast("long").alias("volume"),
         F.count(F.lit(1)).alias("prints"))
-    return daily.select("code", text_date(F.col("date")).alias("date"), "open", "high", "low", "close", "volume",
-                        "prints")
+    return daily.select("code", text_date(F.col("date")).alias("date"), *(["minute"] if per_minute else []),
+                        "open", "high", "low", "close", "volume", "prints")
 
 
 def price_extremes(bars: DataFrame, start: str = HISTORY_START) -> DataFrame:

@@ -165,14 +165,17 @@ def window_distinct_tokens(posts: DataFrame, ts_col: str = "created_at", window_
     return with_window_end(per_window).select("window_end", "distinct_tokens", F.col("tokens").cast("long"))
 
 
-def token_counts(posts: DataFrame) -> DataFrame:
-    """Occurrences of every token over all distinct posts: ``pos, token, n``.
+def token_counts(posts: DataFrame, hashtags_only: bool = False) -> DataFrame:
+    """Occurrences of every token (or hashtag) over all distinct posts: ``pos, token, n``.
 
     ``pos`` is the 1-based place in the order n descending, token ascending; it is computed
     by :func:`global_positions`, never by a window over the whole table.
     """
     unique = distinct_posts(posts, ["text"])
-    counts = post_tokens(unique).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    tokens = post_tokens(unique)
+    if hashtags_only:
+        tokens = tokens.where(is_hashtag(F.col("token")))
+    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     ranked = global_positions(counts, [F.col("n").desc(), F.col("token").asc()])
     return ranked.select("pos", "token", "n")
 

@@ -78,8 +78,8 @@ FROM (SELECT DISTINCT post_id, created_at, text, feature, "user".id AS user_id F
 ORDER BY post_id DESC LIMIT 20
 """
 
-TIMELINE_ALL_TRIMMED_SQL = """
-SELECT DISTINCT post_id, feature, "user".id AS user_id, NULL::VARCHAR AS user_name FROM posts
+TIMELINE_ALL_POSTS_SQL = """
+SELECT DISTINCT post_id, feature, "user".id AS user_id, "user".name AS user_name FROM posts
 """
 
 ARCHIVE_LINES_SQL = """
@@ -138,8 +138,8 @@ def timeline_slice(spark: SparkSession, root: str, since_id: int = 0, max_id: in
     return fd.timeline_slice(read_table(spark, root, "posts"), since_id, max_id, count, page)
 
 
-def timeline_feature_filter(spark: SparkSession, root: str, feature: int = 0, trim_user: int = 1) -> DataFrame:
-    """Posts of one content type, here all posts with the author trimmed to the id."""
+def timeline_feature_filter(spark: SparkSession, root: str, feature: int = 0, trim_user: int = 0) -> DataFrame:
+    """Posts of one content type (0 = all) with the author in full, or trimmed to the id."""
     return fd.timeline_feature_filter(read_table(spark, root, "posts"), feature, trim_user)
 
 

@@ -67,6 +67,14 @@ SELECT code, strptime(date, '%Y-%m-%d')::DATE AS date,
 FROM t GROUP BY code, date
 """
 
+OHLC_MINUTE_BARS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM ticks WHERE price IS NOT NULL)
+SELECT code, strptime(date, '%Y-%m-%d')::DATE AS date, substr(time, 1, 5) AS minute,
+       arg_min(price, (time, seq)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (time, seq)) AS close, sum(volume)::BIGINT AS volume, count(*) AS prints
+FROM t GROUP BY code, date, substr(time, 1, 5)
+"""
+
 PRICE_EXTREMES_SQL = _BARS_SQL + """
 SELECT code, max(high) AS max_high, arg_min(date, (-high, date)) AS max_high_date,
        min(low) AS min_low, arg_min(date, (low, date)) AS min_low_date,
@@ -194,6 +202,11 @@ def ohlc_from_ticks(spark: SparkSession, root: str) -> DataFrame:
     return mk.ohlc_from_ticks(_ticks(spark, root))
 
 
+def ohlc_minute_bars(spark: SparkSession, root: str) -> DataFrame:
+    """One-minute OHLC bars per symbol from trade prints (the intraday chart's candles)."""
+    return mk.ohlc_from_ticks(_ticks(spark, root), per_minute=True)
+
+
 def moving_average_floor(spark: SparkSession, root: str) -> DataFrame:
     """Floored 5/10/20/30-row moving averages of closes, blank on the first N rows."""
     rows = mk.distinct_bars(_bars(spark, root)).select("code", "date", "close")

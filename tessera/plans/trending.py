@@ -69,6 +69,14 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, token) AS pos, token, count(*)
 FROM tok GROUP BY token
 """
 
+HASHTAG_COUNTS_SQL = """
+WITH p AS (SELECT post_id, any_value(text) AS text FROM posts GROUP BY post_id),
+tok AS (SELECT unnest(string_split(rtrim(text, ' '), ' ')) AS token FROM p
+        WHERE NOT (length(text) > 0 AND length(rtrim(text, ' ')) = 0))
+SELECT row_number() OVER (ORDER BY count(*) DESC, token) AS pos, token, count(*) AS n
+FROM tok WHERE starts_with(token, '#') AND length(token) >= 2 GROUP BY token
+"""
+
 REPORT_LINES_SQL = """
 WITH top AS (""" + TOP5_TOKENS_PER_WINDOW_SQL + """)
 SELECT window_end, 0 AS line_no,
@@ -105,6 +113,11 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
     return tr.token_counts(_posts(spark, root))
 
 
+def hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences per hashtag over the whole table, numbered by count then hashtag."""
+    return tr.token_counts(_posts(spark, root), hashtags_only=True)
+
+
 def window_distinct_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Distinct tokens and token occurrences per 60 s window sliding by 2 s."""
     return tr.window_distinct_tokens(_posts(spark, root))

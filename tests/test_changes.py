@@ -1,5 +1,5 @@
 """Change batches: each check against its SQL statement, and whole-batch application against a
-step-by-step reference written in plain Python over small hand-made batches."""
+step-by-step statement written in plain Python over small hand-made batches."""
 
 from __future__ import annotations
 
@@ -55,7 +55,7 @@ BATCH = [
 ]
 
 
-def reference_outcome(batch, users, blogs, comments, atomic=False):
+def expected_outcome(batch, users, blogs, comments, atomic=False):
     """Plain-Python sequential (or per-group) application, the behaviour the jobs must match."""
     stored = {"users": {u[0] for u in users}, "blogs": {b[0] for b in blogs}, "comments": {c[0] for c in comments}}
     admins = {u[0] for u in users if u[3]}
@@ -116,18 +116,18 @@ def frames(spark, batch=BATCH):
             spark.createDataFrame(BLOGS, BLOG_COLS), spark.createDataFrame(COMMENTS, COMMENT_COLS))
 
 
-def test_sequential_batch_matches_reference(spark):
+def test_sequential_batch_matches_plain_python(spark):
     changes, users, blogs, comments = frames(spark)
     got = {r.seq: r.error_code for r in ch.evaluate_batch(changes, users, blogs, comments).collect()}
-    assert got == reference_outcome(BATCH, USERS, BLOGS, COMMENTS)
+    assert got == expected_outcome(BATCH, USERS, BLOGS, COMMENTS)
     assert got[2] is None and got[9] is None and got[10] == "value:notfound" and got[8] == "register:failed"
 
 
-def test_atomic_groups_match_reference(spark):
+def test_atomic_groups_match_plain_python(spark):
     changes, users, blogs, comments = frames(spark)
     got = {r.seq: (r.error_code, r.committed)
            for r in ch.evaluate_batch(changes, users, blogs, comments, atomic=True).collect()}
-    assert got == reference_outcome(BATCH, USERS, BLOGS, COMMENTS, atomic=True)
+    assert got == expected_outcome(BATCH, USERS, BLOGS, COMMENTS, atomic=True)
     assert got[1] == (None, True) and got[2] == (None, True)       # insert then update in one group
     assert got[7][1] is False                                        # its partner failed
 

@@ -49,7 +49,7 @@ def test_created_at_parses_with_offset(spark):
     (plans.status_texts, plans.STATUS_TEXTS_SQL),
     (plans.feed_trending_top5, plans.FEED_TOP5_SQL),
     (plans.timeline_slice, plans.TIMELINE_PAGE_SQL),
-    (plans.timeline_feature_filter, plans.TIMELINE_ALL_TRIMMED_SQL),
+    (plans.timeline_feature_filter, plans.TIMELINE_ALL_POSTS_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_matches_sql(spark, request, job, sql, which):
@@ -76,6 +76,13 @@ def test_timeline_page_bounds(spark, sf):
     assert plans.timeline_slice(spark, sf, count=500, page=10 ** 6).count() == 0
 
 
+def test_feature_filter_trims_user(spark, sf):
+    trimmed = plans.timeline_feature_filter(spark, sf, feature=2, trim_user=1)
+    assert trimmed.where("user_name IS NOT NULL OR feature <> 2").count() == 0
+    assert trimmed.count() == spark.read.parquet(f"{sf}/posts.parquet").where("feature = 2") \
+        .select("post_id").distinct().count()
+
+
 def test_archive_roundtrip(spark, sf, scratch):
     got = plans.text_archive_roundtrip(spark, sf, out=f"{scratch}/archive")
     assert_same(got, duck(sf, plans.ARCHIVE_LINES_SQL))

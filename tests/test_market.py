@@ -55,6 +55,7 @@ def test_live_bar_kept_or_preferred(spark):
     (plans.candle_chart, plans.CANDLE_CHART_SQL),
     (plans.candles_with_live_bar, plans.CANDLES_WITH_LIVE_BAR_SQL),
     (plans.ohlc_from_ticks, plans.OHLC_FROM_TICKS_SQL),
+    (plans.ohlc_minute_bars, plans.OHLC_MINUTE_BARS_SQL),
     (plans.moving_average_floor, plans.FLOORED_MOVING_AVERAGES_SQL),
     (plans.moving_average_raw, plans.RAW_MOVING_AVERAGES_SQL),
     (plans.price_extremes, plans.PRICE_EXTREMES_SQL),

@@ -59,6 +59,7 @@ def test_hot_token_spans_buckets(spark):
     (plans.window_distinct_tokens, plans.DISTINCT_TOKENS_PER_WINDOW_SQL),
     (plans.post_tokens, plans.POST_TOKENS_SQL),
     (plans.token_counts, plans.TOKEN_COUNTS_SQL),
+    (plans.hashtag_counts, plans.HASHTAG_COUNTS_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_matches_sql(spark, request, job, sql, which):

@@ -95,15 +95,28 @@ def moving_averages(rows: DataFrame, lengths=MA_LENGTHS, value: str = "close", o
     return out
 
 
+def print_order_key(time_text: Column, seq: Column) -> Column:
+    """One number ordering prints by time of day, then ``seq``: seconds * 10^19 + seq.
+
+    A single DECIMAL(38,0) keeps ``min_by`` / ``max_by`` in a hash aggregate (a struct key
+    would force a sort-based one). ``seq`` is a BIGINT, below 10^19, so the order is exact
+    for ``HH:mm:ss`` times; a time of another shape has no key.
+    """
+    scale = F.lit("10000000000000000000").cast("decimal(38,0)")
+    return (second_of_day(time_text).cast("decimal(38,0)") * scale + seq.cast("decimal(38,0)")).cast("decimal(38,0)")
+
+
 def ohlc_from_ticks(ticks: DataFrame, per_minute: bool = False) -> DataFrame:
     """Open, high, low, close, volume and print count per code and day (or minute) from prints.
 
     Prints are counted once per ``seq``; null prices are left out; within a day prints are
-    ordered by time text, then ``seq``. With ``per_minute`` the bars are one-minute bars
-    keyed by the ``HH:mm`` of the print time.
+    ordered by time, then ``seq``. With ``per_minute`` the bars are one-minute bars keyed by
+    the ``HH:mm`` of the print time. Everything is one hash aggregate after the
+    de-duplication, which shares its shuffle on the row (so a hot symbol is pre-aggregated
+    map-side twice over).
     """
     prints = ticks.distinct().where(F.col("price").isNotNull())
-    order_key = F.struct("time", "seq")
+    order_key = print_order_key(F.col("time"), F.col("seq"))
     keys = ["code", "date"] + ([F.substring("time", 1, 5).alias("minute")] if per_minute else [])
     daily = prints.groupBy(*keys).agg(
         F.min_by("price", order_key).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),

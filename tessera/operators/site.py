@@ -153,7 +153,11 @@ def avatar_url(email: Column, template: str = DEFAULT_AVATAR) -> Column:
 
 def age_label(created_at: Column, as_of: Column) -> Column:
     """Relative age of an epoch-seconds time against ``as_of`` (epoch seconds)."""
-    d = F.floor(as_of - created_at).cast("long")
+    return age_label_of(F.floor(as_of - created_at).cast("long"), created_at)
+
+
+def age_label_of(d: Column, created_at: Column) -> Column:
+    """Relative age label for an age of ``d`` whole seconds of a time ``created_at``."""
     local = wall_clock(created_at)
     full_date = F.concat(F.year(local).cast("string"), F.lit(DATE_YEAR), F.month(local).cast("string"),
                          F.lit(DATE_MONTH), F.dayofmonth(local).cast("string"), F.lit(DATE_DAY))
@@ -170,7 +174,12 @@ def created_text(created_at: Column) -> Column:
 
 
 def comment_admin_listing(comments: DataFrame, as_of: Column) -> DataFrame:
-    """Every comment with a 20-character preview, a relative age label and a formatted time."""
-    return comments.select("id", "blog_id", "user_name", preview(F.col("content")).alias("preview"),
-                           age_label(F.col("created_at"), as_of).alias("age_label"),
-                           created_text(F.col("created_at")).alias("created_text"))
+    """Every comment with a 20-character preview, a relative age label and a formatted time.
+
+    The age is computed once per row, so ``as_of`` (possibly a scalar subquery) is
+    evaluated in one place.
+    """
+    aged = comments.withColumn("_age", F.floor(as_of - F.col("created_at")).cast("long"))
+    return aged.select("id", "blog_id", "user_name", preview(F.col("content")).alias("preview"),
+                       age_label_of(F.col("_age"), F.col("created_at")).alias("age_label"),
+                       created_text(F.col("created_at")).alias("created_text"))

@@ -257,6 +257,32 @@ def _insert_rows(target: str, rows: DataFrame) -> DataFrame:
                        "user_image", strip_ws(F.col("content")).alias("content"), created, "seq")
 
 
+SEQ_BUCKET = 4096
+
+
+def last_set_before(events: DataFrame, keys: list[str], bucket_size: int = SEQ_BUCKET) -> DataFrame:
+    """Add ``set_before``: the last non-null ``sets`` of an earlier event of the same key.
+
+    Events are ordered by ``(seq, role)``. This is a segmented scan: the key's events are cut
+    into buckets of ``bucket_size`` consecutive seq values; a running ``last`` inside each
+    bucket is completed by a carry, the last set value of the key's earlier buckets, which
+    comes from one aggregated row per (key, bucket). A key that holds a large share of the
+    batch is therefore spread over many tasks instead of one.
+    """
+    bucket = F.floor(F.col("seq") / bucket_size).cast("long").alias("_bucket")
+    rows = events.select("*", bucket)
+    inner = Window.partitionBy(*keys, "_bucket").orderBy("seq", "role")
+    local = F.last("sets", ignorenulls=True).over(inner.rowsBetween(Window.unboundedPreceding, -1))
+    last_in_bucket = rows.groupBy(*keys, "_bucket").agg(
+        F.max_by("sets", F.when(F.col("sets").isNotNull(), F.struct("seq", "role"))).alias("_last"))
+    outer = Window.partitionBy(*keys).orderBy("_bucket")
+    carry = last_in_bucket.select(
+        *keys, "_bucket",
+        F.last("_last", ignorenulls=True).over(outer.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    return rows.withColumn("_local", local).join(carry, [*keys, "_bucket"], "left") \
+        .withColumn("set_before", F.coalesce("_local", "_carry")).drop("_local", "_carry", "_bucket")
+
+
 def evaluate_batch(changes: DataFrame, users: DataFrame, blogs: DataFrame, comments: DataFrame,
                    atomic: bool = False) -> DataFrame:
     """Outcome of every change: ``seq, txn_id, target, op, row_id, accepted, error_code[, committed]``.
@@ -278,7 +304,7 @@ def evaluate_batch(changes: DataFrame, users: DataFrame, blogs: DataFrame, comme
     key_missing = (F.col("op") == "insert") & F.col("row_id").isNull()
     checked = checked.withColumn("pre_ok", pre_error.isNull() & ~key_missing)
 
-    scope = [F.col("txn_id")] if atomic else []
+    scope = ["txn_id"] if atomic else []
     own = checked.select(
         "seq", "txn_id", F.col("target").alias("tbl"), F.col("row_id").alias("key"), F.lit(0).alias("role"),
         F.when((F.col("op") == "insert") & F.col("pre_ok"), F.lit(True))
@@ -288,9 +314,8 @@ def evaluate_batch(changes: DataFrame, users: DataFrame, blogs: DataFrame, comme
         F.lit(None).cast("boolean").alias("sets"))
     keys = table_keys(users, blogs, comments).distinct().withColumn("stored", F.lit(True))
     events = own.unionByName(probes).join(keys, ["tbl", "key"], "left")
-    w = Window.partitionBy(*scope, "tbl", "key").orderBy("seq", "role")
-    before = F.last("sets", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    exists = events.select("seq", "role", F.coalesce(before, F.col("stored"), F.lit(False)).alias("exists"))
+    before = last_set_before(events, [*scope, "tbl", "key"])
+    exists = before.select("seq", "role", F.coalesce("set_before", "stored", F.lit(False)).alias("exists"))
     own_state = exists.where("role = 0").select("seq", F.col("exists").alias("row_exists"))
     blog_state = exists.where("role = 1").select("seq", F.col("exists").alias("blog_exists"))
 

@@ -19,7 +19,7 @@ from tessera.streaming import prices as sp
 from tessera.streaming import windows as sw
 
 REPLAY = {"availableNow": True}
-SLICES = 8
+SLICES = 4
 
 # Counts of windows that closed: end + 10 minutes at or before the last arrival.
 _LATE_TOKENS_SQL = """

@@ -142,6 +142,22 @@ def test_applied_tables(spark):
     assert {r.id: r.email for r in tables["users"].collect()}["u2"] == "new@x.io"
 
 
+def test_segmented_scan_matches_single_window(spark):
+    # one hot key whose sets and clears span many seq buckets, and a quiet key
+    rows = [(s, "blogs", "hot", 0, (None if s % 3 else s % 2 == 0), None) for s in range(1, 60)] + \
+        [(s, "blogs", "cold", 0, None, True) for s in (5, 40)]
+    events = spark.createDataFrame(rows, "seq long, tbl string, key string, role int, sets boolean, stored boolean")
+    small = {(r.key, r.seq): r.set_before for r in ch.last_set_before(events, ["tbl", "key"], 4).collect()}
+    whole = {(r.key, r.seq): r.set_before for r in ch.last_set_before(events, ["tbl", "key"], 10 ** 6).collect()}
+    assert small == whole
+    expected, last = {}, None
+    for s in range(1, 60):
+        expected[("hot", s)] = last
+        if s % 3 == 0:
+            last = s % 2 == 0
+    assert {k: v for k, v in small.items() if k[0] == "hot"} == expected
+
+
 def test_registration_rules(spark):
     rows = [change(1, 1, "users", "insert", "x", None, name=" ", email="a@b.io", password=PW),
             change(2, 2, "users", "insert", "x", None, name="n", email="a@b", password=PW),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.timefmt import local_instant, second_of_day, text_date
-from tessera.operators.ordering import global_positions
+from tessera.operators.ordering import global_positions, group_positions
 
 PRICE = "decimal(18,4)"
 CENTS = "decimal(18,2)"
@@ -200,10 +200,14 @@ def conform_ticks(ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def intraday_series(ticks: DataFrame, date: Column) -> DataFrame:
-    """One day's prints per code in time order, numbered from 1."""
+    """One day's prints per code in time order, numbered from 1.
+
+    The numbering is a global sort plus per-code offsets, so the busiest symbol's day is
+    spread over many tasks.
+    """
     rows = ticks.where(F.col("date") == date).distinct().where(F.col("price").isNotNull())
-    w = Window.partitionBy("code").orderBy("time", "seq")
-    return rows.select("code", F.row_number().over(w).cast("int").alias("pos"), "time", "price", "seq")
+    numbered = group_positions(rows, ["code"], [F.col("time"), F.col("seq")])
+    return numbered.select("code", F.col("pos").cast("int"), "time", "price", "seq")
 
 
 def ticks_with_live_quotes(ticks: DataFrame, quotes: DataFrame, date: Column) -> DataFrame:

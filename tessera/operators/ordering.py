@@ -48,3 +48,17 @@ def page_rows(df: DataFrame, order: list[Column], offset: int, limit: int, name:
         return df.limit(0).withColumn(name, F.lit(None).cast("long"))
     page = df.orderBy(*order).offset(offset).limit(limit)
     return page.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + offset).cast("long"))
+
+
+def group_positions(df: DataFrame, group: list[str], order: list[Column], name: str = "pos") -> DataFrame:
+    """Add a 1-based ``name`` numbering rows within each ``group`` in ``order``.
+
+    Rows are numbered by one global sort on (group, order) with :func:`global_positions`;
+    each group's numbers are then shifted by its first position (one small aggregate row
+    per group). Unlike ``row_number()`` over a window partitioned by the group, a group
+    holding a large share of the table is spread over many tasks.
+    """
+    ranked = global_positions(df, [F.col(g) for g in group] + list(order), name="_gpos")
+    first = ranked.groupBy(*group).agg(F.min("_gpos").alias("_first"))
+    return ranked.join(first, group).withColumn(name, (F.col("_gpos") - F.col("_first") + 1).cast("long")) \
+        .drop("_gpos", "_first")

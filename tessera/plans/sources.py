@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import global_positions
+from tessera.operators.ordering import global_positions, group_positions
 from tessera.session import work_dir
 from tessera.sources import http
 from tessera.sources.tables import read_table
@@ -28,11 +28,8 @@ def record_responses(polls: DataFrame, folder: str) -> DataFrame:
     one global sort, so no endpoint's polls have to sit in a single task.
     """
     endpoints = global_positions(polls.select("endpoint").distinct(), [F.col("endpoint")], name="endpoint_no")
-    ordered = global_positions(polls.join(endpoints, "endpoint"),
-                               [F.col("endpoint_no"), F.col("fetched_at"), F.col("poll_id")], name="_pos")
-    first = ordered.groupBy("endpoint_no").agg(F.min("_pos").alias("_first"))
-    numbered = ordered.join(first, "endpoint_no").withColumn("poll_no", F.col("_pos") - F.col("_first") + 1) \
-        .drop("_pos", "_first")
+    numbered = group_positions(polls.join(endpoints, "endpoint"), ["endpoint_no"],
+                               [F.col("fetched_at"), F.col("poll_id")], name="poll_no")
     numbered.write.mode("overwrite").parquet(f"{folder}_numbering")
     saved = numbered.sparkSession.read.parquet(f"{folder}_numbering")
     saved.select("endpoint_no", "poll_no", "body").write.mode("overwrite") \

@@ -68,21 +68,4 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that a local folder can be listed with ``os``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, through Hadoop's file system so it works on any store."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-__all__ = ["build_session", "ensure_checkpoint_dir", "work_dir", "local_path", "path_exists"]
+__all__ = ["build_session", "ensure_checkpoint_dir", "work_dir"]

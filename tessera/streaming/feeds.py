@@ -57,3 +57,14 @@ def run_feed_ingest(polls_stream: DataFrame, out: str, checkpoint: str, trigger:
 
     return (polls_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
+
+
+def run_text_archive(posts_stream: DataFrame, out: str, checkpoint: str, text_col: str = "text",
+                     trigger: dict | None = None):
+    """Append each micro-batch's texts to text files under ``out`` (exactly once with the checkpoint).
+
+    Read the folder back with :func:`tessera.sources.archive.read_archive_lines`.
+    """
+    return (posts_stream.select(text_col).writeStream.format("text").option("path", out)
+            .option("checkpointLocation", checkpoint).outputMode("append")
+            .trigger(**(trigger or {"processingTime": "5 seconds"})).start())

@@ -43,3 +43,20 @@ def test_window_report_is_idempotent_on_rerun(spark, sf, scratch):
     # a second run on the same checkpoint finds no new files and publishes nothing new
     again = plans.stream_trending_report(spark, sf, out=folder)
     assert again.count() == once
+
+
+def test_streamed_text_archive_equals_batch_archive(spark, sf, scratch):
+    from tessera.sources.archive import archive_texts, read_archive_lines
+    from tessera.sources.replay import land_in_order, ordered_stream
+    from tessera.sources.tables import SCHEMAS, read_table
+    from tessera.streaming.feeds import run_text_archive
+
+    posts = read_table(spark, sf, "posts")
+    land_in_order(posts, "received_at", f"{scratch}/archive-landing", 3, ["post_id"])
+    stream = ordered_stream(spark, f"{scratch}/archive-landing", SCHEMAS["posts"])
+    run_text_archive(stream, f"{scratch}/archive-stream", f"{scratch}/archive-ck",
+                     trigger={"availableNow": True}).awaitTermination()
+    archive_texts(posts, f"{scratch}/archive-batch")
+    streamed = read_archive_lines(spark, f"{scratch}/archive-stream")
+    batch = read_archive_lines(spark, f"{scratch}/archive-batch")
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0

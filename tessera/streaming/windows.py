@@ -82,19 +82,27 @@ def run_window_counts(posts_stream: DataFrame, out: str, checkpoint: str, report
     unique = posts_stream.withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(["post_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # the batch feeds two actions; keep it so the source and de-duplication run once
+        batch = batch.select("created_at", "received_at", "text").persist()
         prev_state = _previous(spark, f"{out}/state", batch_id, STATE_SCHEMA)
         prev_front = _previous(spark, f"{out}/frontier", batch_id, FRONTIER_SCHEMA)
         counts = late_window_counts(batch, window_seconds, slide_seconds, lateness_seconds, hashtags_only)
         merged = prev_state.unionByName(counts).groupBy("window_end_s", "token").agg(F.sum("n").alias("n"))
-        frontier = prev_front.unionByName(batch.select(F.unix_micros("received_at").alias("frontier_us"))) \
-            .agg(F.max("frontier_us").alias("frontier_us"))
-        frontier.write.mode("overwrite").parquet(f"{out}/frontier/batch_id={batch_id}")
-        front = spark.read.parquet(f"{out}/frontier/batch_id={batch_id}").select("frontier_us").scalar()
+        # the arrival frontier is one number per batch; it travels through the driver as such
+        seen = [v for v in (prev_front.agg(F.max("frontier_us")).first()[0],
+                            batch.agg(F.max(F.unix_micros("received_at"))).first()[0]) if v is not None]
+        front = max(seen) if seen else None
+        spark.createDataFrame([(front,)], FRONTIER_SCHEMA).write.mode("overwrite") \
+            .parquet(f"{out}/frontier/batch_id={batch_id}")
         saved = merged.persist()
-        closed = (F.col("window_end_s") + lateness_seconds) * 1_000_000 <= front
+        if front is None:
+            closed = F.lit(False)
+        else:
+            closed = (F.col("window_end_s") + lateness_seconds) * 1_000_000 <= F.lit(front)
         report(saved.where(closed)).write.mode("overwrite").parquet(f"{out}/report/batch_id={batch_id}")
-        saved.where(~closed | front.isNull()).write.mode("overwrite").parquet(f"{out}/state/batch_id={batch_id}")
+        saved.where(~closed).write.mode("overwrite").parquet(f"{out}/state/batch_id={batch_id}")
         saved.unpersist()
+        batch.unpersist()
 
     return (unique.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": f"{slide_seconds} seconds"})).start())

@@ -365,7 +365,11 @@ def render_inline(col: Column) -> Column:
     """Inline Markdown: code spans, images, links, bold, italics, hard breaks; text escaped."""
     out = _escape(col)
     out = F.regexp_replace(out, r"`([^`]+)`", "<code>$1</code>")
+    titled = r'(?:\s+"([^"]*)")'
+    out = F.regexp_replace(out, r"!\[([^\]]*)\]\(([^)\s]+)" + titled + r"\)",
+                           "<img src=\"$2\" alt=\"$1\" title=\"$3\" />")
     out = F.regexp_replace(out, r"!\[([^\]]*)\]\(([^)\s]+)\)", "<img src=\"$2\" alt=\"$1\" />")
+    out = F.regexp_replace(out, r"\[([^\]]+)\]\(([^)\s]+)" + titled + r"\)", "<a href=\"$2\" title=\"$3\">$1</a>")
     out = F.regexp_replace(out, r"\[([^\]]+)\]\(([^)\s]+)\)", "<a href=\"$2\">$1</a>")
     out = F.regexp_replace(out, r"(\*\*|__)(?=\S)(.+?)(?<=\S)\1", "<strong>$2</strong>")
     out = F.regexp_replace(out, r"(\*|_)(?=\S)(.+?)(?<=\S)\1", "<em>$2</em>")
@@ -398,6 +402,10 @@ def render(blocks_df: DataFrame) -> DataFrame:
             .when(F.col("type") == "html", t)
             .when(F.col("type") == "table", F.concat(F.lit("<table>\n"), F.array_join(rows, "\n"), F.lit("\n</table>")))
             .otherwise(F.concat(F.lit("<p>"), render_inline(t), F.lit("</p>"))))
+    # link definitions are not content: drop their lines, and blocks left empty
+    kept_text = F.regexp_replace(F.col("text"), r"(?m)^[ ]{0,3}\[[^\]^][^\]]*\]:[^\n]*(\n|\z)", "")
+    blocks_df = blocks_df.withColumn("text", F.when(F.col("type") == "paragraph", kept_text)
+                                     .otherwise(F.col("text"))).where(F.col("text") != "")
     per_block = blocks_df.select("id", "block_no", html.alias("html"))
     return per_block.groupBy("id").agg(F.concat(F.array_join(F.transform(
         F.sort_array(F.collect_list(F.struct("block_no", "html"))), lambda b: b["html"]), "\n\n"), F.lit("\n"))

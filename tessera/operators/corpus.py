@@ -308,6 +308,49 @@ _AUTO = r"<((?:https?|ftp)://[^>\s]+)>"
 _EMAIL = r"<(?:mailto:)?([^@<>\s]+@[^@<>\s]+\.[^@<>\s]+)>"
 
 
+def _definitions(ls: DataFrame) -> DataFrame:
+    """Link definitions ``id, ref (lower case), d struct<def_target, def_title>``; the last one wins."""
+    defs = ls.where(F.col("line").rlike(_LINK_DEF)).select(
+        "id", "line_no", F.lower(F.regexp_extract("line", _LINK_DEF, 1)).alias("ref"),
+        F.regexp_extract("line", _LINK_DEF, 2).alias("def_target"),
+        F.nullif(F.regexp_extract("line", _LINK_DEF, 3), F.lit("")).alias("def_title"))
+    return defs.groupBy("id", "ref").agg(F.max_by(F.struct("def_target", "def_title"), "line_no").alias("d"))
+
+
+def link_definitions(normalised: DataFrame) -> DataFrame:
+    """Per document, a map from lower-cased reference id to its target and title: ``id, defs``.
+
+    One row per document, holding only that document's definitions.
+    """
+    ls = lines(normalised).where(~F.col("in_fence"))
+    return _definitions(ls).groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("ref", "d"))).alias("defs"))
+
+
+def inline_references(text: Column, defs: Column) -> Column:
+    """Rewrite resolved reference links ``[text][id]`` / ``[text][]`` as inline links.
+
+    Matches are cut out with the same pattern used to split the text, so the pieces and the
+    matches interleave; undefined ids stay as written.
+    """
+    matches = F.regexp_extract_all(text, F.lit(_REFERENCE), 0)
+    bangs = F.regexp_extract_all(text, F.lit(_REFERENCE), 1)
+    labels = F.regexp_extract_all(text, F.lit(_REFERENCE), 2)
+    ids = F.regexp_extract_all(text, F.lit(_REFERENCE), 3)
+    pieces = F.split(text, _REFERENCE, -1)
+    n = F.size(matches)
+
+    def one(i: Column) -> Column:
+        label = F.element_at(labels, i)
+        ref = F.lower(F.when(F.element_at(ids, i) == "", label).otherwise(F.element_at(ids, i)))
+        d = F.try_element_at(defs, ref)
+        title = F.when(d["def_title"].isNotNull(), F.concat(F.lit(' "'), d["def_title"], F.lit('"'))).otherwise("")
+        inline = F.concat(F.element_at(bangs, i), F.lit("["), label, F.lit("]("), d["def_target"], title, F.lit(")"))
+        return F.concat(F.element_at(pieces, i), F.when(d.isNotNull(), inline).otherwise(F.element_at(matches, i)))
+
+    body = F.concat(F.array_join(F.transform(F.sequence(F.lit(1), n), one), ""), F.element_at(pieces, -1))
+    return F.when(defs.isNotNull() & (n > 0), body).otherwise(text)
+
+
 def links(normalised: DataFrame) -> DataFrame:
     """Every link ``id, link_no, kind, text, target, title, resolved``.
 
@@ -315,11 +358,7 @@ def links(normalised: DataFrame) -> DataFrame:
     compared case-insensitively, an empty id meaning the link text), auto and email.
     """
     ls = lines(normalised).where(~F.col("in_fence"))
-    defs = ls.where(F.col("line").rlike(_LINK_DEF)).select(
-        "id", "line_no", F.lower(F.regexp_extract("line", _LINK_DEF, 1)).alias("ref"),
-        F.regexp_extract("line", _LINK_DEF, 2).alias("def_target"),
-        F.nullif(F.regexp_extract("line", _LINK_DEF, 3), F.lit("")).alias("def_title"))
-    defs = defs.groupBy("id", "ref").agg(F.max_by(F.struct("def_target", "def_title"), "line_no").alias("d"))
+    defs = _definitions(ls)
     body = ls.where(~F.col("line").rlike(_LINK_DEF))
 
     def extract(pattern: str, order: int, fields) -> DataFrame:
@@ -376,8 +415,16 @@ def render_inline(col: Column) -> Column:
     return F.regexp_replace(out, r" {2,}\n", " <br />\n")
 
 
-def render(blocks_df: DataFrame) -> DataFrame:
-    """HTML per document ``id, html`` from its blocks, in block order."""
+def render(blocks_df: DataFrame, definitions: DataFrame | None = None) -> DataFrame:
+    """HTML per document ``id, html`` from its blocks, in block order.
+
+    With ``definitions`` (from :func:`link_definitions`), resolved reference links are
+    rendered as links too.
+    """
+    if definitions is not None:
+        blocks_df = blocks_df.join(definitions, "id", "left").withColumn(
+            "text", F.when(F.col("type") != "code", inline_references(F.col("text"), F.col("defs")))
+            .otherwise(F.col("text"))).drop("defs")
     t = F.col("text")
     level = F.when(t.rlike(_ATX), F.length(F.regexp_extract(t, _ATX, 1))) \
         .when(t.rlike(r"\n=+[ ]*$"), 1).otherwise(2)

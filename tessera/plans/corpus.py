@@ -63,4 +63,5 @@ def corpus_pattern_links(spark: SparkSession, root: str, rules=cp.DEFAULT_LINK_R
 
 def corpus_render(spark: SparkSession, root: str) -> DataFrame:
     """Each blog's Markdown rendered to HTML (flat, top-level blocks)."""
-    return cp.render(cp.blocks(_normalised(spark, root)))
+    normalised = _normalised(spark, root)
+    return cp.render(cp.blocks(normalised), cp.link_definitions(normalised))

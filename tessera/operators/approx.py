@@ -48,9 +48,12 @@ def approx_trending_top_k(posts: DataFrame, ts_col: str = "created_at", k: int =
     kept = panes.join(pane_totals.select("pane_s", "theta"), "pane_s").where(F.col("n") > F.col("theta"))
     ends = tr._window_ends(F.col("pane_s"), window_seconds, slide_seconds).alias("window_end_s")
     slack = pane_totals.select(ends, "theta").groupBy("window_end_s").agg(F.sum("theta").alias("slack"))
-    partial = kept.select(ends, "token", (F.col("n") - F.col("theta")).alias("excess")) \
-        .groupBy("window_end_s", "token").agg(F.sum("excess").alias("excess"))
+    # kept excess counts summed per window with the same interval sweep as the exact counts
+    runs = kept.select("token", (F.col("n") - F.col("theta")).alias("n"),
+                       (F.col("pane_s") + slide_seconds).alias("first_end"),
+                       (F.col("pane_s") + window_seconds).alias("last_end"))
+    partial = tr.interval_counts(runs, slide_seconds)
     estimates = partial.join(slack, "window_end_s").select(
-        "window_end_s", "token", (F.col("excess") + F.col("slack")).cast("long").alias("est"))
+        "window_end_s", "token", (F.col("n") + F.col("slack")).cast("long").alias("est"))
     top = tr.top_k_per_window(estimates, k, value_col="est", distinct_name=None)
     return tr.with_window_end(top).select("window_end", F.col("rank").cast("int").alias("rank"), "token", "est")

@@ -42,8 +42,8 @@ def approx_trending_top_k(posts: DataFrame, ts_col: str = "created_at", k: int =
     """``window_end, rank, token, est`` with ``c <= est <= c + error * T`` for each row."""
     tokens = tr.post_tokens(tr.distinct_posts(posts, [ts_col, "text"]), keep=[ts_col])
     panes = tr.pane_counts(tokens, ts_col, slide_seconds)
-    pane_totals = tokens.groupBy(_pane(ts_col, slide_seconds).alias("pane_s")).agg(
-        F.count(F.lit(1)).alias("pane_tokens")).withColumn(
+    # pane totals from the pane counts (a small re-aggregation, not a second pass over posts)
+    pane_totals = panes.groupBy("pane_s").agg(F.sum("n").alias("pane_tokens")).withColumn(
         "theta", F.floor(F.col("pane_tokens") * F.lit(error)).cast("long"))
     kept = panes.join(pane_totals.select("pane_s", "theta"), "pane_s").where(F.col("n") > F.col("theta"))
     ends = tr._window_ends(F.col("pane_s"), window_seconds, slide_seconds).alias("window_end_s")

@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -29,6 +29,9 @@ from tessera.llm.words import byte_table, gram_hashes, mix, slices, word_hashes
 
 WORDS = 5
 GROUPS, SKETCH = 64, 32
+#: Larger sets are also counted in more groups, so that a group never holds more shingles than this on
+#: average; with fuller groups two unrelated large sets would look alike.
+PER_GROUP = 4
 #: Points in a leaf of the R-tree, and most documents that are searched together.
 LEAF, TILE = 32, 4096
 _SEPARATORS = byte_table(b" \t\n\x0b\x0c\r")
@@ -51,16 +54,16 @@ def profile(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, two digests of the set, its sketch and its counts per group."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size = len(batch)
-            n, one, two = (np.zeros(size, dtype=np.int64) for _ in range(3))
-            sketch, counts = [None] * size, [None] * size
+            n, one, two = (np.zeros(len(batch), dtype=np.int64) for _ in range(3))
+            sketch, counts = [None] * len(batch), [None] * len(batch)
             for row, hashes in shingle_sets(batch.column(1)):
                 n[row] = len(hashes)
                 one[row] = hashes.sum(dtype=np.uint64).view(np.int64)
                 two[row] = mix(hashes).sum(dtype=np.uint64).view(np.int64)
                 sketch[row] = hashes[:SKETCH].view(np.int64)
-                groups = (hashes >> np.uint64(7)) % np.uint64(GROUPS)
-                counts[row] = np.bincount(groups.astype(np.int64), minlength=GROUPS).astype("<u4").tobytes()
+                size = max(GROUPS, 1 << (len(hashes) // PER_GROUP).bit_length())
+                groups = (hashes >> np.uint64(7)) % np.uint64(size)
+                counts[row] = np.bincount(groups.astype(np.int64), minlength=size).astype("<u2").tobytes()
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n), pa.array(one), pa.array(two), pa.array(sketch, pa.list_(pa.int64())),
                  pa.array(counts, pa.binary())], ["doc_id", "n_shingles", "one", "two", "sketch", "counts"])
@@ -97,40 +100,63 @@ class RTree:
         return self.order[nodes[near]], bound[near]
 
 
-def candidate_pairs(ids: np.ndarray, parts: np.ndarray, sizes: np.ndarray, points: np.ndarray,
-                    nearest: bool) -> Iterator[tuple[int, int]]:
-    """Pairs of one meeting place that may be linked: each id's best one, or all between different parts."""
+def fold(counts: np.ndarray, groups: int) -> np.ndarray:
+    """Counts in fewer groups; both numbers of groups are powers of two."""
+    return counts.reshape(-1, groups).sum(axis=0, dtype=np.int64)
+
+
+def overlap_bound(a: np.ndarray, b: np.ndarray) -> int:
+    """Most shingles that two sets can share, from their counts in as many groups as both have."""
+    groups = min(len(a), len(b))
+    return int(np.minimum(fold(a, groups), fold(b, groups)).sum())
+
+
+def candidate_pairs(ids: np.ndarray, parts: np.ndarray, sizes: np.ndarray, counts: list[np.ndarray],
+                    earlier: list[np.ndarray], nearest: bool) -> Iterator[tuple[int, int]]:
+    """Pairs of one meeting place that may be linked: each id's best one, or all between different parts.
+
+    Two documents that also met in an earlier place are left to that one, so no pair comes up twice.
+    """
+    met = [frozenset(places.tolist()) for places in earlier]
     if len(ids) == 2:  # most places: one comparison needs no tree
-        if 9 * np.minimum(points[0], points[1]).sum() >= 4 * (sizes[0] + sizes[1]) and parts[0] != parts[1]:
+        if parts[0] != parts[1] and met[0].isdisjoint(met[1]) and 9 * overlap_bound(*counts) >= 4 * (sizes[0] + sizes[1]):
             yield min(ids), max(ids)
         return
+    points = np.array([fold(c, GROUPS) for c in counts])
     tree = RTree(points, sizes)
     for k in range(len(ids)):
         found, bound = tree.search(points[k], sizes[k])
-        apart = parts[found] != parts[k]
+        apart = (parts[found] != parts[k]) & (nearest | (ids[found] > ids[k]))
+        if not nearest:
+            apart[apart] = [met[k].isdisjoint(met[j]) for j in found[apart]]
         found, bound = found[apart], bound[apart]
+        if len(counts[k]) > GROUPS:
+            bound = np.array([overlap_bound(counts[k], counts[j]) for j in found], dtype=np.int64)
+            near = 9 * bound >= 4 * (sizes[found] + sizes[k])
+            found, bound = found[near], bound[near]
         if nearest and len(found):
             likeness = bound / (sizes[found] + sizes[k])
-            found = found[[np.lexsort((ids[found], -likeness))[0]]]
+            best = found[np.lexsort((ids[found], -likeness))[0]]
+            found = found[:0] if met[k] & met[best] else np.array([best])
         for other in ids[found]:
-            if nearest or other > ids[k]:
-                yield min(ids[k], other), max(ids[k], other)
+            yield min(ids[k], other), max(ids[k], other)
 
 
 def _search(places: DataFrame, nearest: bool) -> DataFrame:
-    """Distinct pairs (a, b) from all meeting places; rows: place, tile, doc_id, part, n_shingles, counts."""
+    """Distinct pairs (a, b) from all meeting places; rows: place, tile, doc_id, part, n_shingles, counts, earlier."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pd.DataFrame | None = None
 
         def pairs(rows: pd.DataFrame) -> pa.RecordBatch:
             found: set[tuple[int, int]] = set()
-            points = np.frombuffer(b"".join(rows["counts"]), dtype="<u4").reshape(-1, GROUPS).astype(np.int64)
+            counts = [np.frombuffer(c, dtype="<u2") for c in rows["counts"]]
+            earlier = rows["earlier"].tolist()
             ids, parts, sizes = (rows[c].to_numpy() for c in ("doc_id", "part", "n_shingles"))
             key = rows["place"].to_numpy(), rows["tile"].to_numpy()
             cuts = np.flatnonzero((key[0][1:] != key[0][:-1]) | (key[1][1:] != key[1][:-1])) + 1
             for a, b in zip([0, *cuts], [*cuts, len(rows)], strict=True):
                 if b - a > 1:
-                    found.update(candidate_pairs(ids[a:b], parts[a:b], sizes[a:b], points[a:b], nearest))
+                    found.update(candidate_pairs(ids[a:b], parts[a:b], sizes[a:b], counts[a:b], earlier[a:b], nearest))
             both = np.array(list(found), dtype=np.int64).reshape(-1, 2)
             return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
 
@@ -146,7 +172,7 @@ def _search(places: DataFrame, nearest: bool) -> DataFrame:
             yield pairs(held)
 
     return places.repartition("place", "tile").sortWithinPartitions("place", "tile", "doc_id").select(
-        "place", "tile", "doc_id", "part", "n_shingles", "counts").mapInArrow(run, "a long, b long").distinct()
+        "place", "tile", "doc_id", "part", "n_shingles", "counts", "earlier").mapInArrow(run, "a long, b long").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -203,9 +229,11 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     blocks = F.ceil(F.col("crowd") * 2 / TILE).cast("int")
     block = F.when(F.col("crowd") <= TILE, 0).otherwise(F.pmod(F.xxhash64("doc_id"), blocks)).cast("int")
     others = F.when(F.col("crowd") <= TILE, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), blocks - 1))
+    before = Window.partitionBy("doc_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     meetings = keep(
-        shown.join(crowds, "place").withColumn("block", block).withColumn("other", F.explode(others))
-        .select("place", "doc_id", (F.least("block", "other") * 1_000_000 + F.greatest("block", "other"))
+        shown.join(crowds, "place").withColumn("earlier", F.collect_list("place").over(before))  # SKETCH at most
+        .withColumn("block", block).withColumn("other", F.explode(others))
+        .select("place", "doc_id", "earlier", (F.least("block", "other") * 1_000_000 + F.greatest("block", "other"))
                 .cast("long").alias("tile")), "meetings")
 
     def places(parts: DataFrame, how: str) -> DataFrame:

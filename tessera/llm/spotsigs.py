@@ -26,21 +26,24 @@ CHAIN = 2
 SIMILARITY = 0.8
 
 
-def signatures(text: Column) -> Column:
-    """Sorted distinct signature hashes of a text, an array of 32-bit numbers.
+def with_signatures(docs: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add the sorted distinct signature hashes of a text, an array of 32-bit numbers.
 
     Texts with words but without any content word have one signature, of all their words. Null and
-    empty texts and texts of symbols alone have none.
+    empty texts and texts of symbols alone have none. Built in steps, so that Spark runs each pattern
+    over a text once although its result is used twice.
     """
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    marked = F.concat(F.lit("~"), F.regexp_replace(words, f" (?=(?:{'|'.join(dict.fromkeys(ANCHORS))}) )", "~"))
+    plain = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
+    anchors = f" (?=(?:{'|'.join(dict.fromkeys(ANCHORS))}) )"
+    marked = F.concat(F.lit("~"), F.regexp_replace(F.concat(F.lit(" "), F.col("_plain"), F.lit(" ")), anchors, "~"))
     skipped = r"(?:~[^ ~]+)*+"
     spots = F.regexp_extract_all(
         marked, F.lit(rf"~(?=([^ ~]*{skipped}(?: ++[^ ~]++{skipped}){{1,{CHAIN}}}))"), F.lit(1))
     found = F.transform(spots, lambda s: F.crc32(F.regexp_replace(s, "~[^ ~]+", "")))
-    plain = F.trim(words)
-    return F.when(F.size(found) > 0, F.array_sort(F.array_distinct(found))).when(
-        plain != "", F.array(F.crc32(plain))).otherwise(F.array().cast("array<bigint>"))
+    return docs.withColumn("_plain", plain).withColumn("_found", found).withColumn(
+        name, F.when(F.size("_found") > 0, F.array_sort(F.array_distinct("_found"))).when(
+            F.col("_plain") != "", F.array(F.crc32("_plain"))).otherwise(F.array().cast("array<bigint>"))
+    ).drop("_plain", "_found")
 
 
 def as_text(signature_set: Column) -> Column:
@@ -73,14 +76,15 @@ def fingerprints_with_edits(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     pairs = next_pairs(docs)
-    heads = texts.withColumnRenamed("doc_id", "next_id").join(pairs, "next_id").select(
-        "doc_id", "third", F.col("text").substr(F.lit(1), F.col("third")).alias("head"), signatures(F.col("text")).alias("following"))
+    # both joins deal the texts out by the same key, so Spark shuffles them once
+    after = texts.join(pairs.withColumnRenamed("doc_id", "before_id"), F.col("doc_id") == F.col("next_id"))
+    heads = with_signatures(after, F.col("text"), "following").select(
+        F.col("before_id").alias("doc_id"), "third", F.col("text").substr(F.lit(1), F.col("third")).alias("head"), "following")
     n = F.length("text")
     both = texts.join(heads, "doc_id").select(
         "doc_id", "text", "following", n.cast("long").alias("n_chars"),
         F.concat(F.col("text").substr(F.lit(1), n - F.col("third")), F.col("head")).alias("edited"))
-    return both.select("doc_id", "n_chars", "edited", signatures(F.col("text")).alias("own"),
-                       signatures(F.col("edited")).alias("changed"), "following")
+    return with_signatures(with_signatures(both, F.col("text"), "own"), F.col("edited"), "changed").drop("text")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
@@ -91,7 +95,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[Da
     their first hashes: of n hashes, the first n - ceil(similarity * n) + 1 must hold a shared one.
     Documents without signatures are alone.
     """
-    sets = docs.select("doc_id", signatures(F.col("text")).alias("set")).withColumn("print", as_text(F.col("set")))
+    sets = with_signatures(docs.select("doc_id", "text"), F.col("text"), "set").select(
+        "doc_id", "set", as_text(F.col("set")).alias("print"))
     classes = sets.groupBy("print").agg(F.min("doc_id").alias("class_id"), F.first("set").alias("set"))
     members = sets.join(classes.drop("set"), "print").select(
         "doc_id", F.when(F.col("print") == "", F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"))

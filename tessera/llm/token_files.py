@@ -26,8 +26,8 @@ BLOCK_IDS = 4096
 BODY_IDS = 1_000_000
 #: Share of a block's distances that must fit the packed width.
 PACKED_SHARE = 0.95
-#: Chunks of text whose ids a Python worker keeps; beyond it the store is emptied and refilled.
-KEPT_CHUNKS = 400_000
+#: Chunks of text whose ids a Python worker keeps, in each of three stores.
+KEPT_CHUNKS = 600_000
 _MAGIC = 0x31524650
 #: Byte-level tokenizers join a space to the word after it, so a text falls apart before such spaces.
 _CHUNK_BREAK = re.compile(r" (?=[!-~¡-˿])")
@@ -96,6 +96,7 @@ class ChunkEncoder:
             raise ValueError("the vocabulary has added tokens that hold spaces")
         self.after_space: dict[str, bytes] = {}  # ids of a space and the chunk
         self.runs: dict[str, bytes] = {}  # ids of runs of letters or of other characters
+        self.older: dict[str, bytes] = {}  # the runs before the store was last full: common ones return from here
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian 32-bit integers (none for a null or empty text)."""
@@ -122,8 +123,10 @@ class ChunkEncoder:
         wanted = {run for runs in parts for run in runs}
         new = [run for run in wanted if run not in self.runs]
         if len(self.runs) + len(new) > KEPT_CHUNKS:
-            self.runs.clear()
+            self.older, self.runs = self.runs, {}
             new = list(wanted)
+        self.runs.update((run, self.older[run]) for run in new if run in self.older)
+        new = [run for run in new if run not in self.runs]
         for run, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.runs[run] = np.array(found.ids, dtype="<u4").tobytes()
         return [b"".join([self.runs[run] for run in runs]) for runs in parts]

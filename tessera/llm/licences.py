@@ -60,7 +60,8 @@ def fit_families(spark: SparkSession, docs: DataFrame) -> PipelineModel:
     noisy = F.filter(_words(F.col("text")), lambda w: (F.col("k") == 0) | (F.pmod(F.xxhash64(w, "k"), F.lit(8)) != 0))
     known = spark.createDataFrame(rows, "family string, text string, k int").coalesce(1).select("family", noisy.alias("words"))
     first = docs.select(F.substring(F.element_at(F.split("text", r"\R"), 1), 1, 300).alias("text"))
-    ordinary = first.where(~F.col("text").rlike(CUES)).orderBy(F.xxhash64("text")).limit(ORDINARY).select(
+    drawn = first.where(~F.col("text").rlike(CUES)).orderBy(F.xxhash64("text")).limit(ORDINARY).collect()
+    ordinary = spark.createDataFrame(drawn, "text string").select(
         F.lit(NONE).alias("family"), _words(F.col("text")).alias("words"))
     names = [NONE, *TEMPLATES]
     label = (F.array_position(F.array(*map(F.lit, names)), F.col("family")) - 1).cast("double")

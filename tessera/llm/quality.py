@@ -105,9 +105,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     marks = labels.where(F.col("quality").isin(0, 1))
     prior = marks.agg(F.avg("quality")).first()[0]
     prior = min(0.98, max(0.02, 0.5 if prior is None else prior))
-    drawn = [ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for ids, most in (
+    drawn = [ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).collect() for ids, most in (
         (marks.where("quality = 1").select("doc_id"), POSITIVES), (docs.select("doc_id"), UNLABELLED))]
-    positives, unlabelled = (_sampled_features(docs, ids) for ids in drawn)
+    positives, unlabelled = (
+        _sampled_features(docs, docs.sparkSession.createDataFrame(ids, docs.select("doc_id").schema)) for ids in drawn)
     if not len(positives) or not len(unlabelled):
         return np.append(np.zeros(N_FEATURES), np.log(prior / (1 - prior)))
     return fit(positives, unlabelled, prior)

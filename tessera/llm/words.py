@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Text bytes hashed at once; the arrays beside them take about 40 times as much memory.
 SLICE_BYTES = 2_000_000
@@ -48,7 +49,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     """Cut a text column into runs of whole texts of about SLICE_BYTES; yields (first row, texts)."""
     sizes = np.zeros(len(texts) + 1, dtype=np.int64)
-    np.cumsum([0 if n is None else n for n in pa.compute.binary_length(texts).to_pylist()], out=sizes[1:])
+    np.cumsum([0 if n is None else n for n in pc.binary_length(texts).to_pylist()], out=sizes[1:])
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(sizes, sizes[first] + SLICE_BYTES, side="right")) - 1)

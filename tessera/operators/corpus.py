@@ -81,7 +81,7 @@ def lines(normalised: DataFrame, text_col: str = "text") -> DataFrame:
 
 # ---------------------------------------------------------------- outline
 
-_ATX = r"^(#{1,6})[ ]*(.+?)[ #]*$"
+_ATX = r"(?s)^(#{1,6})[ ]*(.+?)[ #]*\z"
 
 
 def _slug_batch(text: pd.Series) -> pd.Series:
@@ -118,8 +118,9 @@ def outline(normalised: DataFrame) -> DataFrame:
     body = normalised.select("id", strip_front_matter(F.col("text")).alias("text"))
     ls = lines(body)
     w = Window.partitionBy("id").orderBy("line_no")
-    nxt = F.lead("line").over(w)
-    nxt_fence = F.lead("in_fence").over(w)
+    # looked up before fenced lines go, or a line would be taken for the one before a fence
+    ls = ls.withColumn("next_line", F.lead("line").over(w)).withColumn("next_fence", F.lead("in_fence").over(w))
+    nxt, nxt_fence = F.col("next_line"), F.col("next_fence")
     setext = F.when(~F.coalesce(nxt_fence, F.lit(False)) & (F.trim(F.col("line")) != ""),
                     F.when(nxt.rlike(r"^=+[ ]*$"), 1).when(nxt.rlike(r"^-+[ ]*$"), 2))
     atx = F.col("line").rlike(_ATX)
@@ -165,7 +166,7 @@ def footnotes(normalised: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- wiki tables
 
-_TABLE_LINE = r"^[ ]{0,3}\|\|.+\|\|[ ]*$"
+_TABLE_LINE = r"(?s)^[ ]{0,3}\|\|.+\|\|[ ]*\z"
 
 
 def table_cells(normalised: DataFrame) -> DataFrame:
@@ -218,7 +219,7 @@ def pattern_links(docs: DataFrame, rules=DEFAULT_LINK_RULES) -> DataFrame:
     for rule_no, (pattern, template) in enumerate(rules, start=1):
         c = F.col("content")
         matches = F.regexp_extract_all(c, F.lit(pattern), 0)
-        groups = F.regexp_extract_all(c, F.lit(pattern), 1)
+        groups = F.regexp_extract_all(c, F.lit(pattern), 1 if "\\1" in template else 0)
         pieces = F.split(c, pattern, -1)
         rows = docs.where(c.rlike(pattern)).select(
             "id", matches.alias("m"), groups.alias("g"), F.transform(pieces, lambda p: F.length(p)).alias("pl"))
@@ -241,7 +242,7 @@ _FENCE_OPEN = r"^[ ]{0,3}```[ ]*([^`\s]*)"
 _HR = r"^[ ]{0,3}([-*_])(?:[ ]*\1){2,}[ ]*$"
 _LIST_ITEM = r"^[ ]{0,3}(?:[*+-]|[0-9]+\.)[ ]+"
 _QUOTE = r"^[ ]{0,3}>"
-_HTML = r"^<[A-Za-z/!]"
+_HTML = r"^<(?![a-z]+:|[^\s<>@]+@)[A-Za-z/!]"  # an address in angle brackets is a link, not a tag
 _SETEXT = r"^(?:=+|-+)[ ]*$"
 
 
@@ -400,18 +401,45 @@ def _escape(col: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(amp, "<", "&lt;"), ">", "&gt;")
 
 
+#: What emphasis may not touch: code spans, then images and links, then bare addresses (text is escaped).
+_KEPT = (r"`[^`]+`|!?\[[^\]]*\]\([^)\s]+(?:\s+\"[^\"]*\")?\)"
+         r"|&lt;(?:[a-z]+://[^\s<>]+?|[^\s<>&@]+@[^\s<>&@]+)&gt;")
+_LINK = r'^!?\[([^\]]*)\]\(([^)\s]+)(?:\s+"([^"]*)")?\)$'
+
+
+def emphasise(text: Column) -> Column:
+    """Strong and emphasised words. Marks hug their words, and underscores only stand at word ends."""
+    for mark, tag in ((r"\*{2}", "strong"), ("_{2}", "strong"), (r"\*", "em"), ("_", "em")):
+        edge = r"[\p{L}\p{N}_]" if "_" in mark else r"\*"
+        text = F.regexp_replace(text, rf"(?<!{edge}){mark}((?![\s*_])[^\n]*?[^\s*_]){mark}(?!{edge})", f"<{tag}>$1</{tag}>")
+    return text
+
+
+def _render_kept(piece: Column) -> Column:
+    label, target, title = (F.regexp_extract(piece, _LINK, k) for k in (1, 2, 3))
+    titled = F.when(title != "", F.concat(F.lit(' title="'), title, F.lit('"'))).otherwise("")
+    address = F.regexp_replace(piece, "^&lt;|&gt;$", "")
+    mail = F.when(address.contains("://"), "").otherwise("mailto:")
+    return (F.when(piece.startswith("`"), F.concat(F.lit("<code>"), F.regexp_replace(piece, "^`|`$", ""), F.lit("</code>")))
+            .when(piece.startswith("!"), F.concat(
+                F.lit('<img src="'), target, F.lit('" alt="'), label, F.lit('"'), titled, F.lit(" />")))
+            .when(piece.startswith("["), F.concat(
+                F.lit('<a href="'), target, F.lit('"'), titled, F.lit(">"), emphasise(label), F.lit("</a>")))
+            .otherwise(F.concat(F.lit('<a href="'), mail, address, F.lit('">'), address, F.lit("</a>"))))
+
+
 def render_inline(col: Column) -> Column:
-    """Inline Markdown: code spans, images, links, bold, italics, hard breaks; text escaped."""
-    out = _escape(col)
-    out = F.regexp_replace(out, r"`([^`]+)`", "<code>$1</code>")
-    titled = r'(?:\s+"([^"]*)")'
-    out = F.regexp_replace(out, r"!\[([^\]]*)\]\(([^)\s]+)" + titled + r"\)",
-                           "<img src=\"$2\" alt=\"$1\" title=\"$3\" />")
-    out = F.regexp_replace(out, r"!\[([^\]]*)\]\(([^)\s]+)\)", "<img src=\"$2\" alt=\"$1\" />")
-    out = F.regexp_replace(out, r"\[([^\]]+)\]\(([^)\s]+)" + titled + r"\)", "<a href=\"$2\" title=\"$3\">$1</a>")
-    out = F.regexp_replace(out, r"\[([^\]]+)\]\(([^)\s]+)\)", "<a href=\"$2\">$1</a>")
-    out = F.regexp_replace(out, r"(\*\*|__)(?=\S)(.+?)(?<=\S)\1", "<strong>$2</strong>")
-    out = F.regexp_replace(out, r"(\*|_)(?=\S)(.+?)(?<=\S)\1", "<em>$2</em>")
+    """Inline Markdown: code spans, images, links, bold, italics, hard breaks; text escaped.
+
+    Code, images and links are set aside behind numbered marks (private-use characters) while the text
+    around them is emphasised, and put back rendered.
+    """
+    text = _escape(col)
+    kept = F.transform(F.regexp_extract_all(text, F.lit(_KEPT), F.lit(0)), lambda x, k: F.struct(k.alias("k"), x.alias("x")))
+    marked = F.array_join(F.transform(F.split(text, _KEPT, -1), lambda gap, k: F.when(k == 0, gap).otherwise(
+        F.concat(F.lit("\ue000"), (k - 1).cast("string"), F.lit("\ue001"), gap))), "")
+    out = F.aggregate(kept, emphasise(marked), lambda done, p: F.replace(
+        done, F.concat(F.lit("\ue000"), p["k"].cast("string"), F.lit("\ue001")), _render_kept(p["x"])))
     return F.regexp_replace(out, r" {2,}\n", " <br />\n")
 
 

@@ -50,6 +50,8 @@ def classify_polls(polls: DataFrame) -> DataFrame:
     upstream_error (both ``error_code`` and ``error``), api_error (``error`` only),
     ok (non-empty ``statuses`` array), empty (empty array), else malformed.
     """
+    # a repeated key is allowed in JSON (the last one counts), but Spark's parser refuses it by default
+    polls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = parse_body(F.col("body"))
     parsed = polls.withColumn("doc", doc)
     has_code = _get(F.col("doc"), "$.error_code", "variant").isNotNull()
@@ -117,8 +119,8 @@ def feed_posts(elements: DataFrame) -> DataFrame:
 
 
 def poll_errors(classified: DataFrame) -> DataFrame:
-    """Polls that are not good: ``poll_id, endpoint, fetched_at, http_status, kind, error_code, error``."""
-    return classified.where(F.col("kind") != "ok").select(
+    """Polls that are neither good nor an empty timeline: ``poll_id, endpoint, fetched_at, http_status, kind, error_code, error``."""
+    return classified.where(~F.col("kind").isin("ok", "empty")).select(
         "poll_id", "endpoint", "fetched_at", "http_status", "kind", "error_code", "error")
 
 

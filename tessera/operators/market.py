@@ -240,7 +240,10 @@ def unpack_chart_series(series: DataFrame) -> DataFrame:
 
 
 def revenue_leaderboard(box_office: DataFrame) -> DataFrame:
-    """Daily box-office rank, share of the day, days on release and cumulative takings per film."""
+    """Daily box-office rank, share of the day, days on release and cumulative takings per film.
+
+    On a day without any takings no film has a share (null).
+    """
     from tessera.functions.text import strip_ws
 
     rows = box_office.withColumn("title", strip_ws(F.col("title"))).distinct() \
@@ -251,7 +254,7 @@ def revenue_leaderboard(box_office: DataFrame) -> DataFrame:
     return rows.select(
         "report_date", "title", "takings",
         F.rank().over(day.orderBy(F.col("takings").desc())).cast("int").alias("rank"),
-        (F.col("takings").cast("double") * 100 / F.sum("takings").over(day).cast("double")).alias("share"),
+        F.try_divide(F.col("takings").cast("double") * 100, F.sum("takings").over(day).cast("double")).alias("share"),
         (F.datediff("report_date", "release_date") + 1).cast("int").alias("days_on_release"),
         F.sum("takings").over(film).cast(PRICE).alias("cumulative"))
 

@@ -7,8 +7,6 @@ headers are split with array functions inside the row, so neither needs a shuffl
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,26 +28,25 @@ POST_DYNAMIC = (
     "/api/blogs/:blog_id", "/api/blogs/:blog_id/delete", "/api/blogs/:blog_id/comments",
     "/api/comments/:comment_id/delete",
 )
+REST = "/static/:rest"
 ROUTES = {"GET": (GET_STATIC, GET_DYNAMIC), "POST": (POST_STATIC, POST_DYNAMIC)}
 
 
-def route_regex(pattern: str) -> tuple[str, int]:
-    """A Java regex for a ':name' route and its number of arguments.
+def match_route(path: Column, segments: Column, pattern: str) -> tuple[Column, Column]:
+    """Whether a path fits a ':name' route, and its arguments.
 
-    Each ':name' part matches one or more characters other than '/'; a trailing
-    '/static/:rest' takes everything after '/static/'.
+    Paths are compared segment by segment: named segments take any text but none at all, the others
+    must be equal. ``REST`` alone takes everything after its folder, slashes included.
     """
-    if pattern == "/static/:rest":
-        return r"^/static/(.*)\z", 1
-    parts = re.split(r"(:[A-Za-z_][A-Za-z0-9_]*)", pattern)
-    out, n = "", 0
-    for part in parts:
-        if part.startswith(":"):
-            out += "([^/]+)"
-            n += 1
-        elif part:
-            out += r"\Q" + part + r"\E"
-    return "^" + out + r"\z", n
+    if pattern == REST:
+        folder = pattern[: pattern.index(":")]
+        return path.startswith(folder), F.array(F.substring(path, len(folder) + 1, 1 << 30))
+    wanted = pattern.split("/")
+    named = [k for k, name in enumerate(wanted) if name.startswith(":")]
+    fits = F.size(segments) == len(wanted)
+    for k, name in enumerate(wanted):
+        fits &= F.get(segments, F.lit(k)) != "" if k in named else F.get(segments, F.lit(k)) == name
+    return fits, F.array(*[F.get(segments, F.lit(k)) for k in named])
 
 
 def request_path(url: Column) -> Column:
@@ -70,17 +67,17 @@ def classify_routes(requests: DataFrame) -> DataFrame:
         m_route = F.when(path.isin(*static), path)
         m_args = F.when(path.isin(*static), F.array().cast("array<string>"))
         for pattern in dynamic:
-            rx, n = route_regex(pattern)
-            hit = path.rlike(rx)
-            m_route = m_route.when(hit, F.lit(pattern))
-            m_args = m_args.when(hit, F.array(*[F.regexp_extract(path, rx, i + 1) for i in range(n)]))
+            fits, values = match_route(path, F.col("_segments"), pattern)
+            m_route = m_route.when(fits, F.lit(pattern))
+            m_args = m_args.when(fits, values)
         route = F.when(F.col("method") == method, m_route).otherwise(route)
         args = F.when(F.col("method") == method, m_args).otherwise(args)
     known = F.col("method").isin(*ROUTES)
     status = F.when(~known, 400).when(route.isNull(), 404).otherwise(200)
     return requests.withColumn("_path", request_path(F.col("url"))) \
+        .withColumn("_segments", F.split("_path", "/", -1)) \
         .withColumn("route", F.when(known, route)).withColumn("args", F.when(known, args)) \
-        .withColumn("status", status.cast("int")).drop("_path")
+        .withColumn("status", status.cast("int")).drop("_path", "_segments")
 
 
 def route_traffic(classified: DataFrame) -> DataFrame:
@@ -99,7 +96,7 @@ def query_params(requests: DataFrame) -> DataFrame:
     pieces = F.filter(F.split(query, "[&;]"), lambda p: p != "")
     pairs = F.transform(pieces, lambda p: F.struct(
         percent_decode(F.split(p, "=", 2)[0], plus_as_space=True).alias("key"),
-        percent_decode(F.coalesce(F.split(p, "=", 2)[1], F.lit("")), plus_as_space=True).alias("value")))
+        percent_decode(F.coalesce(F.get(F.split(p, "=", 2), F.lit(1)), F.lit("")), plus_as_space=True).alias("value")))
     rows = requests.select("request_id", pairs.alias("pairs")) \
         .select("request_id", "pairs", F.posexplode("pairs").alias("pos", "kv"))
     first = F.array_position(F.col("pairs.key"), F.col("kv.key")) == F.col("pos") + 1

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import changes as ch
-from tessera.operators.site import mask_passwords
+from tessera.operators.site import MASK
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
 
@@ -117,14 +117,19 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _masked_rejects(checked: DataFrame) -> DataFrame:
+    """Mask rejected rows' passwords before anything is written."""
+    return checked.withColumn("password", F.when(F.col("accepted"), F.col("password")).otherwise(F.lit(MASK)))
+
+
 def validate_registrations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Sign-up checks; accepted and rejected rows are written apart, rejects with masked passwords."""
-    result = ch.validate_registrations(_changes(spark, root), _t(spark, root, "users"))
+    result = _masked_rejects(ch.validate_registrations(_changes(spark, root), _t(spark, root, "users")))
     folder = out or work_dir(spark, "registrations")
     result.write.mode("overwrite").parquet(f"{folder}/checked")
     saved = spark.read.parquet(f"{folder}/checked")
     saved.where("accepted").write.mode("overwrite").parquet(f"{folder}/accepted")
-    mask_passwords(saved.where("NOT accepted")).write.mode("overwrite").parquet(f"{folder}/rejected")
+    saved.where("NOT accepted").write.mode("overwrite").parquet(f"{folder}/rejected")
     return saved.drop("password")
 
 
@@ -153,7 +158,7 @@ def conform_users(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """Users checked against the declared column spec; conforming rows and rejects written apart."""
     from tessera.sources.tables import SCHEMAS
 
-    checked = ch.conform_users(_t(spark, root, "users"))
+    checked = _masked_rejects(ch.conform_users(_t(spark, root, "users")))
     folder = out or work_dir(spark, "conform_users")
     checked.write.mode("overwrite").parquet(f"{folder}/checked")
     saved = spark.read.parquet(f"{folder}/checked")

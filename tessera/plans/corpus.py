@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import corpus as cp
 from tessera.sources.tables import read_table
@@ -64,4 +65,6 @@ def corpus_pattern_links(spark: SparkSession, root: str, rules=cp.DEFAULT_LINK_R
 def corpus_render(spark: SparkSession, root: str) -> DataFrame:
     """Each blog's Markdown rendered to HTML (flat, top-level blocks)."""
     normalised = _normalised(spark, root)
-    return cp.render(cp.blocks(normalised), cp.link_definitions(normalised))
+    html = cp.render(cp.blocks(normalised), cp.link_definitions(normalised))
+    # a blog without any block still has a page: an empty one
+    return normalised.select("id").join(html, "id", "left").select("id", F.coalesce("html", F.lit("")).alias("html"))

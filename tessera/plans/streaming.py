@@ -112,11 +112,11 @@ def post_stream_dedup(spark: SparkSession, root: str, out: str | None = None) ->
     folder = out or work_dir(spark, "post_dedup")
 
     def start(stream: DataFrame):
-        return sf.run_post_dedup(stream, f"{folder}/posts", f"{folder}/checkpoint", trigger=REPLAY)
+        return sf.run_post_dedup(stream, f"{folder}/out", f"{folder}/checkpoint", trigger=REPLAY)
 
     _replay_twice(spark, read_table(spark, root, "posts"), "received_at", SCHEMAS["posts"], start, folder,
                   ["post_id"])
-    return spark.read.parquet(f"{folder}/posts")
+    return spark.read.parquet(f"{folder}/out/posts").drop("batch_id")
 
 
 def stream_feed_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -9,17 +10,15 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tessera",
-                  checkpoint_dir: str | None = None, driver_memory: str = "16g") -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "tessera",
+                  checkpoint_dir: str | None = None, driver_memory: str | None = None) -> SparkSession:
     """A session with the settings these jobs expect: AQE on, UI off, UTC session clock.
 
-    On a cluster pass nothing but ``app_name``; ``spark-submit`` supplies the master and the
-    cluster names its shared checkpoint folder in ``spark.checkpoint.dir``.
+    Master, memory and the number of shuffle partitions are the cluster's to decide: they are only
+    set when given. ``spark.checkpoint.dir`` must name a folder that all executors share.
     """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -28,11 +27,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
-    if master.startswith("local"):
-        # in local mode the executors live in the driver JVM, so its heap is the only one
-        builder = builder.config("spark.driver.memory", driver_memory)
-    if checkpoint_dir:
-        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
+    given = {"spark.master": master, "spark.sql.shuffle.partitions": shuffle_partitions,
+             "spark.driver.memory": driver_memory, CHECKPOINT_CONF: checkpoint_dir}
+    for key, value in given.items():
+        if value is not None:
+            builder = builder.config(key, str(value))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
@@ -40,12 +39,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder.
+    """Return the session's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    The folder comes from ``spark.checkpoint.dir`` (or one already set on the SparkContext).
-    Only when the session has none, as in a local run or a test, is one registered: the
-    warehouse folder, where Spark itself keeps managed tables, so that on a cluster it is
-    shared storage and never a machine-local temp folder.
+    A local session without one gets a folder beside its warehouse. On a cluster that could be one
+    machine's disk, so there a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -53,6 +50,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tessera_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

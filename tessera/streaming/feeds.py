@@ -2,28 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators import feeds as fd
+from tessera.streaming.seen import unseen
 
 POSTS_OUT = "post_id long, created_at timestamp, text string, feature int, user_id long, user_name string, " \
             "first_poll_id long"
 
 
-def dedup_posts(posts_stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Each post once: redelivered copies are identical (same ``received_at``), so Spark's
-    watermark-bounded de-duplication state only needs to cover ``delay`` of arrivals."""
-    unique = posts_stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["post_id"])
-    return unique.select("post_id", "created_at", "received_at", "text", "feature",
-                         F.col("user.id").alias("user_id"), F.col("user.name").alias("user_name"))
-
-
 def run_post_dedup(posts_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    """Append de-duplicated posts to ``out`` (Parquet file sink, exactly once with the checkpoint)."""
-    return (dedup_posts(posts_stream).writeStream.format("parquet").option("path", out)
-            .option("checkpointLocation", checkpoint).outputMode("append")
+    """Publish each post once under ``out/posts``, however late its redelivered copies come."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        unique = unseen(batch, batch_id, "post_id", "received_at", f"{out}/seen")
+        unique.select("post_id", "created_at", "received_at", "text", "feature", F.col("user.id").alias("user_id"),
+                      F.col("user.name").alias("user_name")).write.mode("overwrite").parquet(f"{out}/posts/batch_id={batch_id}")
+        unique.unpersist()
+
+    return (posts_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "2 seconds"})).start())
 
 
@@ -31,12 +28,9 @@ def run_feed_ingest(polls_stream: DataFrame, out: str, checkpoint: str, trigger:
     """Flatten poll responses into new posts, one row per post id over the whole stream.
 
     Per micro-batch: classify the bodies, take each post's first good poll in stream order
-    (fetched_at, then poll_id), drop posts already published by earlier batches (an anti
-    join against the posts folder), and write posts and errors under the batch id, so a
+    (fetched_at, then poll_id), drop posts already published by earlier batches, and write posts and errors under the batch id, so a
     retried batch replaces its own output.
     """
-    spark = polls_stream.sparkSession
-
     def process(batch: DataFrame, batch_id: int) -> None:
         classified = fd.classify_polls(batch)
         fd.poll_errors(classified).write.mode("overwrite").parquet(f"{out}/errors/batch_id={batch_id}")
@@ -46,14 +40,9 @@ def run_feed_ingest(polls_stream: DataFrame, out: str, checkpoint: str, trigger:
                            "user_id", "user_name", F.col("poll_id").alias("first_poll_id"))
         firsts = elements.groupBy("post_id").agg(F.min_by(content, F.struct("fetched_at", "poll_id")).alias("c")) \
             .select("post_id", "c.*")
-        if batch_id > 0:
-            try:
-                seen = spark.read.schema(POSTS_OUT + ", batch_id long").parquet(f"{out}/posts") \
-                    .where(F.col("batch_id") < batch_id).select("post_id")
-                firsts = firsts.join(seen, "post_id", "left_anti")
-            except AnalysisException:
-                pass
+        firsts = unseen(firsts, batch_id, "post_id", "created_at", f"{out}/seen")
         firsts.write.mode("overwrite").parquet(f"{out}/posts/batch_id={batch_id}")
+        firsts.unpersist()
 
     return (polls_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "5 seconds"})).start())

@@ -14,8 +14,8 @@ time, which a single Spark watermark cannot express, so each micro-batch runs th
 
 Everything a batch writes lives in folders named by its batch id and is written in
 overwrite mode, so a retried batch replaces its own output and a restart from the
-checkpoint neither loses nor repeats a window. Redelivered posts are removed upstream by
-Spark's own ``dropDuplicatesWithinWatermark``.
+checkpoint neither loses nor repeats a window. State that should exist but does not is an error.
+Redelivered posts are recognised by the post ids of their arrival day, however late they come.
 """
 
 from __future__ import annotations
@@ -27,23 +27,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import trending as tr
+from tessera.streaming.seen import unseen
 
 STATE_SCHEMA = "window_end_s long, token string, n long"
 FRONTIER_SCHEMA = "frontier_us long"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def _previous(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
     """What batch ``batch_id - 1`` saved under ``folder`` (nothing before the first batch)."""
     if batch_id == 0:
         return spark.createDataFrame([], schema)
-    return _read_or_empty(spark, f"{folder}/batch_id={batch_id - 1}", schema)
+    return spark.read.schema(schema).parquet(f"{folder}/batch_id={batch_id - 1}")
 
 
 def late_window_counts(batch: DataFrame, window_seconds: int, slide_seconds: int, lateness_seconds: int,
@@ -71,26 +65,29 @@ def late_window_counts(batch: DataFrame, window_seconds: int, slide_seconds: int
 
 def run_window_counts(posts_stream: DataFrame, out: str, checkpoint: str, report: Callable[[DataFrame], DataFrame],
                       window_seconds: int = 60, slide_seconds: int = 2, lateness_seconds: int = 600,
-                      hashtags_only: bool = False, trigger: dict | None = None, dedup_delay: str = "10 minutes"):
+                      hashtags_only: bool = False, trigger: dict | None = None, delivery_seconds: int = 0):
     """Start the windowed count stream; closed windows go through ``report`` into ``out/report``.
 
     ``report`` turns closed ``(window_end_s, token, n)`` counts into the rows to publish.
-    ``trigger`` defaults to a micro-batch every ``slide_seconds`` seconds. Returns the
-    ``StreamingQuery``.
+    ``trigger`` defaults to a micro-batch every ``slide_seconds`` seconds. Windows wait
+    ``delivery_seconds`` longer for posts that are delivered out of order; a window that has been
+    reported never comes up again. Returns the ``StreamingQuery``.
     """
     spark = posts_stream.sparkSession
-    unique = posts_stream.withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(["post_id"])
+    wait = lateness_seconds + delivery_seconds
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # the batch feeds two actions; keep it so the source and de-duplication run once
-        batch = batch.select("created_at", "received_at", "text").persist()
+        batch = unseen(batch.select("post_id", "created_at", "received_at", "text"), batch_id, "post_id",
+                       "received_at", f"{out}/seen")
         prev_state = _previous(spark, f"{out}/state", batch_id, STATE_SCHEMA)
         prev_front = _previous(spark, f"{out}/frontier", batch_id, FRONTIER_SCHEMA)
         counts = late_window_counts(batch, window_seconds, slide_seconds, lateness_seconds, hashtags_only)
+        reported_to = prev_front.agg(F.max("frontier_us")).first()[0]
+        if reported_to is not None:
+            counts = counts.where((F.col("window_end_s") + wait) * 1_000_000 > reported_to)
         merged = prev_state.unionByName(counts).groupBy("window_end_s", "token").agg(F.sum("n").alias("n"))
         # the arrival frontier is one number per batch; it travels through the driver as such
-        seen = [v for v in (prev_front.agg(F.max("frontier_us")).first()[0],
-                            batch.agg(F.max(F.unix_micros("received_at"))).first()[0]) if v is not None]
+        seen = [v for v in (reported_to, batch.agg(F.max(F.unix_micros("received_at"))).first()[0]) if v is not None]
         front = max(seen) if seen else None
         spark.createDataFrame([(front,)], FRONTIER_SCHEMA).write.mode("overwrite") \
             .parquet(f"{out}/frontier/batch_id={batch_id}")
@@ -98,13 +95,13 @@ def run_window_counts(posts_stream: DataFrame, out: str, checkpoint: str, report
         if front is None:
             closed = F.lit(False)
         else:
-            closed = (F.col("window_end_s") + lateness_seconds) * 1_000_000 <= F.lit(front)
+            closed = (F.col("window_end_s") + wait) * 1_000_000 <= F.lit(front)
         report(saved.where(closed)).write.mode("overwrite").parquet(f"{out}/report/batch_id={batch_id}")
         saved.where(~closed).write.mode("overwrite").parquet(f"{out}/state/batch_id={batch_id}")
         saved.unpersist()
         batch.unpersist()
 
-    return (unique.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return (posts_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": f"{slide_seconds} seconds"})).start())
 
 
@@ -127,5 +124,10 @@ def top_k_report(k: int = 5, distinct_name: str = "distinct_tokens") -> Callable
 
 
 def read_report(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """All published rows of a window stream (every batch's report)."""
-    return _read_or_empty(spark, f"{out}/report", schema + ", batch_id long").drop("batch_id")
+    """All published rows of a window stream (every batch's report); none if it never had a batch."""
+    try:
+        return spark.read.schema(schema + ", batch_id long").parquet(f"{out}/report").drop("batch_id")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

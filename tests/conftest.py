@@ -37,7 +37,7 @@ def scratch() -> str:
 
 @pytest.fixture(scope="session")
 def spark(scratch: str):
-    session = build_session(master="local[*]", shuffle_partitions=8, app_name="tessera-tests",
+    session = build_session(master="local[*]", shuffle_partitions=8, driver_memory="12g", app_name="tessera-tests",
                             checkpoint_dir=os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()

@@ -155,17 +155,33 @@ def test_matches_python(spark, blogs, job, fn, normalised, columns):
     assert_same(got, _expected(df, fn, normalised, columns))
 
 
-def test_documented_cases(spark):
-    # made-up documents for the documented edge cases
-    docs = spark.createDataFrame([("d1", "\tfoo\n  \tbar\r\n# Café\n# Cafe\n*boo!*\n\n**boom!**")],
-                                 "id string, content string")
-    norm = cp.normalize(docs)
-    assert norm.first().text.split("\n")[:2] == ["    foo", "    bar"]
-    slugs = [r.slug for r in cp.outline(norm).orderBy("pos").collect()]
-    assert slugs == ["cafe", "cafe-2"]
-    em = spark.createDataFrame([("a", "*boo!*"), ("b", "**boom!**")], "id string, content string")
-    html = {r.id: r.html for r in cp.render(cp.blocks(cp.normalize(em))).collect()}
-    assert html == {"a": "<p><em>boo!</em></p>\n", "b": "<p><strong>boom!</strong></p>\n"}
+def _html(spark, *texts):
+    docs = spark.createDataFrame([(str(k), t) for k, t in enumerate(texts)], "id string, content string")
+    html = {r.id: r.html for r in cp.render(cp.blocks(cp.normalize(docs))).collect()}
+    return [html[str(k)].strip() for k in range(len(texts))]
+
+
+def test_emphasis_leaves_code_addresses_and_names_alone(spark):
+    # made-up lines for the test
+    assert _html(spark, "a **very old** and *dry* well", "set `x*y*z` here", "[map](http://m.example/a_b_c)",
+                 "call my_long_name and _this_", "<http://m.example/q_r_s>") == [
+        "<p>a <strong>very old</strong> and <em>dry</em> well</p>", "<p>set <code>x*y*z</code> here</p>",
+        '<p><a href="http://m.example/a_b_c">map</a></p>', "<p>call my_long_name and <em>this</em></p>",
+        '<p><a href="http://m.example/q_r_s">http://m.example/q_r_s</a></p>']
+
+
+def test_outline_with_fences_and_odd_line_ends(spark):
+    # made-up document: the line before the fence is no heading, and U+2028 is part of a heading
+    text = "plain line\n```\ncode\n```\n---\n# One\u2028two\nReal title\n----\n"
+    docs = spark.createDataFrame([("d", text)], "id string, content string")
+    heads = [(r.level, r.text) for r in cp.outline(cp.normalize(docs)).orderBy("pos").collect()]
+    assert heads == [(1, "One\u2028two"), (2, "Real title")]
+
+
+def test_link_rule_without_a_group(spark):
+    docs = spark.createDataFrame([("d", "see HELP now")], "id string, content string")
+    row = cp.pattern_links(docs, [("HELP", "http://h.example/")]).first()
+    assert (row.pos, row.match, row.url) == (4, "HELP", "http://h.example/")
 
 
 def test_reference_links_render(spark):

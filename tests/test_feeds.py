@@ -6,6 +6,7 @@ import pytest
 from oracle import assert_same, duck
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import SCHEMAS
 from tessera.functions.text import decode_unicode_escapes
 from tessera.operators import feeds as fd
 from tessera.plans import feeds as plans
@@ -63,7 +64,7 @@ def test_ingest_batch_outputs(spark, sf, scratch):
     assert_same(posts, duck(sf, plans.FEED_POSTS_SQL))
     errors = spark.read.parquet(f"{folder}/errors")
     kinds = duck(sf, plans.POLL_KINDS_SQL)
-    assert errors.count() == int((kinds.kind != "ok").sum())
+    assert errors.count() == int((~kinds.kind.isin(["ok", "empty"])).sum())
     assert spark.read.parquet(f"{folder}/quarantine").count() == int((kinds.kind == "malformed").sum())
 
 
@@ -86,3 +87,13 @@ def test_feature_filter_trims_user(spark, sf):
 def test_archive_roundtrip(spark, sf, scratch):
     got = plans.text_archive_roundtrip(spark, sf, out=f"{scratch}/archive")
     assert_same(got, duck(sf, plans.ARCHIVE_LINES_SQL))
+
+
+def test_repeated_key_and_empty_timeline_are_good(spark):
+    # made-up poll bodies for the test
+    from tessera.operators import feeds as fd
+
+    rows = [(1, "e", None, 200, '{"statuses": [], "total": 1, "total": 2}'), (2, "e", None, 200, '{"statuses": [')]
+    polls = fd.classify_polls(spark.createDataFrame(rows, SCHEMAS["feed_polls"]))
+    assert {r.poll_id: r.kind for r in polls.collect()} == {1: "empty", 2: "malformed"}
+    assert [r.poll_id for r in fd.poll_errors(polls).collect()] == [2]

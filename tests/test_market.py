@@ -93,3 +93,12 @@ def test_export_csv_keeps_codes(spark, sf, scratch):
     codes = {r[0] for r in spark.read.text(f"{folder}/csv").select(F.input_file_name()).collect()}
     assert all("code=" in c for c in codes)
     assert csv.count() == table.count()
+
+
+def test_day_without_takings_has_no_shares(spark):
+    # made-up takings for the test
+    from tessera.operators import market as mk
+
+    rows = spark.createDataFrame([("2026-02-01", "Film", "0", None)], "report_date string, title string, takings string, "
+                                 "release_date string").selectExpr("report_date", "title", "cast(takings as decimal(18,4)) takings", "release_date")
+    assert mk.revenue_leaderboard(rows).first().share is None

@@ -11,7 +11,7 @@ from tessera.plans import site as plans
 
 
 @pytest.mark.parametrize("count,index,size,expected", [
-    (100, 1, 15, (7, 1, 0, 15)), (90, 9, 10, (9, 9, 80, 10)), (91, 10, 10, (10, 10, 90, 10)),
+    (100, 1, 15, (7, 1, 0, 15)), (60, 5, 12, (5, 5, 48, 12)), (61, 6, 12, (6, 6, 60, 12)),
     (0, 1, 15, (0, 1, 0, 0)), (100, 8, 15, (7, 1, 0, 0)), (100, "x", 15, (7, 1, 0, 15)),
 ])
 def test_page_figures(count, index, size, expected):

@@ -40,7 +40,7 @@ def test_feed_ingest_stream_matches_batch(spark, sf, scratch):
 def test_window_report_is_idempotent_on_rerun(spark, sf, scratch):
     folder = f"{scratch}/rerun"
     once = plans.stream_trending_report(spark, sf, out=folder).count()
-    # a second run on the same checkpoint finds no new files and publishes nothing new
+    # a second run delivers every post again: all are known, and no window is reported twice
     again = plans.stream_trending_report(spark, sf, out=folder)
     assert again.count() == once
 
@@ -60,3 +60,23 @@ def test_streamed_text_archive_equals_batch_archive(spark, sf, scratch):
     streamed = read_archive_lines(spark, f"{scratch}/archive-stream")
     batch = read_archive_lines(spark, f"{scratch}/archive-batch")
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_out_of_order_delivery_repeats_no_window(spark, scratch):
+    # made-up posts: the second file brings older arrivals, and a copy of the first post
+    from tessera.sources.replay import ordered_stream
+    from tessera.sources.tables import SCHEMAS
+    from tessera.streaming import windows as sw
+
+    def post(key, at, text):
+        return (key, at, at, text, 1, None)
+
+    times = spark.sql("SELECT timestamp'2026-03-02 10:00:00' AS a, timestamp'2026-03-02 11:00:00' AS b").first()
+    folder = f"{scratch}/out-of-order"
+    for rows in ([post(1, times.a, "x"), post(2, times.b, "y")], [post(3, times.a, "late"), post(1, times.a, "x")]):
+        spark.createDataFrame(rows, SCHEMAS["posts"]).coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+        stream = ordered_stream(spark, f"{folder}/landing", SCHEMAS["posts"])
+        sw.run_window_counts(stream, f"{folder}/out", f"{folder}/checkpoint", sw.counts_report(60),
+                             trigger={"availableNow": True}).awaitTermination()
+    found = sw.read_report(spark, f"{folder}/out", "window_end timestamp, token string, n long")
+    assert found.count() == found.select("window_end", "token").distinct().count() == 30

@@ -10,8 +10,9 @@ two linked sets, each of the first SKETCH hashes is in both sets with a chance o
 such hash is enough, so a link is missed with a chance below 0.2 ** SKETCH = 4e-23, far less than that
 of a 64-bit hash collision; sets of up to SKETCH shingles always meet. Copies of a set are joined once.
 
-Links are found in two passes. The first takes each document's nearest neighbour, which ties large
-groups of near copies together with few links; the second compares only what is still apart, whole.
+Links are found in two passes. The first takes each document's nearest neighbour and its candidate with
+the smallest id, which ties large groups of near copies together with few links; the second compares
+all that is still apart.
 """
 
 from __future__ import annotations
@@ -113,7 +114,7 @@ def overlap_bound(a: np.ndarray, b: np.ndarray) -> int:
 
 def candidate_pairs(ids: np.ndarray, parts: np.ndarray, sizes: np.ndarray, counts: list[np.ndarray],
                     earlier: list[np.ndarray], nearest: bool) -> Iterator[tuple[int, int]]:
-    """Pairs of one meeting place that may be linked: each id's best one, or all between different parts.
+    """Pairs of one meeting place that may be linked: each id's nearest and first, or all between different parts.
 
     Two documents that also met in an earlier place are left to that one, so no pair comes up twice.
     """
@@ -136,8 +137,8 @@ def candidate_pairs(ids: np.ndarray, parts: np.ndarray, sizes: np.ndarray, count
             found, bound = found[near], bound[near]
         if nearest and len(found):
             likeness = bound / (sizes[found] + sizes[k])
-            best = found[np.lexsort((ids[found], -likeness))[0]]
-            found = found[:0] if met[k] & met[best] else np.array([best])
+            chosen = {int(found[np.lexsort((ids[found], -likeness))[0]]), int(found[ids[found].argmin()])}
+            found = np.array([j for j in chosen if met[k].isdisjoint(met[j])], dtype=np.int64)
         for other in ids[found]:
             yield min(ids[k], other), max(ids[k], other)
 

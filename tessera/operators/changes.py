@@ -1,27 +1,22 @@
-"""Batches of requested changes to the site tables: validate, authorise, check, apply.
+"""Requested changes to the site tables: validate, authorise, check, apply to one table.
 
 A change batch is a table ``change_requests`` (one row per ``seq``; replays are exact copies).
 Every rule is a column expression or a join, so a batch of any size is checked at once:
 
 * field validation (registrations, blog and comment content),
 * permissions (admins, known users),
-* parent and key checks against the tables as given,
-* key existence *during* the batch, tracked per ``(table, key)`` as a state that inserts set
-  and deletes clear: the state before a change is the last set value of an earlier change
-  (``last(..., ignorenulls)`` over a running window), else the stored table.
-
-Sequential application uses one window per key over the whole batch; atomic groups use one
-window per ``(txn_id, key)`` so that each group sees the stored tables plus only its own
-earlier changes, and a group with any rejected change is dropped whole.
+* parent and key checks against the tables as given.
+
+Whole batches, where changes depend on earlier ones, are in ``tessera.operators.batches``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import blank_to_empty, md5_hex, strip_ws
-from tessera.operators.site import avatar_url, normalise_email
+from tessera.operators.site import normalise_email
 
 # Sign-up rules: the email pattern and the client-side password digest (32 lower-case hex digits).
 EMAIL_PATTERN = r"^[a-z0-9._-]+@[a-z0-9_-]+(\.[a-z0-9_-]+){1,4}\z"
@@ -236,137 +231,3 @@ def delete_blogs(changes: DataFrame, blogs: DataFrame) -> DataFrame:
     """Blogs minus those a delete request names; comments are not touched (no cascade)."""
     doomed = changes.where(_is("blogs", "delete")).select(F.col("row_id").alias("id")).distinct()
     return blogs.join(doomed, "id", "left_anti")
-
-
-# ---------------------------------------------------------------- whole-batch application
-
-def _insert_rows(target: str, rows: DataFrame) -> DataFrame:
-    """Stored-row columns of accepted inserts for one target."""
-    created = epoch_seconds(F.col("requested_at")).alias("created_at")
-    if target == "users":
-        email = F.lower(blank_to_empty(F.col("email")))
-        return rows.select(F.col("row_id").alias("id"), email.alias("email"), "password",
-                           F.coalesce("admin", F.lit(False)).alias("admin"), strip_ws(F.col("name")).alias("name"),
-                           F.coalesce("image", avatar_url(email)).alias("image"), created, "seq")
-    if target == "blogs":
-        return rows.select(F.col("row_id").alias("id"), F.col("actor_id").alias("user_id"), "user_name",
-                           "user_image", strip_ws(F.col("name")).alias("name"),
-                           strip_ws(F.col("summary")).alias("summary"), strip_ws(F.col("content")).alias("content"),
-                           created, "seq")
-    return rows.select(F.col("row_id").alias("id"), "blog_id", F.col("actor_id").alias("user_id"), "user_name",
-                       "user_image", strip_ws(F.col("content")).alias("content"), created, "seq")
-
-
-SEQ_BUCKET = 4096
-
-
-def last_set_before(events: DataFrame, keys: list[str], bucket_size: int = SEQ_BUCKET) -> DataFrame:
-    """Add ``set_before``: the last non-null ``sets`` of an earlier event of the same key.
-
-    Events are ordered by ``(seq, role)``. This is a segmented scan: the key's events are cut
-    into buckets of ``bucket_size`` consecutive seq values; a running ``last`` inside each
-    bucket is completed by a carry, the last set value of the key's earlier buckets, which
-    comes from one aggregated row per (key, bucket). A key that holds a large share of the
-    batch is therefore spread over many tasks instead of one.
-    """
-    bucket = F.floor(F.col("seq") / bucket_size).cast("long").alias("_bucket")
-    rows = events.select("*", bucket)
-    inner = Window.partitionBy(*keys, "_bucket").orderBy("seq", "role")
-    local = F.last("sets", ignorenulls=True).over(inner.rowsBetween(Window.unboundedPreceding, -1))
-    last_in_bucket = rows.groupBy(*keys, "_bucket").agg(
-        F.max_by("sets", F.when(F.col("sets").isNotNull(), F.struct("seq", "role"))).alias("_last"))
-    outer = Window.partitionBy(*keys).orderBy("_bucket")
-    carry = last_in_bucket.select(
-        *keys, "_bucket",
-        F.last("_last", ignorenulls=True).over(outer.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    return rows.withColumn("_local", local).join(carry, [*keys, "_bucket"], "left") \
-        .withColumn("set_before", F.coalesce("_local", "_carry")).drop("_local", "_carry", "_bucket")
-
-
-def evaluate_batch(changes: DataFrame, users: DataFrame, blogs: DataFrame, comments: DataFrame,
-                   atomic: bool = False) -> DataFrame:
-    """Outcome of every change: ``seq, txn_id, target, op, row_id, accepted, error_code[, committed]``.
-
-    Checks in order: permission, field validation, key existence at the change's turn
-    (updates and deletes need the row, comment inserts their blog, inserts a free key),
-    and for registrations a free email. With ``atomic`` each group sees only the stored
-    tables and its own earlier changes, and ``committed`` is true only when every change
-    of its group is accepted.
-    """
-    rows = distinct_changes(changes)
-    perm = change_permissions(rows, users).select("seq", F.col("error_code").alias("perm_error"))
-    content = validate_content(rows).select("seq", F.col("error_code").alias("content_error"))
-    regs = validate_registrations(rows, users).select(
-        "seq", F.when(F.col("error_code") == INVALID, F.col("error_code")).alias("reg_invalid"),
-        F.when(F.col("error_code") == REGISTER_FAILED, F.col("error_code")).alias("reg_taken"))
-    checked = rows.join(perm, "seq", "left").join(content, "seq", "left").join(regs, "seq", "left")
-    pre_error = F.coalesce("perm_error", "content_error", "reg_invalid")
-    key_missing = (F.col("op") == "insert") & F.col("row_id").isNull()
-    checked = checked.withColumn("pre_ok", pre_error.isNull() & ~key_missing)
-
-    scope = ["txn_id"] if atomic else []
-    own = checked.select(
-        "seq", "txn_id", F.col("target").alias("tbl"), F.col("row_id").alias("key"), F.lit(0).alias("role"),
-        F.when((F.col("op") == "insert") & F.col("pre_ok"), F.lit(True))
-        .when((F.col("op") == "delete") & F.col("pre_ok"), F.lit(False)).alias("sets"))
-    probes = checked.where(_is("comments", "insert")).select(
-        "seq", "txn_id", F.lit("blogs").alias("tbl"), F.col("blog_id").alias("key"), F.lit(1).alias("role"),
-        F.lit(None).cast("boolean").alias("sets"))
-    keys = table_keys(users, blogs, comments).distinct().withColumn("stored", F.lit(True))
-    events = own.unionByName(probes).join(keys, ["tbl", "key"], "left")
-    before = last_set_before(events, [*scope, "tbl", "key"])
-    exists = before.select("seq", "role", F.coalesce("set_before", "stored", F.lit(False)).alias("exists"))
-    own_state = exists.where("role = 0").select("seq", F.col("exists").alias("row_exists"))
-    blog_state = exists.where("role = 1").select("seq", F.col("exists").alias("blog_exists"))
-
-    judged = checked.join(own_state, "seq", "left").join(blog_state, "seq", "left")
-    op = F.col("op")
-    state_error = (F.when(key_missing | ((op == "insert") & F.col("row_exists")), F.lit(DUPLICATE_KEY))
-                   .when(op.isin("update", "delete") & ~F.col("row_exists"), F.lit(NOT_FOUND))
-                   .when(_is("comments", "insert") & ~F.coalesce("blog_exists", F.lit(False)), F.lit(NOT_FOUND)))
-    error = F.coalesce(pre_error, state_error, F.col("reg_taken"))
-    out = judged.select("seq", "txn_id", "target", "op", "row_id", error.isNull().alias("accepted"),
-                        error.alias("error_code"))
-    if atomic:
-        groups = out.groupBy("txn_id").agg(F.bool_and("accepted").alias("committed"))
-        out = out.join(groups, "txn_id")
-    return out
-
-
-def apply_batch(changes: DataFrame, outcome: DataFrame, users: DataFrame, blogs: DataFrame,
-                comments: DataFrame) -> dict[str, DataFrame]:
-    """New site tables after the accepted (or committed) changes of ``outcome``.
-
-    For each key the last accepted insert or the stored row is the base; accepted updates
-    after that base overwrite the updatable fields they supply; a key whose last accepted
-    insert or delete was a delete is gone.
-    """
-    flag = "committed" if "committed" in outcome.columns else "accepted"
-    rows = distinct_changes(changes).join(outcome.where(F.col(flag)).select("seq"), "seq", "left_semi")
-    authors = users.select(F.col("id").alias("actor_id"), F.col("name").alias("user_name"),
-                           F.coalesce(F.col("image"), F.lit("")).alias("user_image"))
-    stored = {"users": users, "blogs": blogs, "comments": comments}
-    result = {}
-    for target, table in stored.items():
-        mine = rows.where(F.col("target") == target)
-        inserted = mine.where(F.col("op") == "insert")
-        if target != "users":
-            inserted = inserted.join(authors, "actor_id", "left")
-        inserted = _insert_rows(target, inserted)
-        last_set = mine.where(F.col("op").isin("insert", "delete")).groupBy(F.col("row_id").alias("id")).agg(
-            F.max_by("op", "seq").alias("last_op"), F.max("seq").alias("last_set_seq"))
-        base_new = inserted.join(last_set.where(F.col("last_op") == "insert"), "id", "left_semi")
-        base_old = table.join(last_set, "id", "left_anti").withColumn("seq", F.lit(-1).cast("long"))
-        base = base_old.unionByName(base_new)
-        fields = UPDATABLE[target]
-        ups = mine.where(F.col("op") == "update").withColumnRenamed("row_id", "id") \
-            .join(base.select("id", F.col("seq").alias("base_seq")), "id") \
-            .where(F.col("seq") > F.col("base_seq"))
-        if target == "blogs":
-            ups = ups.select("id", "seq", *[strip_ws(F.col(f)).alias(f) for f in fields])
-        latest = last_supplied(ups, "id", fields).select("id", *[F.col(f).alias(f"_{f}") for f in fields])
-        merged = base.join(latest, "id", "left")
-        for f in fields:
-            merged = merged.withColumn(f, F.coalesce(F.col(f"_{f}"), F.col(f)))
-        result[target] = merged.select(*table.columns)
-    return result

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import batches
 from tessera.operators import changes as ch
 from tessera.operators.site import MASK
 from tessera.session import work_dir
@@ -202,25 +203,41 @@ def time_ordered_ids(spark: SparkSession, root: str) -> DataFrame:
     return ch.time_ordered_ids(_changes(spark, root))
 
 
-def _apply(spark: SparkSession, root: str, atomic: bool, out: str | None, job: str) -> DataFrame:
+def _apply(spark: SparkSession, root: str, grouped: bool, out: str | None, job: str) -> tuple[DataFrame, DataFrame]:
+    """Decide and apply the batch; returns the outcome of every request and the new tables as rows."""
     changes = read_table(spark, root, "change_requests")
-    users, blogs, comments = (_t(spark, root, n) for n in ("users", "blogs", "blog_comments"))
+    site = [_t(spark, root, n) for n in ("users", "blogs", "blog_comments")]
     folder = out or work_dir(spark, job)
-    ch.evaluate_batch(changes, users, blogs, comments, atomic).write.mode("overwrite").parquet(f"{folder}/outcome")
-    outcome = spark.read.parquet(f"{folder}/outcome")
-    tables = ch.apply_batch(changes, outcome, users, blogs, comments)
-    for target, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{ch.TARGET_TABLE[target]}")
-    flag = "committed" if atomic else "accepted"
-    outcome.where(~F.col(flag)).write.mode("overwrite").parquet(f"{folder}/rejected")
-    return outcome
+    batches.decide_batch(changes, *site, work_dir(spark, f"{job}-rounds"), grouped).withColumn(
+        "password", F.when(F.col("accepted"), F.col("password")).when(F.col("password").isNotNull(), F.lit(MASK))
+    ).write.mode("overwrite").parquet(f"{folder}/decided")
+    decided = spark.read.parquet(f"{folder}/decided")
+    decided.where("NOT accepted").write.mode("overwrite").parquet(f"{folder}/rejected")
+    rows = None
+    for name, table in batches.apply_decisions(decided, *site, grouped).items():
+        table.write.mode("overwrite").parquet(f"{folder}/{name}")
+        named = spark.read.parquet(f"{folder}/{name}").withColumn("table_name", F.lit(name))
+        rows = named if rows is None else rows.unionByName(named, allowMissingColumns=True)
+    return (decided.select("seq", "txn_id", "target", "op", "row_id", "accepted", "error_code"),
+            rows.select("table_name", "id", "email", "admin", "name", "image", "blog_id", "user_id", "user_name",
+                        "user_image", "summary", "content", "created_at"))
 
 
 def apply_change_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Apply the batch in seq order; new tables and rejected changes are written, outcomes returned."""
-    return _apply(spark, root, False, out, "apply_change_batch")
+    """Apply the batch in seq order; new tables and rejects are written, every request's outcome returned."""
+    return _apply(spark, root, False, out, "apply_change_batch")[0]
+
+
+def apply_change_batch_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply the batch in seq order; returns the new users, blogs and blog_comments tables as rows."""
+    return _apply(spark, root, False, out, "apply_change_batch_tables")[1]
 
 
 def atomic_change_groups(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Apply each transaction group wholly or not at all; outcomes carry the group's ``committed``."""
-    return _apply(spark, root, True, out, "atomic_change_groups")
+    """Apply each transaction group wholly or not at all; a rolled-back group's first failure has its reason."""
+    return _apply(spark, root, True, out, "atomic_change_groups")[0]
+
+
+def atomic_change_groups_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply each transaction group wholly or not at all; returns the new site tables as rows."""
+    return _apply(spark, root, True, out, "atomic_change_groups_tables")[1]

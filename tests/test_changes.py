@@ -1,14 +1,11 @@
-"""Change batches: each check against its SQL statement, and whole-batch application against a
-step-by-step statement written in plain Python over small hand-made batches."""
+"""Requested changes: each check and single-table job against its SQL statement."""
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 import pytest
 from oracle import assert_same, duck
-from pyspark.sql import functions as F
 
 from tessera.operators import changes as ch
 from tessera.plans import changes as plans
@@ -32,130 +29,15 @@ def change(seq, txn, target, op, row_id=None, actor=None, **fields):
             *[fields.get(c) for c in cols])
 
 
-# Made-up site state and batch for the tests.
+# Made-up site state for the tests.
 USERS = [("a1", "admin@x.io", PW, True, "Ann", None, 1.0), ("u1", "user@x.io", PW, False, "Bob", "i.png", 2.0)]
 BLOGS = [("b1", "a1", "Ann", "", "Hello", "s", "body", 3.0)]
 COMMENTS = [("c1", "b1", "u1", "Bob", "i.png", "hi", 4.0)]
-BATCH = [
-    change(1, 1, "blogs", "insert", "b2", "a1", name="New", summary="s", content="c"),
-    change(2, 1, "blogs", "update", "b2", "a1", name="Newer", summary="s", content="c"),  # inserted earlier
-    change(3, 3, "blogs", "update", "b1", "u1", name="x", summary="s", content="c"),   # not an admin
-    change(4, 4, "comments", "insert", "c2", "u1", content="  ", blog_id="b1"),       # blank content
-    change(5, 5, "comments", "insert", "c3", "u1", content="ok", blog_id="b9"),       # missing blog
-    change(6, 6, "comments", "insert", "c1", "u1", content="ok", blog_id="b1"),       # taken key
-    change(7, 7, "users", "insert", "u2", None, name="Cy", email=" NEW@x.io\n", password=PW),
-    change(8, 7, "users", "insert", "u3", None, name="Di", email="new@x.io", password=PW),  # email taken in batch
-    change(9, 9, "blogs", "delete", "b1", "a1"),
-    change(10, 10, "comments", "insert", "c4", "u1", content="late", blog_id="b1"),  # blog deleted at seq 9
-    change(11, 11, "blogs", "update", "b1", "a1", name="n", summary="s", content="c"),  # deleted already
-    change(12, 12, "comments", "insert", "c5", "zz", content="who", blog_id="b2"),   # unknown actor
-    change(13, 13, "users", "insert", "u4", None, name="Ed", email="bad-email", password=PW),
-    change(14, 14, "comments", "insert", "c6", "u1", content="yo", blog_id="b2"),
-    change(14, 14, "comments", "insert", "c6", "u1", content="yo", blog_id="b2"),   # replayed copy
-]
-
-
-def expected_outcome(batch, users, blogs, comments, atomic=False):
-    """Plain-Python sequential (or per-group) application, the behaviour the jobs must match."""
-    stored = {"users": {u[0] for u in users}, "blogs": {b[0] for b in blogs}, "comments": {c[0] for c in comments}}
-    admins = {u[0] for u in users if u[3]}
-    known = {u[0] for u in users}
-    stored_emails = {u[1].strip().lower() for u in users}
-    rows = sorted(set(batch))
-    taken_emails, out = {}, {}
-    state = {}
-    for seq, txn, _, target, op, row_id, actor, name, email, password, summary, content, blog_id, *_ in rows:
-        scope = txn if atomic else None
-        def exists(tbl, key):
-            k = (scope, tbl, key)
-            return state[k] if k in state else key in stored[tbl]
-        need = "none" if (target, op) == ("users", "insert") else "user" if (target, op) == ("comments", "insert") \
-            else "admin"
-        err = None
-        if need == "admin" and actor not in admins or need == "user" and actor not in known:
-            err = "permission:forbidden"
-        strip = lambda v: (v or "").strip()
-        if err is None and target == "blogs" and op in ("insert", "update"):
-            if not strip(name) or not strip(summary) or not strip(content):
-                err = "value:invalid"
-        if err is None and target == "comments" and op == "insert" and not strip(content):
-            err = "value:invalid"
-        em = strip(email).lower()
-        if err is None and (target, op) == ("users", "insert"):
-            if not strip(name) or not re.fullmatch(r"[a-z0-9._-]+@[a-z0-9_-]+(\.[a-z0-9_-]+){1,4}", em) \
-                    or not re.fullmatch(r"[0-9a-f]{32}", password or ""):
-                err = "value:invalid"
-        pre_ok = err is None and not (op == "insert" and row_id is None)
-        if op == "insert" and pre_ok and exists(target, row_id) is False:
-            pass
-        if err is None:
-            if op == "insert" and (row_id is None or exists(target, row_id)):
-                err = "duplicate key"
-            elif op in ("update", "delete") and not exists(target, row_id):
-                err = "value:notfound"
-            elif (target, op) == ("comments", "insert") and not exists("blogs", blog_id):
-                err = "value:notfound"
-        if err is None and (target, op) == ("users", "insert"):
-            if em in stored_emails or em in taken_emails:
-                err = "register:failed"
-        if pre_ok and op == "insert":
-            state[(scope, target, row_id)] = True
-        if pre_ok and op == "delete":
-            state[(scope, target, row_id)] = False
-        if (target, op) == ("users", "insert") and pre_ok and em not in stored_emails and em not in taken_emails:
-            taken_emails[em] = seq
-        out[seq] = (txn, err)
-    if atomic:
-        bad = {txn for txn, err in out.values() if err is not None}
-        return {s: (err, txn not in bad) for s, (txn, err) in out.items()}
-    return {s: err for s, (_, err) in out.items()}
-
-
-def frames(spark, batch=BATCH):
-    return (spark.createDataFrame(batch, CHANGE_COLS), spark.createDataFrame(USERS, USER_COLS),
-            spark.createDataFrame(BLOGS, BLOG_COLS), spark.createDataFrame(COMMENTS, COMMENT_COLS))
 
 
-def test_sequential_batch_matches_plain_python(spark):
-    changes, users, blogs, comments = frames(spark)
-    got = {r.seq: r.error_code for r in ch.evaluate_batch(changes, users, blogs, comments).collect()}
-    assert got == expected_outcome(BATCH, USERS, BLOGS, COMMENTS)
-    assert got[2] is None and got[9] is None and got[10] == "value:notfound" and got[8] == "register:failed"
-
-
-def test_atomic_groups_match_plain_python(spark):
-    changes, users, blogs, comments = frames(spark)
-    got = {r.seq: (r.error_code, r.committed)
-           for r in ch.evaluate_batch(changes, users, blogs, comments, atomic=True).collect()}
-    assert got == expected_outcome(BATCH, USERS, BLOGS, COMMENTS, atomic=True)
-    assert got[1] == (None, True) and got[2] == (None, True)       # insert then update in one group
-    assert got[7][1] is False                                        # its partner failed
-
-
-def test_applied_tables(spark):
-    changes, users, blogs, comments = frames(spark)
-    outcome = ch.evaluate_batch(changes, users, blogs, comments)
-    tables = ch.apply_batch(changes, outcome, users, blogs, comments)
-    new_blogs = {r.id: r.name for r in tables["blogs"].collect()}
-    assert new_blogs == {"b2": "Newer"}                            # b1 deleted, b2 inserted then renamed
-    assert {r.id for r in tables["comments"].collect()} == {"c1", "c6"}   # no cascade; c6 on the new blog
-    assert {r.id: r.email for r in tables["users"].collect()}["u2"] == "new@x.io"
-
-
-def test_segmented_scan_matches_single_window(spark):
-    # one hot key whose sets and clears span many seq buckets, and a quiet key
-    rows = [(s, "blogs", "hot", 0, (None if s % 3 else s % 2 == 0), None) for s in range(1, 60)] + \
-        [(s, "blogs", "cold", 0, None, True) for s in (5, 40)]
-    events = spark.createDataFrame(rows, "seq long, tbl string, key string, role int, sets boolean, stored boolean")
-    small = {(r.key, r.seq): r.set_before for r in ch.last_set_before(events, ["tbl", "key"], 4).collect()}
-    whole = {(r.key, r.seq): r.set_before for r in ch.last_set_before(events, ["tbl", "key"], 10 ** 6).collect()}
-    assert small == whole
-    expected, last = {}, None
-    for s in range(1, 60):
-        expected[("hot", s)] = last
-        if s % 3 == 0:
-            last = s % 2 == 0
-    assert {k: v for k, v in small.items() if k[0] == "hot"} == expected
+def frames(spark, batch):
+    return (spark.createDataFrame(batch, CHANGE_COLS), spark.createDataFrame(USERS, USER_COLS),
+            spark.createDataFrame(BLOGS, BLOG_COLS), spark.createDataFrame(COMMENTS, COMMENT_COLS))
 
 
 def test_registration_rules(spark):
@@ -188,14 +70,3 @@ def test_registration_rules(spark):
 def test_matches_sql(spark, request, job, sql, which):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), duck(root, sql))
-
-
-def test_batch_jobs_run_on_tables(spark, sf, scratch):
-    seq = plans.apply_change_batch(spark, sf, out=f"{scratch}/apply")
-    atomic = plans.atomic_change_groups(spark, sf, out=f"{scratch}/atomic")
-    n = spark.read.parquet(f"{sf}/change_requests.parquet").select("seq").distinct().count()
-    assert seq.count() == n and atomic.count() == n
-    # a group is committed exactly when none of its changes is rejected
-    bad = atomic.groupBy("txn_id").agg(F.bool_and("accepted").alias("ok"), F.first("committed").alias("c"))
-    assert bad.where("ok <> c").count() == 0
-    assert spark.read.parquet(f"{scratch}/apply/blogs").count() > 0

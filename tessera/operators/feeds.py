@@ -160,3 +160,20 @@ def timeline_feature_filter(posts: DataFrame, feature: int = 0, trim_user: int =
     rows = posts if feature == 0 else posts.where(F.col("feature") == F.lit(feature))
     name = F.lit(None).cast("string") if trim_user else F.col("user.name")
     return rows.select("post_id", "feature", F.col("user.id").alias("user_id"), name.alias("user_name")).distinct()
+
+
+def match_posts(posts: DataFrame, polled: DataFrame) -> DataFrame:
+    """Every post id of either side once: ``post_id, created_at, streamed, polled``."""
+    streamed = posts.groupBy("post_id").agg(F.min("created_at").alias("_streamed_at"), F.lit(True).alias("streamed"))
+    found = polled.select("post_id", F.col("created_at").alias("_polled_at"), F.lit(True).alias("polled"))
+    both = streamed.join(found, "post_id", "full")
+    return both.select("post_id", F.coalesce("_streamed_at", "_polled_at").alias("created_at"),
+                       *[F.coalesce(c, F.lit(False)).alias(c) for c in ("streamed", "polled")])
+
+
+def coverage_by_minute(matched: DataFrame) -> DataFrame:
+    """Per minute of creation: posts streamed, polled, missed by the polls, and polled only."""
+    s, p = F.col("streamed"), F.col("polled")
+    return matched.groupBy(F.date_trunc("minute", "created_at").alias("minute")).agg(
+        F.count_if(s).alias("streamed"), F.count_if(p).alias("polled"), F.count_if(s & ~p).alias("missed"),
+        F.count_if(p & ~s).alias("extra"))

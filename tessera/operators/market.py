@@ -277,3 +277,15 @@ def quote_json(quotes: DataFrame) -> DataFrame:
     record = F.struct(F.col("code"), F.col("name"), F.col("date"), F.col("time"),
                       F.col("price").cast("string").alias("price"))
     return q.select("code", F.to_json(record).alias("json"))
+
+
+def complete_history(bars: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Provider bars, and bars from trade prints for the days that the provider lacks, with averages.
+
+    ``ma5, ma10, ma20`` run over the completed history and are null until enough rows exist.
+    """
+    columns = ["code", "date", "source", "open", "high", "low", "close", "volume"]
+    provided = distinct_bars(bars).withColumn("source", F.lit("provider")).select(*columns)
+    printed = ohlc_from_ticks(ticks).withColumn("source", F.lit("ticks")).select(*columns)
+    missing = printed.join(provided.select("code", "date"), ["code", "date"], "left_anti")
+    return moving_averages(provided.unionByName(missing), lengths=(5, 10, 20), floor_to_cents=False, blank_rows="n-1")

@@ -183,3 +183,32 @@ def comment_admin_listing(comments: DataFrame, as_of: Column) -> DataFrame:
     return aged.select("id", "blog_id", "user_name", preview(F.col("content")).alias("preview"),
                        age_label_of(F.col("_age"), F.col("created_at")).alias("age_label"),
                        created_text(F.col("created_at")).alias("created_text"))
+
+
+def blog_engagement(blogs: DataFrame, comments: DataFrame, requests: DataFrame) -> DataFrame:
+    """Views, comments and commenters of every blog; ``requests`` are classified by route.
+
+    Both sides are counted before they meet, so neither multiplies the other and a popular blog is one row.
+    """
+    views = requests.where((F.col("status") == 200) & (F.col("route") == "/blog/:blog_id")) \
+        .groupBy(F.get("args", F.lit(0)).alias("blog_id")).agg(F.count("*").alias("views"))
+    talk = comments.groupBy("blog_id").agg(
+        F.count("*").alias("comments"), F.count_distinct("user_id").alias("commenters"),
+        F.max("created_at").alias("last_comment_at"))
+    found = blogs.select(F.col("id").alias("blog_id"), "name").join(views, "blog_id", "left").join(talk, "blog_id", "left")
+    return found.select("blog_id", "name", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("views", "comments", "commenters")],
+                        "last_comment_at")
+
+
+def refresh_author_copies(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """``rows`` with their author's current name and image, and ``stale`` where the stored copy differed.
+
+    Rows whose author no longer exists keep their copy.
+    """
+    authors = users.select(F.col("id").alias("user_id"), F.col("name").alias("_name"),
+                           F.coalesce("image", F.lit("")).alias("_image"), F.lit(True).alias("_known"))
+    same = F.col("user_name").eqNullSafe(F.col("_name")) & F.col("user_image").eqNullSafe(F.col("_image"))
+    joined = rows.join(authors, "user_id", "left").withColumn("stale", F.col("_known").isNotNull() & ~same)
+    return joined.withColumns({c: F.when(F.col("_known"), F.col(new)).otherwise(F.col(c))
+                               for c, new in (("user_name", "_name"), ("user_image", "_image"))}) \
+        .select(*rows.columns, "stale")

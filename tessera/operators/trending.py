@@ -188,3 +188,25 @@ def report_lines(top: DataFrame, distinct_col: str = "distinct_tokens", seconds:
     body = top.select("window_end", F.col("rank").cast("int").alias("line_no"),
                       F.format_string("%s (%d tweets)", F.col("token"), F.col("n")).alias("line"))
     return header.unionByName(body)
+
+
+def trending_runs(top: DataFrame, slide_seconds: int = 2) -> DataFrame:
+    """Unbroken stays of tokens among the top rows ``window_end, rank, token, n``, with best rank and peak.
+
+    Stays are first found within each hour, then joined where one hour's stay goes on in the next, so a
+    token that never leaves the list is spread over many tasks.
+    """
+    at = F.unix_timestamp("window_end")
+    rows = top.select("token", "rank", at.alias("at"), F.struct((-F.col("n")).alias("minus_n"), at.alias("at")).alias("peak"),
+                      F.floor(at / 3600).alias("hour"))
+    place = F.row_number().over(Window.partitionBy("token", "hour").orderBy("at"))
+    pieces = rows.withColumn("stay", F.col("at") - place * slide_seconds).groupBy("token", "hour", "stay").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("windows"),
+        F.min("rank").alias("best_rank"), F.min("peak").alias("peak"))
+    in_order = Window.partitionBy("token").orderBy("first")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(in_order) > slide_seconds, F.lit(True)).cast("int")
+    runs = pieces.withColumn("starts", starts).withColumn("run", F.sum("starts").over(in_order)).groupBy("token", "run").agg(
+        F.timestamp_seconds(F.min("first")).alias("first_end"), F.timestamp_seconds(F.max("last")).alias("last_end"),
+        F.sum("windows").alias("windows"), F.min("best_rank").alias("best_rank"), F.min("peak").alias("peak"))
+    return runs.select("token", "first_end", "last_end", "windows", "best_rank", (-F.col("peak.minus_n")).alias("peak_n"),
+                       F.timestamp_seconds("peak.at").alias("peak_end"))

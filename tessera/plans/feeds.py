@@ -150,3 +150,22 @@ def text_archive_roundtrip(spark: SparkSession, root: str, out: str | None = Non
     folder = out or work_dir(spark, "text_archive")
     archive_texts(read_table(spark, root, "posts"), folder)
     return read_archive_lines(spark, folder).groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
+
+
+FEED_COVERAGE_SQL = "WITH f AS (" + FEED_POSTS_SQL + """),
+s AS (SELECT post_id, min(created_at) AS created_at FROM posts GROUP BY post_id)
+SELECT date_trunc('minute', coalesce(s.created_at, f.created_at)) AS minute, count(s.post_id) AS streamed,
+       count(f.post_id) AS polled, count(*) FILTER (f.post_id IS NULL) AS missed, count(*) FILTER (s.post_id IS NULL) AS extra
+FROM s FULL JOIN f ON s.post_id = f.post_id GROUP BY 1
+"""
+
+
+def feed_coverage(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Minute by minute, which posts the polling missed; the missed posts are written for backfilling."""
+    folder, posts = out or work_dir(spark, "feed_coverage"), read_table(spark, root, "posts")
+    polled = fd.feed_posts(fd.status_elements(fd.classify_polls(_polls(spark, root)), keep=["poll_id", "fetched_at"]))
+    fd.match_posts(posts, polled).write.mode("overwrite").parquet(f"{folder}/matched")
+    matched = spark.read.parquet(f"{folder}/matched")
+    posts.distinct().join(matched.where("streamed AND NOT polled").select("post_id"), "post_id", "left_semi") \
+        .write.mode("overwrite").parquet(f"{folder}/missed")
+    return fd.coverage_by_minute(matched)

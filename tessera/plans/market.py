@@ -322,3 +322,20 @@ def json_export(spark: SparkSession, root: str, out: str | None = None) -> DataF
     saved = spark.read.parquet(f"{folder}/table")
     write_json_lines(saved, f"{folder}/json")
     return saved
+
+
+DAILY_HISTORY_SQL = "WITH t AS (" + OHLC_FROM_TICKS_SQL + """),
+p AS (SELECT DISTINCT code, strptime(date, '%Y-%m-%d')::DATE AS date, 'provider' AS source, open, high, low, close, volume
+      FROM daily_bars),
+h AS (SELECT * FROM p UNION ALL
+      SELECT code, date, 'ticks', open, high, low, close, volume FROM t ANTI JOIN p USING (code, date))
+SELECT *, """ + ", ".join(
+    f"CASE WHEN row_number() OVER w >= {n} THEN avg(close::DOUBLE) OVER (w ROWS {n - 1} PRECEDING) END AS ma{n}"
+    for n in (5, 10, 20)) + " FROM h WINDOW w AS (PARTITION BY code ORDER BY date)"
+
+
+def daily_history_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The end-of-day history: gaps filled from trade prints, moving averages recomputed, written anew."""
+    folder = out or work_dir(spark, "daily_history_refresh")
+    mk.complete_history(_bars(spark, root), _ticks(spark, root)).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import site as st
+from tessera.operators.weblogs import classify_routes
 from tessera.session import work_dir
 from tessera.sources import snapshots
 from tessera.sources.tables import read_table
@@ -180,3 +181,37 @@ def bulk_reload(spark: SparkSession, root: str, target: str | None = None) -> Da
     folder = target or f"{work_dir(spark, 'bulk_reload')}/users"
     written, read = snapshots.reload_collection(spark, _table(spark, root, "users"), folder)
     return spark.createDataFrame([(written, read)], "written_rows long, read_rows long")
+
+
+BLOG_ENGAGEMENT_SQL = """
+WITH v AS (SELECT id, (SELECT count(*) FROM request_log r WHERE method = 'GET'
+                       AND url_decode(split_part(url, '?', 1)) = '/blog/' || b.id) AS views FROM blogs b)
+SELECT b.id AS blog_id, b.name, any_value(v.views) AS views, count(c.id) AS comments,
+       count(DISTINCT c.user_id) AS commenters, max(c.created_at) AS last_comment_at
+FROM blogs b JOIN v USING (id) LEFT JOIN blog_comments c ON c.blog_id = b.id GROUP BY b.id, b.name
+"""
+
+STALE_AUTHOR_COPIES_SQL = """
+SELECT table_name, r.id, u.name AS user_name, coalesce(u.image, '') AS user_image
+FROM (SELECT 'blogs' AS table_name, id, user_id, user_name, user_image FROM blogs
+      UNION ALL SELECT 'blog_comments', id, user_id, user_name, user_image FROM blog_comments) r
+JOIN users u ON u.id = r.user_id
+WHERE r.user_name IS DISTINCT FROM u.name OR r.user_image IS DISTINCT FROM coalesce(u.image, '')
+"""
+
+
+def blog_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """How often each blog is read and discussed."""
+    return st.blog_engagement(read_table(spark, root, "blogs"), read_table(spark, root, "blog_comments"),
+                              classify_routes(read_table(spark, root, "request_log")))
+
+
+def refresh_author_copies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Both tables written with current author names and images; returns the rows that were out of date."""
+    folder, users, stale = out or work_dir(spark, "refresh_author_copies"), read_table(spark, root, "users"), []
+    for name in ("blogs", "blog_comments"):
+        st.refresh_author_copies(read_table(spark, root, name), users).write.mode("overwrite").parquet(f"{folder}/checked/{name}")
+        checked = spark.read.parquet(f"{folder}/checked/{name}")
+        checked.drop("stale").write.mode("overwrite").parquet(f"{folder}/{name}")
+        stale.append(checked.where("stale").select(F.lit(name).alias("table_name"), "id", "user_name", "user_image"))
+    return stale[0].unionByName(stale[1])

@@ -145,3 +145,16 @@ def trending_report_lines(spark: SparkSession, root: str, out: str | None = None
     saved = spark.read.parquet(f"{folder}/lines")
     write_text_lines(saved, f"{folder}/report", order=["window_end", "line_no"])
     return saved
+
+
+TRENDING_RUNS_SQL = "WITH top AS (" + TOP5_TOKENS_PER_WINDOW_SQL + """),
+g AS (SELECT *, epoch(window_end)::BIGINT // 2 - row_number() OVER (PARTITION BY token ORDER BY window_end) AS run FROM top)
+SELECT token, min(window_end) AS first_end, max(window_end) AS last_end, count(*) AS windows, min(rank) AS best_rank,
+       max(n) AS peak_n, arg_min(window_end, (-n, window_end)) AS peak_end
+FROM g GROUP BY token, run
+"""
+
+
+def trending_runs(spark: SparkSession, root: str) -> DataFrame:
+    """How long each token stayed in the top five without a break, its best rank and its peak."""
+    return tr.trending_runs(trending_top5_60s(spark, root))

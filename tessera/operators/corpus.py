@@ -485,3 +485,37 @@ def render(blocks_df: DataFrame, definitions: DataFrame | None = None) -> DataFr
     return per_block.groupBy("id").agg(F.concat(F.array_join(F.transform(
         F.sort_array(F.collect_list(F.struct("block_no", "html"))), lambda b: b["html"]), "\n\n"), F.lit("\n"))
         .alias("html"))
+
+
+def contents_table(headings: DataFrame, prefix: str = "", demote: int = 0) -> DataFrame:
+    """The outline as a tree: ``id, pos, level, text, anchor, parent_pos, depth``.
+
+    Headings without an anchor are left out. An entry's ancestors are the last entries of the smaller
+    levels that no entry of a still smaller level follows, so six running positions a document suffice.
+    """
+    anchor = F.concat(F.lit(f"{prefix}-"), F.col("slug")) if prefix else F.col("slug")
+    entries = headings.select("id", "pos", F.least(F.col("level") + demote, F.lit(6)).cast("int").alias("level"), "text",
+                              anchor.alias("anchor")).where("anchor <> ''")
+    before = Window.partitionBy("id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    last = {k: f"_last_{k}" for k in range(1, 6)}
+    seen = entries.withColumns({c: F.max(F.when(F.col("level") == k, F.col("pos"))).over(before) for k, c in last.items()})
+    depth, parent, nearest = F.lit(1), F.lit(None).cast("int"), F.lit(0)
+    for k, column in last.items():
+        ancestor = (F.col("level") > k) & (F.coalesce(F.col(column), F.lit(0)) > nearest)
+        depth = depth + ancestor.cast("int")
+        parent = F.when(ancestor, F.col(column)).otherwise(parent)
+        nearest = F.greatest(nearest, F.coalesce(F.col(column), F.lit(0)))
+    return seen.select("id", "pos", "level", "text", "anchor", parent.alias("parent_pos"), depth.alias("depth"))
+
+
+def contents_html(contents: DataFrame) -> DataFrame:
+    """Each document's contents as one nested list of links: ``id, html``."""
+    following = F.coalesce(F.lead("depth").over(Window.partitionBy("id").orderBy("pos")), F.lit(0))
+    link = F.concat(F.lit('<li><a href="#'), _escape(F.col("anchor")), F.lit('">'), _escape(F.col("text")), F.lit("</a>"))
+    up = F.col("depth") - F.col("following")  # below 0 a list opens under this entry, else so many lists close
+    after = F.when(up < 0, F.lit("<ul>")).otherwise(F.concat(
+        F.lit("</li>"), F.when(F.col("following") == 0, F.concat(F.repeat(F.lit("</ul></li>"), up - 1), F.lit("</ul>")))
+        .otherwise(F.repeat(F.lit("</ul></li>"), up))))
+    items = contents.withColumn("following", following).select("id", "pos", F.concat(link, after).alias("item"))
+    ordered = F.transform(F.array_sort(F.collect_list(F.struct("pos", "item"))), lambda x: x["item"])
+    return items.groupBy("id").agg(F.concat(F.lit("<ul>"), F.array_join(ordered, "")).alias("html"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import corpus as cp
+from tessera.session import work_dir
 from tessera.sources.tables import read_table
 
 
@@ -68,3 +69,12 @@ def corpus_render(spark: SparkSession, root: str) -> DataFrame:
     html = cp.render(cp.blocks(normalised), cp.link_definitions(normalised))
     # a blog without any block still has a page: an empty one
     return normalised.select("id").join(html, "id", "left").select("id", F.coalesce("html", F.lit("")).alias("html"))
+
+
+def corpus_toc(spark: SparkSession, root: str, prefix: str = "", demote: int = 0, out: str | None = None) -> DataFrame:
+    """Each blog's nested table of contents, also written as one HTML list of links per blog."""
+    folder = out or work_dir(spark, "corpus_toc")
+    cp.contents_table(cp.outline(_normalised(spark, root)), prefix, demote).write.mode("overwrite").parquet(f"{folder}/table")
+    saved = spark.read.parquet(f"{folder}/table")
+    cp.contents_html(saved).write.mode("overwrite").parquet(f"{folder}/html")
+    return saved

@@ -1,9 +1,11 @@
 """Document fingerprints from spot signatures.
 
 Very common words are anchors. Each anchor, and the start of the text, is followed by a chain of the
-next content words; anchor and chain are one signature, so boilerplate of few common words leaves
-few traces and running text many. A document's fingerprint is its set of signature hashes. Only
-documents whose sets have similar sizes can be alike, so sets are compared within size classes.
+next content words; anchor and chain are one signature. Content words that no chain reaches, as in
+other languages, code, tables and word lists, are cut into pieces at words chosen by their hash, and
+each piece is a signature too: every content word counts, and an edit changes only the signatures
+around it. A document's fingerprint is its set of signature hashes. Only documents whose sets have
+similar sizes can be alike, so sets are compared within size classes.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ der die und den von zu das mit sich auf ist im dem nicht ein eine als
 """.split()
 #: Content words in a chain.
 CHAIN = 2
+#: Beyond the chains, one word in so many starts a piece.
+PIECE = 4
 #: Least Jaccard likeness of near duplicates.
 SIMILARITY = 0.8
 
@@ -38,12 +42,17 @@ def with_signatures(docs: DataFrame, text: Column, name: str) -> DataFrame:
     marked = F.concat(F.lit("~"), F.regexp_replace(F.concat(F.lit(" "), F.col("_plain"), F.lit(" ")), anchors, "~"))
     skipped = r"(?:~[^ ~]+)*+"
     spots = F.regexp_extract_all(
-        marked, F.lit(rf"~(?=([^ ~]*{skipped}(?: ++[^ ~]++{skipped}){{1,{CHAIN}}}))"), F.lit(1))
-    found = F.transform(spots, lambda s: F.crc32(F.regexp_replace(s, "~[^ ~]+", "")))
-    return docs.withColumn("_plain", plain).withColumn("_found", found).withColumn(
+        "_marked", F.lit(rf"~(?=([^ ~]*{skipped}(?: ++[^ ~]++{skipped}){{1,{CHAIN}}}))"), F.lit(1))
+    chains = F.transform(spots, lambda s: F.crc32(F.regexp_replace(s, "~[^ ~]+", "")))
+    # what follows a chain up to the next anchor; a lone ~ parts one such stretch from the next
+    beyond = F.regexp_extract_all("_marked", F.lit(rf"~[^ ~]*+(?: [^ ~]++){{{CHAIN}}}( [^ ~][^~]*+)"), F.lit(1))
+    cut = F.array_join(F.transform(F.split(F.array_join(beyond, " ~"), " "), lambda w: F.concat(
+        F.when(F.crc32(w) % PIECE == 0, "~").otherwise(" "), w)), "")
+    pieces = F.transform(F.regexp_extract_all(cut, F.lit("[^ ~]++(?: [^ ~]++)*+"), F.lit(0)), lambda s: F.crc32(s))
+    return docs.withColumn("_plain", plain).withColumn("_marked", marked).withColumn("_found", F.concat(chains, pieces)).withColumn(
         name, F.when(F.size("_found") > 0, F.array_sort(F.array_distinct("_found"))).when(
             F.col("_plain") != "", F.array(F.crc32("_plain"))).otherwise(F.array().cast("array<bigint>"))
-    ).drop("_plain", "_found")
+    ).drop("_plain", "_marked", "_found")
 
 
 def as_text(signature_set: Column) -> Column:

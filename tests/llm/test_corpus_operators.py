@@ -184,6 +184,17 @@ def test_fingerprints_of_edited_texts(docs, texts, empty):
     assert spotsigs.fingerprints_with_edits(empty).count() == 0
 
 
+@pytest.mark.parametrize("head", ["москва является", "import numpy", ""])
+def test_every_word_leaves_a_trace_without_anchors(spark, head):
+    words = [*head.split(), *(f"слово{k}" for k in range(60))]
+    changed = [" ".join([*words[:k], "other", *words[k + 1:]]) for k in range(len(words))]
+    texts = [" ".join(words), *changed, "red green blue", "red green grey"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    own, *others, blue, grey = [set(r["own"]) for r in spotsigs.with_signatures(table, F.col("text"), "own").orderBy("doc_id").collect()]
+    assert all(own != other for other in others) and blue != grey
+    assert len(own) >= 8 and min(len(own & other) / len(own | other) for other in others) > 0.5
+
+
 def test_alike_fingerprints_are_paired(docs):
     pairs, members = spotsigs.near_duplicates(docs, 0.7)
     first: dict[frozenset, int] = {}

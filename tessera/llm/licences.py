@@ -1,9 +1,10 @@
-"""Licence statements in documents, found by a paragraph classifier and confirmed by templates.
+"""Licence statements in documents, found by a passage classifier and confirmed by templates.
 
-A sparse multinomial logistic regression on word 1- and 2-grams names the licence family of a
-paragraph. It learns from the templates below with words left out, and from ordinary paragraphs of
-the corpus. Its answer counts only when the paragraph also holds most of one template's words; a
-paragraph that reads like a licence but is too uncertain or matches no template is ``unknown``.
+Passages are the lines of a paragraph and groups of neighbouring lines, so wrapped notices are seen
+whole. A sparse multinomial logistic regression on word 1- and 2-grams names a passage's licence
+family. It learns from the templates below with words left out, and from ordinary lines of the
+corpus. Its answer counts only when the passage also holds most of one template's words; a passage
+that reads like a licence but is too uncertain or matches no template is ``unknown``.
 """
 
 from __future__ import annotations
@@ -32,11 +33,13 @@ TEMPLATES = {
     "Proprietary": ["all rights reserved", "unauthorized copying of this file is strictly prohibited"],
 }
 NONE, UNKNOWN = "none", "unknown"
-#: Words of which every template holds some; a paragraph without any cannot match a template.
+#: Words of which every template holds some; a passage without any cannot match a template.
 CUES = r"(?i)\b(?:licen[cs]e[ds]?|redistribut\w+|permission|reserved|rights|copyright|copying|unauthorized)\b"
 #: Share of a template's words that confirms it, and the least probability of a named family.
 CONFIRMED, CERTAIN = 0.7, 0.5
-#: Ordinary paragraphs the model learns from, and variants of each template.
+#: Words of a notice at most: between the outer lines of a group, and taken from each of these.
+SPAN = 24
+#: Ordinary lines the model learns from, and variants of each template.
 ORDINARY, VARIANTS = 2_000, 40
 
 
@@ -49,9 +52,44 @@ def _grams(words: Column) -> Column:
     return F.array_distinct(F.concat(words, pairs))
 
 
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """doc_id, at (line number from 0), text of every line that is not blank."""
-    return docs.select("doc_id", F.posexplode(F.split("text", r"\R")).alias("at", "text")).where(F.trim("text") != "")
+def passages(docs: DataFrame) -> DataFrame:
+    """Lines and groups of neighbouring lines that hold a cue word.
+
+    Returns doc_id, part (one number for each paragraph of each row), first and last (line numbers in
+    the paragraph), words, and two shorter passages, without the last and without the first line:
+    upper and lower, which are empty where they hold no cue. Lines without letters and digits part
+    paragraphs.
+    """
+    plain = F.regexp_replace("text", r"\r\n?|[\x0B\f\x85\u2028\u2029]", "\n")
+    blocks = docs.where(F.col("text").rlike(CUES)).select(
+        "doc_id", F.explode(F.split(plain, r"\n(?:[^\p{L}\p{N}\n]*+\n)++")).alias("block")).where(F.col("block").rlike(CUES))
+    lines = blocks.select("doc_id", F.monotonically_increasing_id().alias("part"), F.transform(
+        F.split("block", "\n"), lambda x: F.struct(_words(x).alias("words"), x.rlike(CUES).alias("cue"))).alias("lines"))
+    n = F.size("lines")
+
+    def group(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("first"), last.alias("last"), F.slice("lines", first + 1, last - first + 1).alias("lines"))
+
+    def within(g: Column) -> Column:
+        inner = F.slice(g["lines"], F.lit(2), F.greatest(F.size(g["lines"]) - 2, F.lit(0)))
+        return F.exists(g["lines"], lambda x: x["cue"]) & (
+            F.aggregate(inner, F.lit(0), lambda total, x: total + F.size(x["words"])) <= SPAN)
+
+    groups = F.flatten(F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.filter(F.transform(
+        F.sequence(i, F.least(i + SPAN + 1, n - 1)), lambda j: group(i, j)), within)))
+    found = lines.select("doc_id", "part", F.inline(groups))
+    size = F.size("lines")
+    # of the outer lines of a group only the ends that meet the others can belong to its notice
+    words = F.transform("lines", lambda x, k: F.when((size > 1) & (k == 0), F.slice(
+        x["words"], F.greatest(F.size(x["words"]) - SPAN + 1, F.lit(1)), F.lit(SPAN))).when(
+        (size > 1) & (k == size - 1), F.slice(x["words"], 1, SPAN)).otherwise(x["words"]))
+
+    def shorter(start: int) -> Column:
+        cue = F.exists(F.slice("lines", F.lit(start), size - 1), lambda x: x["cue"])
+        return F.when(cue, F.flatten(F.slice("parts", F.lit(start), size - 1))).otherwise(F.array().cast("array<string>"))
+
+    return found.withColumn("parts", words).select(
+        "doc_id", "part", "first", "last", F.flatten("parts").alias("words"), shorter(1).alias("upper"), shorter(2).alias("lower"))
 
 
 def fit_families(spark: SparkSession, docs: DataFrame) -> PipelineModel:
@@ -73,26 +111,46 @@ def fit_families(spark: SparkSession, docs: DataFrame) -> PipelineModel:
     return model
 
 
+def _count_apart(spans: Column) -> Column:
+    """How many statements sorted (family, first, last) spans make; those of a family that share lines are one."""
+    start = F.struct(F.lit("").alias("family"), F.lit(-1).alias("reach"), F.lit(0).alias("n"))
+
+    def take(seen: Column, span: Column) -> Column:
+        same = (seen["family"] == span["family"]) & (span["first"] <= seen["reach"])
+        return F.struct(span["family"].alias("family"), F.when(same, F.greatest(seen["reach"], span["last"])).otherwise(
+            span["last"]).alias("reach"), (seen["n"] + F.when(same, 0).otherwise(1)).alias("n"))
+
+    return F.aggregate(spans, start, take, lambda seen: seen["n"])
+
+
 def scan_licences(docs: DataFrame, model: PipelineModel) -> DataFrame:
     """One row per document: doc_id, licences (sorted families), unknown and statements (counts).
 
-    Every line of the whole text is looked at. Documents without licence statements, and null and
-    empty texts, have an empty list. Rows with equal doc_ids are reported as one document.
+    The whole text is looked at. A group of lines is named only if it matches a template that it would
+    not match with a line less. Documents without licence statements, and null and empty texts, have
+    an empty list. Rows with equal doc_ids are reported as one document.
     """
     names = F.array(F.lit(NONE), *map(F.lit, TEMPLATES))
-    like = paragraphs(docs.where(F.col("text").rlike(CUES))).where(F.col("text").rlike(CUES)).withColumn(
-        "words", _words(F.col("text"))).withColumn("grams", _grams(F.col("words")))
-    scored = model.transform(like).withColumn("family", F.element_at(names, F.col("prediction").cast("int") + 1)).withColumn(
-        "sure", F.array_max(vector_to_array("probability")))
+    scored = model.transform(passages(docs).withColumn("grams", _grams(F.col("words")))).withColumn(
+        "family", F.element_at(names, F.col("prediction").cast("int") + 1)).withColumn(
+        "sure", F.array_max(vector_to_array("probability"))).where(F.col("family") != NONE)
     confirmed = F.lit(False)
     for family, texts in TEMPLATES.items():
         for text in texts:
             template = F.array(*[F.lit(w) for w in dict.fromkeys(text.split())])
-            share = F.size(F.array_intersect("words", template)) / F.size(template)
-            confirmed = confirmed | ((F.col("family") == family) & (share >= CONFIRMED))
-    named = F.when(confirmed & (F.col("sure") >= CERTAIN), F.col("family")).when(F.col("family") != NONE, UNKNOWN)
-    found = scored.select("doc_id", named.alias("family")).where(F.col("family").isNotNull())
-    counts = docs.select("doc_id", F.lit(None).cast("string").alias("family")).union(found).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.when(F.col("family") != UNKNOWN, F.col("family")))).alias("licences"),
-        F.count_if(F.col("family") == UNKNOWN).alias("unknown"), F.count("family").alias("statements"))
-    return counts
+            whole, upper, lower = (F.size(F.array_intersect(c, template)) / F.size(template) >= CONFIRMED
+                                   for c in ("words", "upper", "lower"))
+            confirmed = confirmed | ((F.col("family") == family) & whole & ~upper & ~lower)
+    named = F.when(confirmed & (F.col("sure") >= CERTAIN), F.col("family")).otherwise(UNKNOWN)
+    spans = scored.select("doc_id", "part", F.struct(named.alias("family"), "first", "last").alias("span")).groupBy(
+        "doc_id", "part").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    known = F.filter("spans", lambda s: s["family"] != UNKNOWN)
+    lines = F.array_distinct(F.flatten(F.transform("known", lambda s: F.sequence(s["first"], s["last"]))))
+    other = F.filter("spans", lambda s: (s["family"] == UNKNOWN) & ~F.arrays_overlap(F.sequence(s["first"], s["last"]), "lines"))
+    found = spans.withColumn("known", known).withColumn("lines", lines).select(
+        "doc_id", F.transform("known", lambda s: s["family"]).alias("families"),
+        _count_apart(F.col("known")).alias("named"), _count_apart(other).alias("unknown"))
+    nothing = docs.select("doc_id", F.array().cast("array<string>").alias("families"), F.lit(0).alias("named"), F.lit(0).alias("unknown"))
+    return nothing.union(found).groupBy("doc_id").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("families")))).alias("licences"),
+        F.sum("unknown").alias("unknown"), F.sum(F.col("named") + F.col("unknown")).alias("statements"))

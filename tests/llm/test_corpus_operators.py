@@ -224,3 +224,23 @@ def test_licences(spark, docs, empty):
     found = {r["doc_id"]: (r["licences"], r["unknown"]) for r in licences.scan_licences(docs, model).collect()}
     assert found.pop(17) == (["MIT"], 0) and set(map(str, found.values())) == {"([], 0)"}
     assert licences.scan_licences(empty, licences.fit_families(spark, empty)).count() == 0
+
+
+def test_wrapped_licence_notices(spark, docs):
+    notices = {
+        "GPL": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+        "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+        "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at"""}
+    shapes = {"plain": lambda t: t, "comment": lambda t: "#\r\n# " + t.replace("\n", "\r\n# ") + "\r\n#\r\nimport os",
+              "narrow": lambda t: re.sub(r"((?:\S+\s+){3})", r"\1\n", t.replace("\n", " "))}
+    rows = [(f"{family} {shape}", change(text)) for family, text in notices.items() for shape, change in shapes.items()]
+    model = licences.fit_families(spark, docs)
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id string, text string"), model).collect()
+    assert {r["doc_id"]: r["licences"] for r in found} == {name: [name.split()[0]] for name, _ in rows}

@@ -1,9 +1,10 @@
 """Personal data and secrets: generous candidates, judged by gradient-boosted trees.
 
 Generators propose spans. Spans whose own form proves them (an address, a card number with a right
-check digit) always stay. The rest, such as numbers in unknown formats and random-looking strings,
-are judged by boosted trees on format and context; the cut-off is the lowest score that keeps the
-wanted precision on spans the trees have not seen. All of it runs on Spark's own expressions.
+check digit) always stay, and so do numbers in a national phone or identity format or after a word
+such as ``phone``. The rest, such as numbers in unknown formats and random-looking strings, are
+judged by boosted trees on format and context; the cut-off is the lowest score that keeps the wanted
+precision on spans the trees have not seen. All of it runs on Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 
 _MAIL = r"[A-Za-z0-9._%+-]"
 _KEY = r"[A-Za-z0-9/_+-]"
+#: Phone numbers of the United States, France, Spain and Britain, and United States social security numbers.
+_NATIONAL = (r"(?:(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}|0[1-9](?:[\x20.-][0-9]{2}){4}"
+             r"|[6-9][0-9]{2}(?:\x20[0-9]{2}){3}|0[0-9]{2}\x20[0-9]{4}\x20[0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9]|[.-][0-9])")
 #: Kind and pattern of each generator, in the order that results list them. A guard lets a match start only
 #: where its run of characters starts or the last match ended: the same matches, but in linear time.
 GENERATORS = {
@@ -25,11 +29,15 @@ GENERATORS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "secret": rf"(?<!{_KEY})(?={_KEY}{{0,200}}[0-9])(?={_KEY}{{0,200}}[A-Za-z]){_KEY}{{14,200}}+(?!{_KEY})",
-    "number": r"(?<![0-9.+-])[0-9(][0-9]*+(?:[\x20().-]{1,2}[0-9]++){2,6}",
+    "number": rf"(?<![0-9.+-])(?:{_NATIONAL}|[0-9(][0-9]*+(?:[\x20().-]{{1,2}}[0-9]++){{2,6}})",
 }
 PROVEN = ("email", "ip", "card", "phone")
 #: A value given to one of these names is taken for a secret when the trees learn.
 _NAMED = r"(?i)(?:password|passwd|pwd|token|secret|api.?key|access.?key)\W{1,5}$"
+#: Words that announce a phone or identity number, and dates, which such words do not make private.
+_CALLED = (r"(?i)(?<!\p{L})(?:(?:tele|cell|smart)?phone|t[eé]l[eé]phone|telefon|tel[eé]fono|t[eé]l|call|dial|fax|mobile?|m[oó]vil|cell"
+           r"|whatsapp|sms|ssn|social security|passport|tax id|dni|nif)(?!\p{L})[^0-9\n]*$")
+_DATE = r"^(?:(?:19|20)[0-9]{2}[\x20.-][0-9]{1,2}[\x20.-][0-9]{1,2}|[0-9]{1,2}[\x20.-][0-9]{1,2}[\x20.-](?:19|20)[0-9]{2})(?![0-9])"
 _ISSUED = r"^(?:AKIA|ASIA|ghp_|sk-|xox)"
 CONTEXT = 24
 #: Candidates that the trees learn from, and the precision that the cut-off must keep.
@@ -49,11 +57,27 @@ def _proof(kind: Column, match: Column) -> Column:
             .when(kind == "phone", n.between(9, 15)).otherwise(False))
 
 
+def _announced(kind: Column, match: Column, before: Column) -> Column:
+    """Whether a number's format or the words before it show that it is a phone or identity number."""
+    called = before.rlike(_CALLED) & F.length(_digits(match)).between(7, 15) & ~match.rlike(_DATE)
+    return (kind == "number") & (match.rlike(f"^{_NATIONAL}$") | called)
+
+
+def _beside_proven(spans: DataFrame) -> DataFrame:
+    """``spans`` without the numbers that overlap a proven span."""
+    by_key = Window.partitionBy("key")
+    reach = F.max(F.when(F.col("proven"), F.col("end"))).over(by_key.orderBy("start"))
+    following = F.min(F.when(F.col("proven"), F.col("start"))).over(by_key.orderBy(F.desc("start")))
+    overlaps = F.coalesce(reach > F.col("start"), F.lit(False)) | F.coalesce(following < F.col("end"), F.lit(False))
+    return spans.withColumn("_overlaps", overlaps).where((F.col("kind") != "number") | ~F.col("_overlaps")).drop("_overlaps")
+
+
 def candidates(docs: DataFrame) -> DataFrame:
     """All spans the generators propose: key, kind, start, end, match, before, after and proven.
 
     ``docs`` has key and text; rows with equal keys must have equal texts. Positions count code
     points and ends are exclusive. Each kind's matches are the leftmost ones that do not overlap.
+    Numbers that overlap a proven span are left out.
     """
     kinds = []
     for kind, pattern in GENERATORS.items():
@@ -67,9 +91,9 @@ def candidates(docs: DataFrame) -> DataFrame:
     one = one.select("key", "kind", "n", "match", "after", F.length("gap").alias("skipped"),
                      F.expr(f"right(gap, {CONTEXT})").alias("before")).distinct()
     end = F.sum(F.col("skipped") + F.length("match")).over(Window.partitionBy("key", "kind").orderBy("n"))
-    return one.withColumn("end", end).select(
+    return _beside_proven(one.withColumn("end", end).select(
         "key", "kind", (F.col("end") - F.length("match")).alias("start"), "end", "match", "before", "after",
-        _proof(F.col("kind"), F.col("match")).alias("proven"))
+        _proof(F.col("kind"), F.col("match")).alias("proven")))
 
 
 def _features(spans: DataFrame) -> DataFrame:
@@ -90,10 +114,10 @@ def _features(spans: DataFrame) -> DataFrame:
 def fit_judge(spans: DataFrame) -> tuple[Model, float] | None:
     """Boosted trees and their cut-off, from at most SAMPLE candidates (the first by hash).
 
-    Proven spans, issued key formats and values given to a secret's name are marked as private, all
-    other candidates as not. Without both marks there is nothing to learn and no judge.
+    Proven spans, announced numbers, issued key formats and values given to a secret's name are marked
+    as private, all other candidates as not. Without both marks there is nothing to learn and no judge.
     """
-    private = F.col("proven") | F.col("before").rlike(_NAMED) | F.col("match").rlike(_ISSUED)
+    private = F.col("proven") | _announced(F.col("kind"), F.col("match"), F.col("before")) | F.col("before").rlike(_NAMED) | F.col("match").rlike(_ISSUED)
     drawn = spans.select("match", "before", "after", private.cast("double").alias("label"),
                          F.xxhash64("key", "kind", "start").alias("h")).orderBy("h").limit(SAMPLE)
     rows = drawn.collect()  # short strings, SAMPLE of them at most
@@ -114,11 +138,12 @@ def fit_judge(spans: DataFrame) -> tuple[Model, float] | None:
 
 def private_spans(spans: DataFrame, judge: tuple[Model, float] | None) -> DataFrame:
     """The spans to redact: key, kind, start, end, proven. Base kinds stay only when proven."""
-    chosen = spans.where("proven").select("key", "kind", "start", "end", "proven")
+    certain = F.col("proven") | _announced(F.col("kind"), F.col("match"), F.col("before"))
+    chosen = spans.where(certain).select("key", "kind", "start", "end", "proven")
     if judge is None:
         return chosen
     model, cut = judge
-    doubted = _features(spans.where(~F.col("kind").isin(*PROVEN)))
+    doubted = _features(spans.where(~F.col("kind").isin(*PROVEN) & ~certain))
     added = model.transform(doubted).where(vector_to_array("probability")[1] >= cut)
     return chosen.union(added.select("key", "kind", "start", "end", "proven"))
 

@@ -219,6 +219,16 @@ def test_private_data_is_found_and_redacted(docs, texts, empty, folder):
     assert private_data.redact(empty, f"{folder}-3").count() == 0
 
 
+def test_national_numbers_are_redacted(spark, docs, folder):
+    # made-up numbers
+    lines = {"call me at 555-123-4567": "call me at [number]", "my ssn is 123-45-6789": "my ssn is [number]",
+             "tel. 06 12 34 56 78": "tel. [number]", "phone 030 12 34 567 today": "phone [number] today",
+             "or (555) 010-2030 10.0.0.1": "or [number] [ip]", "dial in on 2024-05-17": "dial in on 2024-05-17"}
+    table = docs.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(lines, 1000)), "doc_id long, text string"))
+    clean = private_data.redact(table, folder).where("doc_id >= 1000").orderBy("doc_id")
+    assert [r["text"] for r in clean.collect()] == list(lines.values())
+
+
 def test_licences(spark, docs, empty):
     model = licences.fit_families(spark, docs)
     found = {r["doc_id"]: (r["licences"], r["unknown"]) for r in licences.scan_licences(docs, model).collect()}

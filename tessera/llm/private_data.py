@@ -28,7 +28,7 @@ GENERATORS = {
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "secret": rf"(?<!{_KEY})(?={_KEY}{{0,200}}[0-9])(?={_KEY}{{0,200}}[A-Za-z]){_KEY}{{14,200}}+(?!{_KEY})",
+    "secret": rf"(?<!{_KEY})(?={_KEY}*[0-9])(?={_KEY}*[A-Za-z]){_KEY}{{14,}}+",
     "number": rf"(?<![0-9.+-])(?:{_NATIONAL}|[0-9(][0-9]*+(?:[\x20().-]{{1,2}}[0-9]++){{2,6}})",
 }
 PROVEN = ("email", "ip", "card", "phone")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import string
 import zlib
 from hashlib import sha256
 
@@ -229,6 +231,16 @@ def test_national_numbers_are_redacted(spark, docs, folder):
     assert [r["text"] for r in clean.collect()] == list(lines.values())
 
 
+def test_long_keys_are_redacted(spark, docs, folder):
+    # made-up keys
+    draw = random.Random(5)
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=n)) for n in (40, 200, 243, 342, 1000)]
+    rows = [(1000 + k, f"The token = {key} is new") for k, key in enumerate(keys)] + [(2000, "a" * 1_000_000 + " 1")]
+    clean = private_data.redact(docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string")), folder)
+    found = {r["doc_id"]: r["text"] for r in clean.where("doc_id >= 1000").collect()}
+    assert found == {1000 + k: "The token = [secret] is new" for k in range(len(keys))} | {2000: rows[-1][1]}
+
+
 def test_licences(spark, docs, empty):
     model = licences.fit_families(spark, docs)
     found = {r["doc_id"]: (r["licences"], r["unknown"]) for r in licences.scan_licences(docs, model).collect()}

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    language, licences, pieces, private_data, quality, sharding, shingle_join, spotsigs, token_files, winnowing)
+    divergence, language, licences, pieces, private_data, quality, resampling, sharding, shingle_join, simhash, spotsigs,
+    token_files, winnowing)
 from tessera.session import work_dir
 from tessera.sources.tables import table_path
 
@@ -119,3 +120,20 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     model = quality.fit_quality(docs.where(outside), read_corpus(spark, root, "labels").where(outside))
     return quality.score_quality(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the twentieth of the corpus drawn by it."""
+    return resampling.resample(
+        read_corpus(spark, root), read_corpus(spark, root, "benchmark"), work_dir(spark, "resampling"))
+
+
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's SimHash in hexadecimal, and its group of near duplicates by it."""
+    found = simhash.near_duplicates(read_corpus(spark, root), work_dir(spark, "simhash"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and each source's telling terms."""
+    return divergence.source_divergence(read_corpus(spark, root), work_dir(spark, "source-divergence"))

@@ -5,22 +5,21 @@ point; two sets share at most the sum of the smaller counts, group by group. Poi
 shingle meet in one place, are packed into an R-tree, and only pairs whose bound reaches the needed
 overlap are verified on the full sets.
 
-Where two documents meet: each shows the SKETCH smallest shingle hashes of its set. Of the union of
-two linked sets, each of the first SKETCH hashes is in both sets with a chance of 0.8 or more, and one
-such hash is enough, so a link is missed with a chance below 0.2 ** SKETCH = 4e-23, far less than that
-of a 64-bit hash collision; sets of up to SKETCH shingles always meet. Copies of a set are joined once.
-
-Links are found in two passes. The first takes each document's nearest neighbour and its candidate with
-the smallest id, which ties large groups of near copies together with few links; the second compares
-all that is still apart.
+Where two documents meet: each has a sketch, the SKETCH smallest shingle hashes of its set, and shows the
+SHOWN of them that the fewest sketches hold, so a passage that many documents share brings few of them
+together. Of the union of two linked sets, each of the first SKETCH hashes is in both sketches with a chance of
+0.8 or more. As soon as more than SKETCH - SHOWN are, the two meet, so a link is missed with a chance below 1e-9;
+sets of up to SHOWN shingles always meet. Copies of a set are joined once.
+
+Links are found in two passes. The first compares every document with two others of each place, which ties
+large groups of near copies together with few links; the second compares all that is still apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ from tessera.llm.components import connected_components
 from tessera.llm.words import byte_table, gram_hashes, mix, slices, word_hashes
 
 WORDS = 5
-GROUPS, SKETCH = 64, 32
+GROUPS, SKETCH, SHOWN = 64, 32, 24
 #: Larger sets are also counted in more groups, so that a group never holds more shingles than this on
 #: average; with fuller groups two unrelated large sets would look alike.
 PER_GROUP = 4
@@ -52,11 +51,11 @@ def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def profile(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, two digests of the set, its sketch and its counts per group."""
+    """doc_id, n_shingles, two digests of the set, its sketch, its point and, for a large set, finer counts."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, one, two = (np.zeros(len(batch), dtype=np.int64) for _ in range(3))
-            sketch, counts = [None] * len(batch), [None] * len(batch)
+            sketch, points, finer = ([None] * len(batch) for _ in range(3))
             for row, hashes in shingle_sets(batch.column(1)):
                 n[row] = len(hashes)
                 one[row] = hashes.sum(dtype=np.uint64).view(np.int64)
@@ -64,13 +63,16 @@ def profile(docs: DataFrame) -> DataFrame:
                 sketch[row] = hashes[:SKETCH].view(np.int64)
                 size = max(GROUPS, 1 << (len(hashes) // PER_GROUP).bit_length())
                 groups = (hashes >> np.uint64(7)) % np.uint64(size)
-                counts[row] = np.bincount(groups.astype(np.int64), minlength=size).astype("<u2").tobytes()
+                counts = np.bincount(groups.astype(np.int64), minlength=size)
+                points[row] = fold(counts, GROUPS).astype("<u4").tobytes()
+                finer[row] = counts.astype("<u2").tobytes() if size > GROUPS else None
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n), pa.array(one), pa.array(two), pa.array(sketch, pa.list_(pa.int64())),
-                 pa.array(counts, pa.binary())], ["doc_id", "n_shingles", "one", "two", "sketch", "counts"])
+                 pa.array(points, pa.binary()), pa.array(finer, pa.binary())],
+                ["doc_id", "n_shingles", "one", "two", "sketch", "point", "finer"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, one long, two long, sketch array<long>, counts binary")
+        run, "doc_id long, n_shingles long, one long, two long, sketch array<long>, point binary, finer binary")
 
 
 class RTree:
@@ -112,68 +114,90 @@ def overlap_bound(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.minimum(fold(a, groups), fold(b, groups)).sum())
 
 
-def candidate_pairs(ids: np.ndarray, parts: np.ndarray, sizes: np.ndarray, counts: list[np.ndarray],
-                    earlier: list[np.ndarray], nearest: bool) -> Iterator[tuple[int, int]]:
-    """Pairs of one meeting place that may be linked: each id's nearest and first, or all between different parts.
+def candidate_pairs(ids: np.ndarray, parts: np.ndarray, sizes: np.ndarray, points: np.ndarray,
+                    finer: list[bytes | None], home: np.ndarray, outside: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs of one meeting place that may be linked and lie in different parts.
 
-    Two documents that also met in an earlier place are left to that one, so no pair comes up twice.
+    Of such a pair one document at least is outside the place's largest part. Those are searched for among
+    the documents that are at home here; a crowded place is split into several homes, which they all visit.
     """
-    met = [frozenset(places.tolist()) for places in earlier]
-    if len(ids) == 2:  # most places: one comparison needs no tree
-        if parts[0] != parts[1] and met[0].isdisjoint(met[1]) and 9 * overlap_bound(*counts) >= 4 * (sizes[0] + sizes[1]):
-            yield min(ids), max(ids)
+    there = np.flatnonzero(home)
+    if not len(there):
         return
-    points = np.array([fold(c, GROUPS) for c in counts])
-    tree = RTree(points, sizes)
-    for k in range(len(ids)):
-        found, bound = tree.search(points[k], sizes[k])
-        apart = (parts[found] != parts[k]) & (nearest | (ids[found] > ids[k]))
-        if not nearest:
-            apart[apart] = [met[k].isdisjoint(met[j]) for j in found[apart]]
-        found, bound = found[apart], bound[apart]
-        if len(counts[k]) > GROUPS:
-            bound = np.array([overlap_bound(counts[k], counts[j]) for j in found], dtype=np.int64)
-            near = 9 * bound >= 4 * (sizes[found] + sizes[k])
-            found, bound = found[near], bound[near]
-        if nearest and len(found):
-            likeness = bound / (sizes[found] + sizes[k])
-            chosen = {int(found[np.lexsort((ids[found], -likeness))[0]]), int(found[ids[found].argmin()])}
-            found = np.array([j for j in chosen if met[k].isdisjoint(met[j])], dtype=np.int64)
-        for other in ids[found]:
-            yield min(ids[k], other), max(ids[k], other)
-
-
-def _search(places: DataFrame, nearest: bool) -> DataFrame:
-    """Distinct pairs (a, b) from all meeting places; rows: place, tile, doc_id, part, n_shingles, counts, earlier."""
+    tree = RTree(points[there], sizes[there])
+    for k in np.flatnonzero(outside):
+        found = there[tree.search(points[k], sizes[k])[0]]
+        for j in found[(parts[found] != parts[k]) & (~outside[found] | (ids[found] > ids[k]))]:
+            if finer[k] and finer[j]:
+                bound = overlap_bound(*(np.frombuffer(finer[x], dtype="<u2") for x in (k, j)))
+                if 9 * bound < 4 * (sizes[j] + sizes[k]):
+                    continue
+            yield min(ids[k], ids[j]), max(ids[k], ids[j])
+
+
+def _places(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by place and tile, in tables that hold whole tiles, and where each tile starts."""
+    held: pa.Table | None = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        starts = _starts(held)
+        if len(starts) > 1:  # the last tile may go on in the next batch
+            yield held.slice(0, starts[-1]), starts[:-1]
+            held = held.slice(starts[-1])
+    if held is not None and len(held):
+        yield held, _starts(held)
+
+
+def _starts(rows: pa.Table) -> np.ndarray:
+    other = np.ones(len(rows), dtype=bool)
+    place, tile = (rows[key].to_numpy() for key in ("place", "tile"))
+    other[1:] = (place[1:] != place[:-1]) | (tile[1:] != tile[:-1])
+    return np.flatnonzero(other)
+
+
+def _points(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["point"].to_pylist()), dtype="<u4").reshape(-1, GROUPS)
+
+
+def _by_place(rows: DataFrame, *columns: str) -> DataFrame:
+    order = F.xxhash64("doc_id", "place")  # another one in each place
+    return rows.repartition("place", "tile").sortWithinPartitions("place", "tile", order).select("place", "tile", *columns)
+
+
+def near_leaders(rows: DataFrame) -> DataFrame:
+    """(doc_id, leader, likeness) of all that may be linked with one of the first two of their place and tile."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pd.DataFrame | None = None
-
-        def pairs(rows: pd.DataFrame) -> pa.RecordBatch:
-            found: set[tuple[int, int]] = set()
-            counts = [np.frombuffer(c, dtype="<u2") for c in rows["counts"]]
-            earlier = rows["earlier"].tolist()
-            ids, parts, sizes = (rows[c].to_numpy() for c in ("doc_id", "part", "n_shingles"))
-            key = rows["place"].to_numpy(), rows["tile"].to_numpy()
-            cuts = np.flatnonzero((key[0][1:] != key[0][:-1]) | (key[1][1:] != key[1][:-1])) + 1
-            for a, b in zip([0, *cuts], [*cuts, len(rows)], strict=True):
-                if b - a > 1:
-                    found.update(candidate_pairs(ids[a:b], parts[a:b], sizes[a:b], counts[a:b], earlier[a:b], nearest))
+        for table, starts in _places(batches):
+            ids, sizes, points = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy(), _points(table)
+            ends = np.append(starts[1:], len(table))
+            for nth in (0, 1):
+                leader = np.repeat(np.minimum(starts + nth, ends - 1), ends - starts)
+                bound = np.minimum(points, points[leader]).sum(axis=1, dtype=np.int64)
+                both = sizes + sizes[leader]
+                near = (ids != ids[leader]) & (9 * bound >= 4 * both)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[near]), pa.array(ids[leader][near]), pa.array((bound / both)[near])],
+                    ["doc_id", "leader", "likeness"])
+
+    return _by_place(rows, "doc_id", "n_shingles", "point").mapInArrow(
+        run, "doc_id long, leader long, likeness double").distinct()
+
+
+def pairs_apart(rows: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of different parts that may be linked, from all places."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in _places(batches):
+            ids, parts, sizes, home, outside = (
+                table[c].to_numpy() for c in ("doc_id", "part", "n_shingles", "home", "outside"))
+            points, finer, found = _points(table), table["finer"].to_pylist(), set()
+            for a, b in zip(starts, np.append(starts[1:], len(table)), strict=True):
+                found.update(candidate_pairs(*(x[a:b] for x in (ids, parts, sizes, points, finer, home, outside))))
             both = np.array(list(found), dtype=np.int64).reshape(-1, 2)
-            return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
-
-        for batch in batches:  # rows come sorted by place and tile; the last place of a batch may go on
-            rows = batch.to_pandas()
-            held = rows if held is None else pd.concat([held, rows], ignore_index=True)
-            last = held.iloc[-1]
-            open_from = int(((held["place"] == last["place"]) & (held["tile"] == last["tile"])).to_numpy().argmax())
-            if open_from:
-                yield pairs(held.iloc[:open_from])
-                held = held.iloc[open_from:].reset_index(drop=True)
-        if held is not None and len(held):
-            yield pairs(held)
+            yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
 
-    return places.repartition("place", "tile").sortWithinPartitions("place", "tile", "doc_id").select(
-        "place", "tile", "doc_id", "part", "n_shingles", "counts", "earlier").mapInArrow(run, "a long, b long").distinct()
+    return _by_place(rows, "doc_id", "part", "n_shingles", "point", "finer", "home", "outside").mapInArrow(
+        run, "a long, b long").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -208,7 +232,8 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
 
     Two documents link when their sets of WORDS-word shingles have a Jaccard likeness of 0.8 or
     more. With fewer words the whole sequence is one shingle; null, empty and blank texts have none and
-    link with nothing. doc_id must name one document. Intermediate tables are kept under ``folder``.
+    link with nothing. doc_id must name one text; repeated rows are returned as often as they come.
+    Intermediate tables are kept under ``folder``.
     """
     spark = docs.sparkSession
 
@@ -222,34 +247,44 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     members = keep(profiles.select("doc_id", *same).join(classes, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "members")
     leaders = profiles.join(
-        members.where("doc_id = class_id and n_shingles > 0").select("doc_id"), "doc_id", "left_semi")
-
-    shown = leaders.select("doc_id", "n_shingles", F.explode("sketch").alias("place"))
-    crowds = shown.groupBy("place").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    # a crowded place is cut into blocks, and every two blocks meet in a tile of their own
-    blocks = F.ceil(F.col("crowd") * 2 / TILE).cast("int")
-    block = F.when(F.col("crowd") <= TILE, 0).otherwise(F.pmod(F.xxhash64("doc_id"), blocks)).cast("int")
-    others = F.when(F.col("crowd") <= TILE, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), blocks - 1))
-    before = Window.partitionBy("doc_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    meetings = keep(
-        shown.join(crowds, "place").withColumn("earlier", F.collect_list("place").over(before))  # SKETCH at most
-        .withColumn("block", block).withColumn("other", F.explode(others))
-        .select("place", "doc_id", "earlier", (F.least("block", "other") * 1_000_000 + F.greatest("block", "other"))
-                .cast("long").alias("tile")), "meetings")
-
-    def places(parts: DataFrame, how: str) -> DataFrame:
-        points = leaders.select("doc_id", "n_shingles", "counts").join(parts, "doc_id", how)
-        return meetings.join(points.withColumn("part", F.coalesce("part", "doc_id")), "doc_id")
-
-    nobody = spark.createDataFrame([], "doc_id long, part long")
-    first = keep(_search(places(nobody, "left"), nearest=True), "nearest")
-    seen = first.select(F.col("a").alias("doc_id")).union(first.select("b")).distinct()
-    sets = keep(_full_sets(docs.join(seen, "doc_id", "left_semi")), "sets")
-    links = keep(_verified(first, sets), "links")
+        members.where("doc_id = class_id and n_shingles > 0").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    vectors = leaders.select("doc_id", "n_shingles", "point", "finer")
+
+    sketched = leaders.select("doc_id", F.size("sketch").alias("shown"), F.explode("sketch").alias("place"))
+    crowds = sketched.groupBy("place").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    own = Window.partitionBy("doc_id")  # SKETCH rows at most; places of one document alone are its rarest
+    rarest = F.row_number().over(own.orderBy("crowd", "place")) + F.col("shown") - F.count("*").over(own)
+    meetings = keep(sketched.join(crowds, "place").withColumn("rarest", rarest).where(F.col("rarest") <= SHOWN).select(
+        "place", "doc_id", "crowd"), "meetings")
+    home = F.pmod(F.xxhash64("place", "doc_id"), F.ceil(F.col("crowd") / TILE))
+
+    near = keep(near_leaders(meetings.withColumn("tile", home).join(vectors.drop("finer"), "doc_id")), "near")
+    first = near.groupBy("doc_id").agg(F.max_by("leader", "likeness").alias("x"), F.min("leader").alias("y")).select(
+        "doc_id", F.explode(F.array("x", "y")).alias("other"))
+    first = keep(first.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct(), "first")
+
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        seen = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+        return _full_sets(docs.join(seen, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+    links = keep(_verified(first, keep(sets_of(first), "sets")), "links")
     parts = connected_components(links, f"{folder}/parts").select(
         F.col("id").alias("doc_id"), F.col("component").alias("part"))
-    parts = keep(seen.join(parts, "doc_id", "left").select("doc_id", F.coalesce("part", "doc_id").alias("part")), "apart")
-    rest = keep(_verified(_search(places(parts, "inner"), nearest=False), sets), "rest")
-    joined = connected_components(links.union(rest), f"{folder}/components")
+
+    placed = meetings.drop("crowd").join(parts, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
+    mixed = placed.groupBy("place", "part").agg(F.count("*").alias("n")).groupBy("place").agg(
+        F.sum("n").alias("crowd"), F.count("*").alias("parts"), F.max_by("part", "n").alias("largest"))
+    # in a place of three everyone was compared with everyone
+    placed = placed.join(mixed.where("parts > 1 and crowd > 3"), "place").withColumn("own", home).withColumn(
+        "outside", F.expr("part <> largest"))
+    visited = F.when(F.col("outside"), F.sequence(F.lit(0), F.ceil(F.col("crowd") / TILE) - 1)).otherwise(F.array("own"))
+    placed = placed.withColumn("tile", F.explode(visited)).withColumn("home", F.expr("tile = own"))
+    of = {x: parts.select(F.col("doc_id").alias(x), F.col("part").alias(f"part_{x}")) for x in "ab"}
+    left = near.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
+    left = left.join(of["a"], "a", "left").join(of["b"], "b", "left").where(
+        F.coalesce("part_a", "a") != F.coalesce("part_b", "b")).select("a", "b")
+    rest = keep(left.union(pairs_apart(placed.join(vectors, "doc_id"))).distinct().join(first, ["a", "b"], "left_anti"), "rest")
+    more = keep(_verified(rest, keep(sets_of(rest), "more-sets")), "more-links")
+    joined = connected_components(links.union(more), f"{folder}/components")
     return members.join(joined, members["class_id"] == joined["id"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))

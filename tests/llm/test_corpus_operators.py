@@ -53,6 +53,29 @@ def test_crowded_places_are_searched_in_tiles(spark, folder, monkeypatch):
     assert {r["component_id"] for r in found.collect()} == {0}
 
 
+@pytest.mark.parametrize("tile", [4096, 8])
+def test_groups_within_a_shared_passage_match_brute_force(spark, folder, monkeypatch, tile):
+    """Chains of edits, and unrelated texts around one passage, so that most places are crowded and mixed."""
+    monkeypatch.setattr(shingle_join, "TILE", tile)
+    draw, rows = random.Random(5), []
+    passage = [f"p{k}" for k in range(60)]
+    for group in range(12):
+        words = passage + [f"g{group}w{k}" for k in range(draw.randrange(10, 60))]
+        for step in range(draw.randrange(1, 12)):
+            words[draw.randrange(len(words))] = f"edit{group}x{step}"
+            rows.append((len(rows), " ".join(words)))
+    rows.append(rows[3])
+    sets = {k: {tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for k, t in rows}
+    group = {k: k for k in sets}
+    for _ in range(12):
+        for a in sets:
+            for b in sets:
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    group[a] = group[b] = min(group[a], group[b])
+    found = shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), folder).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == sorted((k, group[k]) for k, _ in rows)
+
+
 def test_r_tree_finds_every_point_within_the_bound():
     draw = np.random.default_rng(3)
     points = draw.poisson(3, (500, shingle_join.GROUPS))

@@ -24,6 +24,14 @@ def _without(docs: DataFrame, removed: DataFrame, folder: str) -> DataFrame:
     return docs.join(docs.sparkSession.read.parquet(folder), "doc_id", "left_anti").select(*docs.columns)
 
 
+def _without_repeats(docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` with rows that repeat both doc_id and text only once; other rows stay where they are."""
+    docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id").write.parquet(folder)
+    twice = docs.sparkSession.read.parquet(folder)
+    once = docs.join(twice, "doc_id", "left_anti").select(*docs.columns)
+    return once.union(docs.join(twice, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts whose language cannot be told: without letters, or as close to one language as to another."""
     samples = language.fit_dictionaries(docs)
@@ -31,8 +39,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document, by doc_id, of every group of near duplicates."""
+    """Keep the first document, by doc_id, of every group of near duplicates, and of a repeated row one."""
     folder = work_dir(spark, "pipeline-near-duplicates")
+    docs = _without_repeats(docs, f"{folder}/repeated")
     groups = shingle_join.near_duplicates(docs, f"{folder}/join")
     return _without(docs, groups.where("component_id <> doc_id").select("doc_id"), f"{folder}/removed")
 

@@ -11,8 +11,9 @@ together. Of the union of two linked sets, each of the first SKETCH hashes is in
 0.8 or more. As soon as more than SKETCH - SHOWN are, the two meet, so a link is missed with a chance below 1e-9;
 sets of up to SHOWN shingles always meet. Copies of a set are joined once.
 
-Links are found in two passes. The first compares every document with two others of each place, which ties
-large groups of near copies together with few links; the second compares all that is still apart.
+Links are found in three passes. The first compares every document with two others of each place, which ties
+large groups of near copies together with few links. The second takes what is still apart to its likeliest
+partner, and the third compares all that is apart after that.
 """
 
 from __future__ import annotations
@@ -115,8 +116,11 @@ def overlap_bound(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def candidate_pairs(ids: np.ndarray, parts: np.ndarray, sizes: np.ndarray, points: np.ndarray,
-                    finer: list[bytes | None], home: np.ndarray, outside: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Pairs of one meeting place that may be linked and lie in different parts.
+                    finer: list[bytes | None], home: np.ndarray, outside: np.ndarray, nearest: bool
+                    ) -> Iterator[tuple[int, int, float]]:
+    """Pairs of one meeting place that may be linked and lie in different parts, with the bound of their likeness.
+
+    ``nearest`` asks for the likeliest partner of each document only.
 
     Of such a pair one document at least is outside the place's largest part. Those are searched for among
     the documents that are at home here; a crowded place is split into several homes, which they all visit.
@@ -126,13 +130,19 @@ def candidate_pairs(ids: np.ndarray, parts: np.ndarray, sizes: np.ndarray, point
         return
     tree = RTree(points[there], sizes[there])
     for k in np.flatnonzero(outside):
-        found = there[tree.search(points[k], sizes[k])[0]]
-        for j in found[(parts[found] != parts[k]) & (~outside[found] | (ids[found] > ids[k]))]:
-            if finer[k] and finer[j]:
+        at, bounds = tree.search(points[k], sizes[k])
+        found = there[at]
+        apart = (parts[found] != parts[k]) & (nearest | ~outside[found] | (ids[found] > ids[k]))
+        found, likeness = found[apart], bounds[apart] / (sizes[found[apart]] + sizes[k])
+        if nearest:
+            best = likeness.argmax() if len(found) else 0
+            found, likeness = found[best : best + 1], likeness[best : best + 1]
+        for j, like in zip(found, likeness, strict=True):
+            if not nearest and finer[k] and finer[j]:
                 bound = overlap_bound(*(np.frombuffer(finer[x], dtype="<u2") for x in (k, j)))
                 if 9 * bound < 4 * (sizes[j] + sizes[k]):
                     continue
-            yield min(ids[k], ids[j]), max(ids[k], ids[j])
+            yield ids[k], ids[j], like
 
 
 def _places(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -184,20 +194,22 @@ def near_leaders(rows: DataFrame) -> DataFrame:
         run, "doc_id long, leader long, likeness double").distinct()
 
 
-def pairs_apart(rows: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of different parts that may be linked, from all places."""
+def pairs_apart(rows: DataFrame, nearest: bool) -> DataFrame:
+    """(doc_id, leader, likeness) of documents of different parts that may be linked, from all places."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in _places(batches):
             ids, parts, sizes, home, outside = (
                 table[c].to_numpy() for c in ("doc_id", "part", "n_shingles", "home", "outside"))
             points, finer, found = _points(table), table["finer"].to_pylist(), set()
             for a, b in zip(starts, np.append(starts[1:], len(table)), strict=True):
-                found.update(candidate_pairs(*(x[a:b] for x in (ids, parts, sizes, points, finer, home, outside))))
-            both = np.array(list(found), dtype=np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
+                found.update(candidate_pairs(*(x[a:b] for x in (ids, parts, sizes, points, finer, home, outside)), nearest))
+            columns = zip(*found, strict=True) if found else ([], [], [])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(map(list, columns), (pa.int64(), pa.int64(), pa.float64()), strict=True)],
+                ["doc_id", "leader", "likeness"])
 
     return _by_place(rows, "doc_id", "part", "n_shingles", "point", "finer", "home", "outside").mapInArrow(
-        run, "a long, b long").distinct()
+        run, "doc_id long, leader long, likeness double").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -258,33 +270,41 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
         "place", "doc_id", "crowd"), "meetings")
     home = F.pmod(F.xxhash64("place", "doc_id"), F.ceil(F.col("crowd") / TILE))
 
-    near = keep(near_leaders(meetings.withColumn("tile", home).join(vectors.drop("finer"), "doc_id")), "near")
-    first = near.groupBy("doc_id").agg(F.max_by("leader", "likeness").alias("x"), F.min("leader").alias("y")).select(
-        "doc_id", F.explode(F.array("x", "y")).alias("other"))
-    first = keep(first.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct(), "first")
+    def ordered(near: DataFrame) -> DataFrame:
+        return near.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
-    def sets_of(pairs: DataFrame) -> DataFrame:
+    def chosen(near: DataFrame) -> DataFrame:
+        """Of every document's partners the likeliest and the smallest."""
+        best = near.groupBy("doc_id").agg(F.max_by("leader", "likeness").alias("x"), F.min("leader").alias("y"))
+        return ordered(best.select("doc_id", F.explode(F.array("x", "y")).alias("leader")))
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = keep(pairs, f"{name}-pairs")
         seen = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        return _full_sets(docs.join(seen, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-
-    links = keep(_verified(first, keep(sets_of(first), "sets")), "links")
-    parts = connected_components(links, f"{folder}/parts").select(
-        F.col("id").alias("doc_id"), F.col("component").alias("part"))
-
-    placed = meetings.drop("crowd").join(parts, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
-    mixed = placed.groupBy("place", "part").agg(F.count("*").alias("n")).groupBy("place").agg(
-        F.sum("n").alias("crowd"), F.count("*").alias("parts"), F.max_by("part", "n").alias("largest"))
-    # in a place of three everyone was compared with everyone
-    placed = placed.join(mixed.where("parts > 1 and crowd > 3"), "place").withColumn("own", home).withColumn(
-        "outside", F.expr("part <> largest"))
-    visited = F.when(F.col("outside"), F.sequence(F.lit(0), F.ceil(F.col("crowd") / TILE) - 1)).otherwise(F.array("own"))
-    placed = placed.withColumn("tile", F.explode(visited)).withColumn("home", F.expr("tile = own"))
-    of = {x: parts.select(F.col("doc_id").alias(x), F.col("part").alias(f"part_{x}")) for x in "ab"}
-    left = near.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
-    left = left.join(of["a"], "a", "left").join(of["b"], "b", "left").where(
-        F.coalesce("part_a", "a") != F.coalesce("part_b", "b")).select("a", "b")
-    rest = keep(left.union(pairs_apart(placed.join(vectors, "doc_id"))).distinct().join(first, ["a", "b"], "left_anti"), "rest")
-    more = keep(_verified(rest, keep(sets_of(rest), "more-sets")), "more-links")
-    joined = connected_components(links.union(more), f"{folder}/components")
+        sets = keep(_full_sets(docs.join(seen, "doc_id", "left_semi").dropDuplicates(["doc_id"])), f"{name}-sets")
+        return keep(_verified(pairs, sets), name)
+
+    near = keep(near_leaders(meetings.withColumn("tile", home).join(vectors.drop("finer"), "doc_id")), "near")
+    links = linked(chosen(near), "links")
+    for turn, nearest in enumerate((True, False)):
+        parts = connected_components(links, f"{folder}/parts-{turn}").select(
+            F.col("id").alias("doc_id"), F.col("component").alias("part"))
+        placed = meetings.drop("crowd").join(parts, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
+        mixed = placed.groupBy("place", "part").agg(F.count("*").alias("n")).groupBy("place").agg(
+            F.sum("n").alias("crowd"), F.count("*").alias("parts"), F.max_by("part", "n").alias("largest"))
+        # in a place of three everyone has been compared with everyone
+        placed = placed.join(mixed.where("parts > 1 and crowd > 3"), "place").withColumn("own", home).withColumn(
+            "outside", F.expr("part <> largest"))
+        visited = F.when(F.col("outside"), F.sequence(F.lit(0), F.ceil(F.col("crowd") / TILE) - 1)).otherwise(F.array("own"))
+        placed = placed.withColumn("tile", F.explode(visited)).withColumn("home", F.expr("tile = own"))
+        found = pairs_apart(placed.join(vectors, "doc_id"), nearest)
+        if nearest:
+            pairs = chosen(found)
+        else:
+            of = {x: parts.select(F.col("doc_id").alias(x), F.col("part").alias(f"part_{x}")) for x in "ab"}
+            pairs = ordered(near.union(found)).join(of["a"], "a", "left").join(of["b"], "b", "left").where(
+                F.coalesce("part_a", "a") != F.coalesce("part_b", "b")).select("a", "b")
+        links = links.union(linked(pairs, f"links-{turn}"))
+    joined = connected_components(links, f"{folder}/components")
     return members.join(joined, members["class_id"] == joined["id"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))

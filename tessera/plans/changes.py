@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import batches
 from tessera.operators import changes as ch
 from tessera.operators.site import MASK
+from tessera.operators import statements as st
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
 
@@ -241,3 +242,28 @@ def atomic_change_groups(spark: SparkSession, root: str, out: str | None = None)
 def atomic_change_groups_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply each transaction group wholly or not at all; returns the new site tables as rows."""
     return _apply(spark, root, True, out, "atomic_change_groups_tables")[1]
+
+
+def apply_update_statements(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the updates by condition in order; one row per table row that a statement matched, with its final values.
+
+    Under ``out``: ``tables`` holds the three new tables whole, and ``report`` how many rows each statement matched,
+    or why it failed.
+    """
+    folder = out or work_dir(spark, "update_statements")
+    tables = {name: read_table(spark, root, name) for name in st.TARGETS.values()}
+    checked = st.check_statements(read_table(spark, root, "update_statements"), tables)
+    applied = st.run_statements(checked.where("reason is null"), tables, f"{folder}/work")
+    matched = applied.groupBy("seq").agg(F.count("*").alias("rows"))
+    checked.join(matched, "seq", "left").select(
+        "seq", F.when(F.col("reason").isNull(), F.coalesce("rows", F.lit(0))).alias("rows"), "reason").write.parquet(f"{folder}/report")
+    st.updated_rows(applied).write.parquet(f"{folder}/updated")
+    updated, found = spark.read.parquet(f"{folder}/updated"), None
+    for name, table in tables.items():
+        st.with_updates(table, name, updated).write.parquet(f"{folder}/tables/{name}")
+        new = spark.read.parquet(f"{folder}/tables/{name}").where("last_seq is not null")
+        shown = ["name", "image", "user_name", "user_image", "summary", "content"]
+        new = new.select(F.lit(name).alias("table_name"), "id", *(
+            F.col(c) if c in table.columns else F.lit(None).cast("string").alias(c) for c in shown), "statements", "last_seq")
+        found = new if found is None else found.union(new)
+    return found

@@ -1,8 +1,7 @@
 """Streaming jobs run as a replay of the stored tables.
 
-Each job lands its table as an ordered file stream (arrival order), runs the stream over
-the first half of the files, stops, lands the rest and runs again from the same
-checkpoint, then returns everything the stream published. The stop and restart is part
+Each job lands the first half of its table in arrival order, runs the stream over it, stops, lands the rest and
+runs again from the same checkpoint, then returns everything the stream published. The stop and restart is part
 of every run, so recovery from the checkpoint is exercised each time.
 """
 
@@ -12,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import work_dir
-from tessera.sources.replay import land_in_order, ordered_stream
-from tessera.sources.tables import SCHEMAS, read_table
+from tessera.sources.replay import replay
+from tessera.sources.tables import read_table
 from tessera.streaming import feeds as sf
 from tessera.streaming import prices as sp
 from tessera.streaming import windows as sw
 
 REPLAY = {"availableNow": True}
-SLICES = 4
 
 # Counts of windows that closed: end + 10 minutes at or before the last arrival.
 _LATE_TOKENS_SQL = """
@@ -63,19 +61,6 @@ WHERE (time BETWEEN '09:26:00' AND '11:30:01' OR time BETWEEN '12:59:59' AND '15
 """
 
 
-def _replay_twice(spark: SparkSession, table: DataFrame, time_col: str, schema, start, folder: str,
-                  tie_cols: list[str] | None = None) -> None:
-    """Land ``table`` in two halves and run ``start(stream)`` after each half, same checkpoint."""
-    landing = f"{folder}/landing"
-    cut = table.select(F.percentile_approx(F.unix_micros(F.col(time_col)), 0.5).alias("m")).first().m
-    early = table.where(F.unix_micros(F.col(time_col)) <= F.lit(cut)) if cut is not None else table
-    late = table.where(F.unix_micros(F.col(time_col)) > F.lit(cut)) if cut is not None else table.limit(0)
-    land_in_order(early, time_col, landing, SLICES // 2, tie_cols)
-    start(ordered_stream(spark, landing, schema)).awaitTermination()
-    land_in_order(late, time_col, landing, SLICES // 2, tie_cols)
-    start(ordered_stream(spark, landing, schema)).awaitTermination()
-
-
 def _window_stream(spark: SparkSession, root: str, job: str, report, window_seconds: int, schema: str,
                    out: str | None) -> DataFrame:
     folder = out or work_dir(spark, job)
@@ -85,7 +70,7 @@ def _window_stream(spark: SparkSession, root: str, job: str, report, window_seco
         return sw.run_window_counts(stream, f"{folder}/out", f"{folder}/checkpoint", report,
                                     window_seconds=window_seconds, trigger=REPLAY)
 
-    _replay_twice(spark, posts, "received_at", SCHEMAS["posts"], start, folder, ["post_id"])
+    replay(posts, "received_at", f"{folder}/landing", start)
     return sw.read_report(spark, f"{folder}/out", schema)
 
 
@@ -114,8 +99,7 @@ def post_stream_dedup(spark: SparkSession, root: str, out: str | None = None) ->
     def start(stream: DataFrame):
         return sf.run_post_dedup(stream, f"{folder}/out", f"{folder}/checkpoint", trigger=REPLAY)
 
-    _replay_twice(spark, read_table(spark, root, "posts"), "received_at", SCHEMAS["posts"], start, folder,
-                  ["post_id"])
+    replay(read_table(spark, root, "posts"), "received_at", f"{folder}/landing", start)
     return spark.read.parquet(f"{folder}/out/posts").drop("batch_id")
 
 
@@ -126,8 +110,7 @@ def stream_feed_ingest(spark: SparkSession, root: str, out: str | None = None) -
     def start(stream: DataFrame):
         return sf.run_feed_ingest(stream, f"{folder}/out", f"{folder}/checkpoint", trigger=REPLAY)
 
-    _replay_twice(spark, read_table(spark, root, "feed_polls"), "fetched_at", SCHEMAS["feed_polls"], start, folder,
-                  ["poll_id"])
+    replay(read_table(spark, root, "feed_polls"), "fetched_at", f"{folder}/landing", start)
     return spark.read.schema(sf.POSTS_OUT + ", batch_id long").parquet(f"{folder}/out/posts").drop("batch_id")
 
 
@@ -138,6 +121,20 @@ def stream_live_prices(spark: SparkSession, root: str, out: str | None = None) -
     def start(stream: DataFrame):
         return sp.run_live_prices(stream, f"{folder}/prices", f"{folder}/checkpoint", trigger=REPLAY)
 
-    _replay_twice(spark, read_table(spark, root, "quotes"), "polled_at", SCHEMAS["quotes"], start, folder,
-                  ["code"])
+    replay(read_table(spark, root, "quotes"), "polled_at", f"{folder}/landing", start)
     return spark.read.parquet(f"{folder}/prices")
+
+
+def stream_intraday_chart(spark: SparkSession, root: str, date: str | None = None, out: str | None = None) -> DataFrame:
+    """Every symbol's chart of one day (by default the latest quoted): trade prints, then polled quotes as they arrive."""
+    folder = out or work_dir(spark, "intraday_chart")
+    quotes, prints = read_table(spark, root, "quotes"), read_table(spark, root, "ticks")
+    day = date or quotes.agg(F.max("date")).first()[0] or ""
+    prints.where(F.col("date") == day).write.parquet(f"{folder}/prints")
+
+    def start(stream: DataFrame):
+        ticks = spark.readStream.schema(prints.schema).parquet(f"{folder}/prints")
+        return sp.run_intraday_chart(ticks, stream, day, f"{folder}/points", f"{folder}/checkpoint", trigger=REPLAY)
+
+    replay(quotes, "polled_at", f"{folder}/landing", start)
+    return spark.read.parquet(f"{folder}/points/ticks", f"{folder}/points/quotes")

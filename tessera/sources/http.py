@@ -1,106 +1,77 @@
 """HTTP sources: a polling stream source and a batch fetch of request tables.
 
-* ``http_poll`` is a Python data source for Structured Streaming. Offsets are poll numbers;
-  each micro-batch fetches the polls that fell due since the last one on the executors, one
-  input partition per endpoint and run of consecutive polls. A failed fetch becomes a row with the error text
-  and polling goes on. Endpoint URLs may contain ``{poll}``, replaced by the poll number,
-  which lets recorded responses be replayed from ``file://`` folders.
-* :func:`fetch_requests` fetches one response per row of a requests table with
-  ``mapInPandas``, so a large list of requests is spread over tasks like any other data.
-
-Both speak ``http``, ``https`` and ``file`` URLs. A ``file`` URL naming a folder returns the
-concatenated contents of the data files in it (as written by Spark's text writer).
+* ``http_poll`` is a Python data source for Structured Streaming. A poll's number is the number of whole
+  intervals since 1970, so it goes on rising after a stop, and a restart never falls behind its checkpoint. A
+  server only answers for now: polls that fell due while the stream was down are not made up for.
+* :func:`fetch_requests` sends one request per row of a table inside tasks, so a long list of requests is
+  spread like any other data.
+
+A failed fetch becomes a row with the error text, and the others go on.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 import time
 import urllib.error
-import urllib.parse
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 POLL_SCHEMA = "endpoint string, poll_id long, fetched_at timestamp, http_status int, body string, error string"
 FETCH_SCHEMA = "url string, fetched_at timestamp, http_status int, body string, error string"
 
 
-def fetch(url: str, timeout: float = 10.0) -> tuple[int | None, str | None, str | None]:
+#: Request parameters in the order in which they are sent.
+PARAMETERS = ["since_id", "max_id", "count", "page", "feature", "trim_user"]
+
+Answer = tuple[int | None, str | None, str | None]
+
+
+def fetch(url: str, timeout: float = 10.0) -> Answer:
     """GET ``url``: ``(status, body, error)``. Never raises; errors are returned as text."""
     try:
-        parsed = urllib.parse.urlparse(url)
-        if parsed.scheme == "file":
-            path = urllib.parse.unquote(parsed.path)
-            if os.path.isdir(path):
-                names = sorted(n for n in os.listdir(path) if not n.startswith((".", "_")))
-                parts = []
-                for name in names:
-                    with open(os.path.join(path, name), encoding="utf-8", errors="replace") as fh:
-                        parts.append(fh.read())
-                body = "".join(parts)
-                return 200, body[:-1] if body.endswith("\n") else body, None
-            if not os.path.exists(path):
-                return 404, None, "not found"
-            with open(path, encoding="utf-8", errors="replace") as fh:
-                return 200, fh.read(), None
         with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace"), None
+            return resp.status or 200, resp.read().decode("utf-8", errors="replace"), None
     except urllib.error.HTTPError as exc:
         return exc.code, exc.read().decode("utf-8", errors="replace"), str(exc)
     except Exception as exc:  # network and parsing failures are data, not job failures
         return None, None, repr(exc)
 
 
-class _Polls(InputPartition):
-    def __init__(self, endpoint: str, first: int, last: int):
+class _Poll(InputPartition):
+    def __init__(self, endpoint: str, number: int):
         self.endpoint = endpoint
-        self.first = first
-        self.last = last
+        self.number = number
+
 
+class PollReader(DataSourceStreamReader):
+    """Offsets are poll numbers; each micro-batch polls every endpoint once, in a task of its own."""
 
-class _PollReader(DataSourceStreamReader):
     def __init__(self, options: dict):
-        given = json.loads(options["endpoints"])
-        # an endpoint is a URL, or {"url": ..., "max_polls": n} to stop that endpoint after n polls
-        self.endpoints = [(e, 0) if isinstance(e, str) else (e["url"], int(e.get("max_polls", 0))) for e in given]
+        self.endpoints = json.loads(options["endpoints"])
         self.interval = float(options.get("interval_seconds", "10"))
-        self.max_polls = int(options.get("max_polls", "0"))
-        self.catch_up = options.get("catch_up", "false").lower() == "true"
         self.timeout = float(options.get("timeout_seconds", "10"))
-        self.per_partition = max(1, int(options.get("polls_per_partition", "1")))
-        self.started = time.time()
-        self.current = 0
+        self.latest = 0
 
     def initialOffset(self) -> dict:
-        return {"poll": 0}
+        return {"poll": (self.latest or int(time.time() // self.interval)) - 1}
 
     def latestOffset(self) -> dict:
-        due = self.max_polls if self.interval <= 0 else int((time.time() - self.started) / self.interval)
-        if self.max_polls > 0:
-            due = min(due, self.max_polls)
-        self.current = max(self.current, due if self.catch_up else min(self.current + 1, due))
-        return {"poll": self.current}
-
-    def partitions(self, start: dict, end: dict):
-        first, size = start["poll"] + 1, self.per_partition
-        parts = []
-        for url, limit in self.endpoints:
-            last = min(end["poll"], limit) if limit > 0 else end["poll"]
-            parts += [_Polls(url, lo, min(lo + size - 1, last)) for lo in range(first, last + 1, size)]
-        return parts
-
-    def read(self, partition: _Polls) -> Iterator[tuple]:
-        for poll_id in range(partition.first, partition.last + 1):
-            url = partition.endpoint.replace("{poll}", str(poll_id))
-            fetched_at = dt.datetime.now(dt.timezone.utc)
-            status, body, error = fetch(url, self.timeout)
-            yield partition.endpoint, poll_id, fetched_at, status, body, error
+        self.latest = max(self.latest, int(time.time() // self.interval))
+        return {"poll": self.latest}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [_Poll(url, end["poll"]) for url in self.endpoints] if end["poll"] > start["poll"] else []
+
+    def read(self, partition: _Poll) -> Iterator[tuple]:
+        fetched_at = dt.datetime.now(dt.timezone.utc)
+        yield partition.endpoint, partition.number, fetched_at, *fetch(partition.endpoint, self.timeout)
 
     def commit(self, end: dict) -> None:
         pass
@@ -109,12 +80,7 @@ class _PollReader(DataSourceStreamReader):
 class HttpPollSource(DataSource):
     """``spark.readStream.format("http_poll").option("endpoints", json_list)``.
 
-    Options: ``endpoints`` (JSON list of URLs, or of ``{"url", "max_polls"}`` objects),
-    ``interval_seconds`` (default 10; the first
-    poll falls due after one interval), ``max_polls`` (0 = no limit), ``catch_up`` (fetch
-    every poll that fell due in one micro-batch instead of one per trigger),
-    ``polls_per_partition`` (consecutive polls of one endpoint fetched by one task when
-    catching up; default 1) and ``timeout_seconds``.
+    Options: ``endpoints`` (JSON list of URLs), ``interval_seconds`` and ``timeout_seconds`` (both 10 by default).
     """
 
     @classmethod
@@ -125,7 +91,7 @@ class HttpPollSource(DataSource):
         return POLL_SCHEMA
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return _PollReader(self.options)
+        return PollReader(self.options)
 
 
 def register(spark: SparkSession) -> None:
@@ -133,40 +99,45 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(HttpPollSource)
 
 
-def poll_stream(spark: SparkSession, endpoints: list, interval_seconds: float = 10.0, max_polls: int = 0,
-                catch_up: bool = False, polls_per_partition: int = 1) -> DataFrame:
+def poll_stream(spark: SparkSession, endpoints: list[str], interval_seconds: float = 10.0) -> DataFrame:
     """A stream of poll responses: ``endpoint, poll_id, fetched_at, http_status, body, error``."""
     register(spark)
     return (spark.readStream.format("http_poll").option("endpoints", json.dumps(endpoints))
-            .option("interval_seconds", str(interval_seconds)).option("max_polls", str(max_polls))
-            .option("catch_up", str(catch_up).lower())
-            .option("polls_per_partition", str(polls_per_partition)).load())
+            .option("interval_seconds", str(interval_seconds)).load())
+
+
+def request_address(resource: Column) -> Column:
+    """A request row's address without the provider's base: ``resource.json?name=value&...``; nulls are not sent."""
+    sent = F.concat_ws("&", *(F.concat(F.lit(f"{p}="), F.col(p).cast("string")) for p in PARAMETERS))
+    return F.concat(resource, F.lit(".json"), F.when(sent != "", F.concat(F.lit("?"), sent)).otherwise(""))
 
 
-def request_url(base: str, resource: str, params: dict | None = None, suffix: str = ".json") -> str:
-    """``<base><resource><suffix>?<params>`` (parameters URL-encoded, in the given order)."""
-    query = urllib.parse.urlencode(params or {})
-    return f"{base}{resource}{suffix}" + (f"?{query}" if query else "")
+def bound_requests(requests: DataFrame, since_id: int | None = None, max_id: int | None = None) -> DataFrame:
+    """``requests`` that ask for ids above ``since_id`` and up to ``max_id`` only.
+
+    Their own bounds are narrowed, and requests that could bring nothing within the bounds are left out. A
+    provider takes 0, like an absent parameter, as no bound.
+    """
+    low = F.greatest(F.nullif("since_id", F.lit(0)), F.lit(since_id).cast("long"))
+    high = F.least(F.nullif("max_id", F.lit(0)), F.lit(max_id).cast("long"))
+    return requests.withColumns({"since_id": F.coalesce(low, "since_id"), "max_id": F.coalesce(high, "max_id")}).where(
+        F.coalesce(high > low, F.lit(True)))
 
 
-def fetch_requests(requests: DataFrame, url_col: str = "url", timeout: float = 10.0) -> DataFrame:
+def fetch_requests(requests: DataFrame, url_col: str = "url", timeout: float = 10.0,
+                   transport: Callable[[str, float], Answer] = fetch) -> DataFrame:
     """One response per request row: the request's columns plus ``fetched_at, http_status, body, error``.
 
-    Requests are fetched inside tasks (``mapInPandas``), each task working through its own
-    partition of the requests table.
+    Each task works through its own partition of the requests table; ``transport`` sends one request.
     """
-    out_schema = requests.schema.simpleString()[len("struct<"):-1].replace(":", " ")
+    out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in requests.schema)
     extra = "fetched_at timestamp, http_status int, body string, error string"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            results = [fetch(u, timeout) for u in pdf[url_col]]
-            now = pd.Timestamp.now(tz="UTC")
-            out = pdf.copy()
-            out["fetched_at"] = now
-            out["http_status"] = pd.array([r[0] for r in results], dtype="Int32")
-            out["body"] = [r[1] for r in results]
-            out["error"] = [r[2] for r in results]
-            yield out
+            answers = [transport(u, timeout) for u in pdf[url_col]]
+            yield pdf.assign(
+                fetched_at=pd.Timestamp.now(tz="UTC"), http_status=pd.array([a[0] for a in answers], dtype="Int32"),
+                body=[a[1] for a in answers], error=[a[2] for a in answers])
 
     return requests.mapInPandas(run, f"{out_schema}, {extra}")

@@ -1,39 +1,27 @@
-"""Land a stored table as an ordered file stream, so a streaming job can replay it.
-
-Rows are written slice by slice in order of a time column, one append per slice, so the
-file stream source (which picks files oldest first) delivers them in that order, a few
-slices per micro-batch. Rows are written as they are: nothing is changed or dropped.
-"""
+"""Replay a stored table as a file stream, in consecutive time slices with a stop and restart between them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def land_in_order(df: DataFrame, time_col: str, folder: str, slices: int = 12,
-                  tie_cols: list[str] | None = None) -> int:
-    """Append ``df`` to ``folder`` in ``slices`` consecutive time slices; returns slices written.
+def replay(table: DataFrame, time_col: str, folder: str, start: Callable[[DataFrame], object], slices: int = 2) -> None:
+    """Land ``table`` under ``folder`` slice by slice and run ``start(stream)`` to its end after each.
 
-    Only the first and last time travel to the driver. Rows with a null time go into the
-    first slice.
+    All rows of a slice are earlier than those of the next, and equal times share a slice; rows without a time come
+    first. A slice is written by as many tasks as the table has, and arrives as one micro-batch.
     """
-    micros = F.unix_micros(F.col(time_col))
-    bounds = df.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
-    if bounds.lo is None:
-        df.limit(0).write.mode("append").parquet(folder)
-        return 0
-    lo, hi = F.lit(bounds.lo), F.lit(bounds.hi)
-    width = F.greatest((hi - lo) / slices, F.lit(1.0))
-    slice_no = F.least(F.floor((micros - lo) / width), F.lit(slices - 1)).cast("int")
-    keyed = df.withColumn("_slice", F.coalesce(slice_no, F.lit(0)))
-    order = [time_col] + (tie_cols or [])
-    for i in range(slices):
-        keyed.where(F.col("_slice") == i).drop("_slice").coalesce(1).sortWithinPartitions(*order) \
-            .write.mode("append").parquet(folder)
-    return slices
-
-
-def ordered_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Read a landed folder as a stream with a declared schema, oldest files first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    spark, micros = table.sparkSession, F.unix_micros(F.col(time_col))
+    cuts = table.select(F.percentile_approx(micros, [k / slices for k in range(1, slices)], 10_000)).first()[0] or []
+    bounds = [None, *sorted(set(cuts)), None]
+    for low, high in zip(bounds, bounds[1:], strict=False):
+        kept = F.lit(True) if low is None else micros > low
+        if high is not None:
+            kept &= micros <= high
+        if low is None:
+            kept |= micros.isNull()
+        table.where(kept).write.mode("append").parquet(folder)
+        start(spark.readStream.schema(table.schema).parquet(folder)).awaitTermination()

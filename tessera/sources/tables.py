@@ -31,6 +31,9 @@ SCHEMAS: dict[str, T.StructType] = {
                      ("feature", _I), ("user", USER_REF)),
     "feed_polls": _schema(("poll_id", _L), ("endpoint", _S), ("fetched_at", _TS), ("http_status", _I),
                           ("body", _S)),
+    "timeline_requests": _schema(("request_id", _L), ("crawl_id", _L), ("resource", _S), ("since_id", _L), ("max_id", _L),
+                                 ("count", _I), ("page", _I), ("feature", _I), ("trim_user", _I), ("requested_at", _TS),
+                                 ("http_status", _I), ("body", _S)),
     # Market
     "ticks": _schema(("seq", _L), ("code", _S), ("date", _S), ("time", _S), ("price", _PX), ("volume", _L),
                      ("side", _S)),
@@ -52,6 +55,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "change_requests": _schema(("seq", _L), ("txn_id", _L), ("requested_at", _TS), ("target", _S), ("op", _S),
                                ("row_id", _S), ("actor_id", _S), ("name", _S), ("email", _S), ("password", _S),
                                ("summary", _S), ("content", _S), ("blog_id", _S), ("image", _S), ("admin", _B)),
+    "update_statements": _schema(("seq", _L), ("target", _S), ("set_column", _S), ("set_value", _S), ("where_column", _S),
+                                 ("where_value", _S)),
     "request_log": _schema(("request_id", _L), ("ts", _TS), ("method", _S), ("url", _S), ("cookie", _S)),
 }
 

@@ -47,15 +47,13 @@ def test_window_report_is_idempotent_on_rerun(spark, sf, scratch):
 
 def test_streamed_text_archive_equals_batch_archive(spark, sf, scratch):
     from tessera.sources.archive import archive_texts, read_archive_lines
-    from tessera.sources.replay import land_in_order, ordered_stream
-    from tessera.sources.tables import SCHEMAS, read_table
+    from tessera.sources.replay import replay
+    from tessera.sources.tables import read_table
     from tessera.streaming.feeds import run_text_archive
 
     posts = read_table(spark, sf, "posts")
-    land_in_order(posts, "received_at", f"{scratch}/archive-landing", 3, ["post_id"])
-    stream = ordered_stream(spark, f"{scratch}/archive-landing", SCHEMAS["posts"])
-    run_text_archive(stream, f"{scratch}/archive-stream", f"{scratch}/archive-ck",
-                     trigger={"availableNow": True}).awaitTermination()
+    replay(posts, "received_at", f"{scratch}/archive-landing", lambda stream: run_text_archive(
+        stream, f"{scratch}/archive-stream", f"{scratch}/archive-ck", trigger={"availableNow": True}), slices=3)
     archive_texts(posts, f"{scratch}/archive-batch")
     streamed = read_archive_lines(spark, f"{scratch}/archive-stream")
     batch = read_archive_lines(spark, f"{scratch}/archive-batch")
@@ -64,7 +62,6 @@ def test_streamed_text_archive_equals_batch_archive(spark, sf, scratch):
 
 def test_out_of_order_delivery_repeats_no_window(spark, scratch):
     # made-up posts: the second file brings older arrivals, and a copy of the first post
-    from tessera.sources.replay import ordered_stream
     from tessera.sources.tables import SCHEMAS
     from tessera.streaming import windows as sw
 
@@ -75,8 +72,19 @@ def test_out_of_order_delivery_repeats_no_window(spark, scratch):
     folder = f"{scratch}/out-of-order"
     for rows in ([post(1, times.a, "x"), post(2, times.b, "y")], [post(3, times.a, "late"), post(1, times.a, "x")]):
         spark.createDataFrame(rows, SCHEMAS["posts"]).coalesce(1).write.mode("append").parquet(f"{folder}/landing")
-        stream = ordered_stream(spark, f"{folder}/landing", SCHEMAS["posts"])
+        stream = spark.readStream.schema(SCHEMAS["posts"]).parquet(f"{folder}/landing")
         sw.run_window_counts(stream, f"{folder}/out", f"{folder}/checkpoint", sw.counts_report(60),
                              trigger={"availableNow": True}).awaitTermination()
     found = sw.read_report(spark, f"{folder}/out", "window_end timestamp, token string, n long")
     assert found.count() == found.select("window_end", "token").distinct().count() == 30
+
+
+def test_intraday_chart_matches_its_tables(spark, sf, scratch):
+    got = plans.stream_intraday_chart(spark, sf, out=f"{scratch}/intraday")
+    assert_same(got, duck(sf, """
+        WITH day AS (SELECT max(date) AS d FROM quotes),
+        rows AS (SELECT code, date, time, price, 'tick' AS source FROM ticks, day WHERE date = d
+                 UNION ALL SELECT code, date, time, price, 'quote' FROM quotes, day WHERE date = d
+                   AND (time BETWEEN '09:26:00' AND '11:30:01' OR time BETWEEN '12:59:59' AND '15:00:00'))
+        SELECT code, strptime(date || ' ' || time || ' +0800', '%Y-%m-%d %H:%M:%S %z') AS ts,
+               (floor(price * 100)::BIGINT * 0.01)::DECIMAL(18,2) AS price, source FROM rows"""))

@@ -9,8 +9,6 @@ is kept as text inside its top-level block.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,25 +44,34 @@ def normalize(docs: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- front matter
 
-_FRONT_MATTER = r"^---[ ]*\n((?:[ ]*[^ \t:\n]+[ ]*:[^\n]*\n)+)---[ ]*\n"
+def _front_matter_end(rows: Column) -> Column:
+    """How many of a document's lines are its front matter, both ``---`` lines included; 0 without any."""
+    close = F.array_position(F.transform(F.slice(rows, 2, F.size(rows)), lambda ln: F.rtrim(ln)), "---")
+
+    def is_pair(ln: Column) -> Column:
+        key = F.trim(F.substring_index(ln, ":", 1))
+        return ln.contains(":") & (key != "") & ~key.contains(" ") & ~key.contains("\t")
+
+    whole = (F.rtrim(rows[0]) == "---") & (close > 1) & (F.size(rows) > close + 1)
+    return F.when(whole, F.when(F.forall(F.slice(rows, 2, F.greatest(close - 1, F.lit(0))), is_pair), close + 1)).cast("int")
 
 
 def front_matter(normalised: DataFrame) -> DataFrame:
     """Front-matter pairs ``id, key, value``; a repeated key keeps its last value."""
-    block = F.regexp_extract(F.col("text"), _FRONT_MATTER, 1)
-    lines = F.filter(F.split(block, "\n"), lambda ln: ln != "")
-    pairs = F.transform(lines, lambda ln: F.struct(strip_ws(F.substring_index(ln, ":", 1)).alias("key"),
-                                                   strip_ws(F.substring(ln, F.locate(":", ln) + 1, 1 << 30))
-                                                   .alias("value")))
-    rows = normalised.select("id", pairs.alias("pairs")).where(F.size("pairs") > 0) \
-        .select("id", "pairs", F.posexplode("pairs").alias("pos", "kv"))
-    last = F.size("pairs") - F.array_position(F.reverse(F.col("pairs.key")), F.col("kv.key"))
-    return rows.where(F.col("pos") == last).select("id", F.col("kv.key").alias("key"), F.col("kv.value").alias("value"))
+    docs = normalised.where(F.col("text").startswith("---")).select("id", F.split("text", "\n", -1).alias("rows"))
+    docs = docs.withColumn("end", _front_matter_end(F.col("rows"))).where("end > 0")
+    pairs = docs.select("id", F.posexplode(F.slice("rows", 2, F.col("end") - 2)).alias("pos", "line")).select(
+        "id", "pos", strip_ws(F.substring_index("line", ":", 1)).alias("key"),
+        strip_ws(F.expr("substring(line, locate(':', line) + 1)")).alias("value"))
+    return pairs.groupBy("id", "key").agg(F.max_by("value", "pos").alias("value"))
 
 
 def strip_front_matter(text: Column) -> Column:
     """The text without its leading front-matter block."""
-    return F.regexp_replace(text, _FRONT_MATTER, "")
+    rows = F.split(text, "\n", -1)
+    end = _front_matter_end(rows)
+    rest = F.array_join(F.slice(rows, end + 1, F.size(rows)), "\n")
+    return F.when(text.startswith("---"), F.when(end > 0, rest).otherwise(text)).otherwise(text)
 
 
 # ---------------------------------------------------------------- lines and fences
@@ -84,33 +91,17 @@ def lines(normalised: DataFrame, text_col: str = "text") -> DataFrame:
 _ATX = r"(?s)^(#{1,6})[ ]*(.+?)[ #]*\z"
 
 
-def _slug_batch(text: pd.Series) -> pd.Series:
-    def one(value):
-        if value is None:
-            return None
-        ascii_text = unicodedata.normalize("NFKD", value).encode("ascii", "ignore").decode("ascii")
-        kept = "".join(ch for ch in ascii_text if ch.isalnum() or ch in "_-" or ch.isspace()).strip().lower()
-        out, dash = [], False
-        for ch in kept:
-            if ch.isspace() or ch == "-":
-                if not dash:
-                    out.append("-")
-                dash = True
-            else:
-                out.append(ch)
-                dash = False
-        return "".join(out)
-
-    return text.map(one)
+def _decompose(text: pd.Series) -> pd.Series:
+    return text.str.normalize("NFKD")
 
 
 def slugify(text: Column) -> Column:
-    """Heading slug: NFKD, ASCII only, keep word characters, spaces and '-', lower-case, dashes.
+    """Heading slug: letters without their accents, digits and '_' in lower case, and single dashes between words.
 
-    Unicode decomposition has no Spark equivalent, so this small helper runs as an
-    Arrow-batched pandas UDF on the heading texts only.
+    Spark has no Unicode decomposition, so that step runs as an Arrow-batched pandas UDF on heading texts only.
     """
-    return F.pandas_udf(_slug_batch, "string")(text)
+    kept = F.regexp_replace(F.pandas_udf(_decompose, "string")(text), r"[^A-Za-z0-9_\s-]", "")
+    return F.regexp_replace(F.lower(strip_ws(kept)), r"[\s-]+", "-")
 
 
 def outline(normalised: DataFrame) -> DataFrame:
@@ -250,8 +241,9 @@ def blocks(normalised: DataFrame) -> DataFrame:
     """Top-level blocks ``id, block_no, type, language, start_line, end_line, text``.
 
     Types: heading, rule, list, code (fenced, with its language, or indented), quote,
-    html, table, paragraph. Blank lines separate blocks; a list or quote runs on through
-    the non-blank lines that follow it.
+    html, table, paragraph. Blank lines separate blocks; a quote runs on through the non-blank lines that
+    follow it. A list also runs over blank lines, as long as another item of its kind or an indented line comes
+    next, and its text keeps those blank lines.
     """
     body = normalised.select("id", strip_front_matter(F.col("text")).alias("text"))
     ls = lines(body)
@@ -272,25 +264,32 @@ def blocks(normalised: DataFrame) -> DataFrame:
                        .otherwise(F.col("kind")))
     ls = ls.withColumn("prev_kind", F.lag("kind").over(w))
     prev = F.col("prev_kind")
+    # the list a line lies in: the last item's kind, unless a line since then ended the list
+    marker = F.when(line.rlike(r"^[ ]{0,3}[0-9]"), "ol").otherwise("ul")
+    ends = ~F.col("kind").isin("blank", "indented") & ~((F.col("kind") == "text") & (prev != "blank"))
+    ls = ls.withColumn("list", F.last(F.when(F.col("kind") == "list", marker).when(ends, "none"), ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, -1)))
+    in_list = F.coalesce(F.col("list"), F.lit("none")) != "none"
     fence_open = F.col("is_fence") & (F.coalesce(F.sum(F.col("is_fence").cast("int")).over(
         w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2 == 0)
     continues = (F.when(F.col("kind") == "fence", ~fence_open)
                  .when(F.col("kind").isin("atx", "setext", "rule"), False)
                  .when(F.col("kind") == "setext_under", True)
-                 .when(F.col("kind") == "text", prev.isin("text", "list", "quote"))
-                 .when(F.col("kind") == "indented", prev.isin("indented", "list"))
-                 .when(F.col("kind") == "list", prev.isin("list", "text") & F.lit(True))
+                 .when(F.col("kind") == "text", prev.isin("text", "list", "quote") | in_list & (prev == "indented"))
+                 .when(F.col("kind") == "indented", prev.isin("indented", "list", "text") | in_list)
+                 .when(F.col("kind") == "list", F.when(in_list, (F.col("list") == marker) | (prev != "blank"))
+                       .otherwise(prev == "text"))
                  .otherwise(prev == F.col("kind")))
     starts = (F.col("kind") != "blank") & ~F.coalesce(continues, F.lit(False))
     ls = ls.withColumn("start", starts).withColumn("fence_lang", F.when(
         fence_open, F.regexp_extract(line, _FENCE_OPEN, 1)))
     ls = ls.withColumn("block", F.sum(F.col("start").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    members = ls.where((F.col("kind") != "blank") & (F.col("block") > 0))
+    members = ls.where(((F.col("kind") != "blank") | in_list) & (F.col("block") > 0))
+    text = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]), "\n")
     grouped = members.groupBy("id", "block").agg(
         F.min_by("kind", "line_no").alias("first_kind"), F.min("line_no").alias("start_line"),
-        F.max("line_no").alias("end_line"), F.max("fence_lang").alias("language"),
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]),
-                     "\n").alias("text"))
+        F.max(F.when(F.col("kind") != "blank", F.col("line_no"))).alias("end_line"), F.max("fence_lang").alias("language"),
+        F.regexp_replace(text, r"\n+\z", "").alias("text"))
     kind_type = (F.when(F.col("first_kind").isin("atx", "setext"), "heading").when(F.col("first_kind") == "rule", "rule")
                  .when(F.col("first_kind") == "list", "list").when(F.col("first_kind").isin("fence", "indented"), "code")
                  .when(F.col("first_kind") == "quote", "quote").when(F.col("first_kind") == "html", "html")
@@ -303,10 +302,14 @@ def blocks(normalised: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- links
 
 _LINK_DEF = r"^[ ]{0,3}\[([^\]]+)\]:[ ]*<?([^\s>]+)>?(?:[ ]+[\"'(]([^\"')]*)[\"')])?[ ]*$"
-_INLINE = r"(!?)\[([^\]]*)\]\(<?([^)\s>]*)>?(?:[ ]+\"([^\"]*)\")?\)"
-_REFERENCE = r"(!?)\[([^\]]+)\][ ]?\[([^\]]*)\]"
-_AUTO = r"<((?:https?|ftp)://[^>\s]+)>"
-_EMAIL = r"<(?:mailto:)?([^@<>\s]+@[^@<>\s]+\.[^@<>\s]+)>"
+#: Code spans: as many backticks at the end as at the start. Group 1 holds them.
+_CODE = r"(?<!`)(`+)(?!`).+?(?<!`)\1(?!`)"
+# a label may hold one level of brackets, and an address one level of parentheses
+_LABEL = r"\[((?:[^\[\]]++|\[[^\[\]]*+\])*+)\]"
+_ADDRESS = r"\(<?((?:[^()\s<>]++|\([^()\s]*+\))*+)>?(?:\s+\"([^\"]*)\")?\s*\)"
+_INLINE, _REFERENCE = rf"(!?){_LABEL}{_ADDRESS}", rf"(!?){_LABEL}[ ]?\[([^\[\]]*)\]"
+_AUTO = r"<(?:mailto:)?((?:https?|ftp)://[^>\s]+|[^@<>\s]+@[^@<>\s]+\.[^@<>\s]+)>"
+_ANY_LINK = f"{_CODE}|{_INLINE}|{_REFERENCE}|{_AUTO}"
 
 
 def _definitions(ls: DataFrame) -> DataFrame:
@@ -328,70 +331,56 @@ def link_definitions(normalised: DataFrame) -> DataFrame:
 
 
 def inline_references(text: Column, defs: Column) -> Column:
-    """Rewrite resolved reference links ``[text][id]`` / ``[text][]`` as inline links.
+    """Rewrite resolved reference links ``[text][id]`` / ``[text][]`` as inline links, but not in code spans.
 
     Matches are cut out with the same pattern used to split the text, so the pieces and the
     matches interleave; undefined ids stay as written.
     """
-    matches = F.regexp_extract_all(text, F.lit(_REFERENCE), 0)
-    bangs = F.regexp_extract_all(text, F.lit(_REFERENCE), 1)
-    labels = F.regexp_extract_all(text, F.lit(_REFERENCE), 2)
-    ids = F.regexp_extract_all(text, F.lit(_REFERENCE), 3)
-    pieces = F.split(text, _REFERENCE, -1)
-    n = F.size(matches)
-
-    def one(i: Column) -> Column:
-        label = F.element_at(labels, i)
-        ref = F.lower(F.when(F.element_at(ids, i) == "", label).otherwise(F.element_at(ids, i)))
-        d = F.try_element_at(defs, ref)
+    pattern = f"(?s){_CODE}|{_REFERENCE}"
+    found = F.arrays_zip(*(F.regexp_extract_all(text, F.lit(pattern), F.lit(g)).alias(n) for g, n in
+                           ((0, "whole"), (2, "bang"), (3, "label"), (4, "ref"))))
+    pieces = F.split(text, pattern, -1)
+
+    def one(m: Column, i: Column) -> Column:
+        d = F.try_element_at(defs, F.lower(F.when(m["ref"] == "", m["label"]).otherwise(m["ref"])))
         title = F.when(d["def_title"].isNotNull(), F.concat(F.lit(' "'), d["def_title"], F.lit('"'))).otherwise("")
-        inline = F.concat(F.element_at(bangs, i), F.lit("["), label, F.lit("]("), d["def_target"], title, F.lit(")"))
-        return F.concat(F.element_at(pieces, i), F.when(d.isNotNull(), inline).otherwise(F.element_at(matches, i)))
+        inline = F.concat(m["bang"], F.lit("["), m["label"], F.lit("]("), d["def_target"], title, F.lit(")"))
+        return F.concat(pieces[i], F.when(d.isNotNull() & ~m["whole"].startswith("`"), inline).otherwise(m["whole"]))
 
-    body = F.concat(F.array_join(F.transform(F.sequence(F.lit(1), n), one), ""), F.element_at(pieces, -1))
-    return F.when(defs.isNotNull() & (n > 0), body).otherwise(text)
+    body = F.concat(F.array_join(F.transform(found, one), ""), F.element_at(pieces, -1))
+    return F.when(defs.isNotNull() & (F.size(found) > 0), body).otherwise(text)
 
 
 def links(normalised: DataFrame) -> DataFrame:
-    """Every link ``id, link_no, kind, text, target, title, resolved``.
+    """Every link ``id, link_no, kind, text, target, title, resolved``, numbered by its place in the document.
 
-    Kinds: inline, image, reference (resolved against that document's definitions, ids
-    compared case-insensitively, an empty id meaning the link text), auto and email.
+    Kinds: inline, image, reference and image_reference (resolved against that document's definitions, ids
+    compared case-insensitively, an empty id meaning the link text), auto and email. One scan of a line finds all
+    of them, and passes over code spans. An image inside a link's text is part of that link.
     """
     ls = lines(normalised).where(~F.col("in_fence"))
-    defs = _definitions(ls)
-    body = ls.where(~F.col("line").rlike(_LINK_DEF))
-
-    def extract(pattern: str, order: int, fields) -> DataFrame:
-        arrays = [F.regexp_extract_all("line", F.lit(pattern), g).alias(f"g{g}") for g in fields]
-        rows = body.where(F.col("line").rlike(pattern)).select("id", "line_no", *arrays)
-        return rows.select("id", "line_no", F.lit(order).alias("kind_order"),
-                           F.posexplode(F.arrays_zip(*[f"g{g}" for g in fields])).alias("k", "m"))
-
-    inline = extract(_INLINE, 1, [1, 2, 3, 4]).select(
-        "id", "line_no", "kind_order", "k",
-        F.when(F.col("m.g1") == "!", "image").otherwise("inline").alias("kind"), F.col("m.g2").alias("text"),
-        F.col("m.g3").alias("target"), F.nullif(F.col("m.g4"), F.lit("")).alias("title"),
-        F.lit(True).alias("resolved"))
-    ref_rows = extract(_REFERENCE, 2, [1, 2, 3]).select(
-        "id", "line_no", "kind_order", "k", F.col("m.g1").alias("bang"), F.col("m.g2").alias("text"),
-        F.lower(F.when(F.col("m.g3") == "", F.col("m.g2")).otherwise(F.col("m.g3"))).alias("ref"))
-    refs = ref_rows.join(defs, ["id", "ref"], "left").select(
-        "id", "line_no", "kind_order", "k",
-        F.when(F.col("bang") == "!", "image_reference").otherwise("reference").alias("kind"), "text",
-        F.col("d.def_target").alias("target"), F.col("d.def_title").alias("title"),
-        F.col("d").isNotNull().alias("resolved"))
-    auto = extract(_AUTO, 3, [1]).select("id", "line_no", "kind_order", "k", F.lit("auto").alias("kind"),
-                                         F.col("m.g1").alias("text"), F.col("m.g1").alias("target"),
-                                         F.lit(None).cast("string").alias("title"), F.lit(True).alias("resolved"))
-    email = extract(_EMAIL, 4, [1]).select("id", "line_no", "kind_order", "k", F.lit("email").alias("kind"),
-                                           F.col("m.g1").alias("text"),
-                                           F.concat(F.lit("mailto:"), F.col("m.g1")).alias("target"),
-                                           F.lit(None).cast("string").alias("title"), F.lit(True).alias("resolved"))
-    everything = inline.unionByName(refs).unionByName(auto).unionByName(email)
-    order = Window.partitionBy("id").orderBy("line_no", "kind_order", "k")
-    return everything.select("id", F.row_number().over(order).cast("int").alias("link_no"), "kind", "text",
-                             "target", "title", "resolved")
+    found = ls.where(~F.col("line").rlike(_LINK_DEF)).select("id", "line_no", F.posexplode(
+        F.regexp_extract_all("line", F.lit(_ANY_LINK), F.lit(0))).alias("k", "m")).where(~F.col("m").startswith("`"))
+
+    def part(pattern: str, group: int) -> Column:
+        return F.regexp_extract("m", f"^{pattern}$", group)
+
+    image = F.col("m").startswith("!")
+    kind = (F.when(F.col("m").rlike(f"^{_INLINE}$"), F.when(image, "image").otherwise("inline"))
+            .when(F.col("m").rlike(f"^{_REFERENCE}$"), F.when(image, "image_reference").otherwise("reference"))
+            .when(part(_AUTO, 1).contains("://"), "auto").otherwise("email"))
+    found = found.withColumn("kind", kind)
+    by_kind = {k: F.col("kind") == k for k in ("auto", "email")}
+    direct, referring = F.col("kind").isin("inline", "image"), F.col("kind").endswith("reference")
+    ref = F.when(referring, F.lower(F.coalesce(F.nullif(part(_REFERENCE, 3), F.lit("")), part(_REFERENCE, 2))))
+    joined = found.withColumn("ref", ref).join(_definitions(ls), ["id", "ref"], "left")
+    return joined.select(
+        "id", F.row_number().over(Window.partitionBy("id").orderBy("line_no", "k")).cast("int").alias("link_no"), "kind",
+        F.when(direct, part(_INLINE, 2)).when(referring, part(_REFERENCE, 2)).otherwise(part(_AUTO, 1)).alias("text"),
+        F.when(direct, part(_INLINE, 3)).when(referring, F.col("d.def_target")).when(by_kind["auto"], part(_AUTO, 1))
+        .otherwise(F.concat(F.lit("mailto:"), part(_AUTO, 1))).alias("target"),
+        F.when(direct, F.nullif(part(_INLINE, 4), F.lit(""))).otherwise(F.col("d.def_title")).alias("title"),
+        (~referring | F.col("d").isNotNull()).alias("resolved"))
 
 
 # ---------------------------------------------------------------- rendering
@@ -402,9 +391,7 @@ def _escape(col: Column) -> Column:
 
 
 #: What emphasis may not touch: code spans, then images and links, then bare addresses (text is escaped).
-_KEPT = (r"`[^`]+`|!?\[[^\]]*\]\([^)\s]+(?:\s+\"[^\"]*\")?\)"
-         r"|&lt;(?:[a-z]+://[^\s<>]+?|[^\s<>&@]+@[^\s<>&@]+)&gt;")
-_LINK = r'^!?\[([^\]]*)\]\(([^)\s]+)(?:\s+"([^"]*)")?\)$'
+_KEPT = rf"(?s){_CODE}|{_INLINE}|&lt;(?:[a-z]+://[^\s<>]+?|[^\s<>&@]+@[^\s<>&@]+)&gt;"
 
 
 def emphasise(text: Column) -> Column:
@@ -416,11 +403,11 @@ def emphasise(text: Column) -> Column:
 
 
 def _render_kept(piece: Column) -> Column:
-    label, target, title = (F.regexp_extract(piece, _LINK, k) for k in (1, 2, 3))
+    label, target, title = (F.regexp_extract(piece, f"(?s)^{_INLINE}$", k) for k in (2, 3, 4))
     titled = F.when(title != "", F.concat(F.lit(' title="'), title, F.lit('"'))).otherwise("")
     address = F.regexp_replace(piece, "^&lt;|&gt;$", "")
     mail = F.when(address.contains("://"), "").otherwise("mailto:")
-    return (F.when(piece.startswith("`"), F.concat(F.lit("<code>"), F.regexp_replace(piece, "^`|`$", ""), F.lit("</code>")))
+    return (F.when(piece.startswith("`"), F.concat(F.lit("<code>"), F.regexp_extract(piece, r"(?s)^(`+)\s?(.*?)\s?\1$", 2), F.lit("</code>")))
             .when(piece.startswith("!"), F.concat(
                 F.lit('<img src="'), target, F.lit('" alt="'), label, F.lit('"'), titled, F.lit(" />")))
             .when(piece.startswith("["), F.concat(
@@ -443,6 +430,16 @@ def render_inline(col: Column) -> Column:
     return F.regexp_replace(out, r" {2,}\n", " <br />\n")
 
 
+def _render_item(item: Column, before: Column) -> Column:
+    """A list item. It holds paragraphs if a blank line lies in it or on either side of it, else just its text."""
+    text = F.regexp_replace(F.regexp_replace(item, _LIST_ITEM, ""), r"(?m)^ {1,4}", "")
+    loose = item.contains("\n\n") | item.endswith("\n") | before.endswith("\n")
+    paragraphs = F.filter(F.split(text, r"\n{2,}"), lambda p: strip_ws(p) != "")
+    body = F.array_join(F.transform(paragraphs, lambda p: F.concat(
+        F.lit("<p>"), render_inline(F.regexp_replace(p, r"^\n|\n$", "")), F.lit("</p>"))), "\n\n")
+    return F.concat(F.lit("<li>"), F.when(loose, body).otherwise(render_inline(text)), F.lit("</li>"))
+
+
 def render(blocks_df: DataFrame, definitions: DataFrame | None = None) -> DataFrame:
     """HTML per document ``id, html`` from its blocks, in block order.
 
@@ -460,9 +457,8 @@ def render(blocks_df: DataFrame, definitions: DataFrame | None = None) -> DataFr
     code_body = F.when(F.col("language").isNotNull(),
                        F.regexp_replace(F.regexp_replace(t, r"^[^\n]*\n?", ""), r"\n?[ ]{0,3}```[^\n]*$", "")) \
         .otherwise(F.regexp_replace(t, r"(?m)^ {4}", ""))
-    items = F.filter(F.split(t, r"\n(?=[ ]{0,3}(?:[*+-]|[0-9]+\.)[ ]+)"), lambda x: x != "")
-    li = F.array_join(F.transform(items, lambda x: F.concat(
-        F.lit("<li>"), render_inline(F.regexp_replace(x, _LIST_ITEM, "")), F.lit("</li>"))), "\n")
+    items = F.split(t, r"\n(?=[ ]{0,3}(?:[*+-]|[0-9]+\.)[ ]+)")
+    li = F.array_join(F.transform(items, lambda x, k: _render_item(x, F.when(k > 0, F.get(items, k - 1)).otherwise(""))), "\n")
     tag = F.when(t.rlike(r"^[ ]{0,3}[0-9]+\."), "ol").otherwise("ul")
     rows = F.transform(F.split(t, "\n"), lambda r: F.concat(F.lit("<tr>"), F.array_join(F.transform(
         F.split(F.regexp_replace(F.regexp_replace(r, r"^[ ]*\|\|", ""), r"\|\|[ ]*$", ""), r"\|\|"),

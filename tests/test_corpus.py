@@ -170,6 +170,37 @@ def test_emphasis_leaves_code_addresses_and_names_alone(spark):
         '<p><a href="http://m.example/q_r_s">http://m.example/q_r_s</a></p>']
 
 
+def test_lists_run_over_blank_lines(spark):
+    # made-up lists for the test
+    tight = "- one\n- two"
+    loose = "- one\n\n- two\n\n    more of *two*\n- three\n\nafter"
+    kinds = "1. a\n2. b\n\n- c\n\n```\n- code\n```\n- d"
+    html = _html(spark, tight, loose, kinds)
+    assert html[0] == "<ul>\n<li>one</li>\n<li>two</li>\n</ul>"
+    assert html[1] == ("<ul>\n<li><p>one</p></li>\n<li><p>two</p>\n\n<p>more of <em>two</em></p></li>\n<li>three</li>\n</ul>"
+                       "\n\n<p>after</p>")
+    assert html[2] == ("<ol>\n<li>a</li>\n<li>b</li>\n</ol>\n\n<ul>\n<li>c</li>\n</ul>\n\n"
+                       "<pre><code>- code\n</code></pre>\n\n<ul>\n<li>d</li>\n</ul>")
+
+
+def test_code_spans_end_with_as_many_marks(spark):
+    assert _html(spark, "use ``a ` b`` and `c`", "`[x](y)` and [w](http://e.example/a_(b)) *z*") == [
+        "<p>use <code>a ` b</code> and <code>c</code></p>",
+        '<p><code>[x](y)</code> and <a href="http://e.example/a_(b)">w</a> <em>z</em></p>']
+
+
+def test_links_are_numbered_by_place(spark):
+    # made-up document with every kind of link on one line
+    doc = ("<http://a.example/> [t][D] `[no](x)` ![i](http://i.example/a_(b).png \"T\") <m@e.example> [see [1]](/s) [gone][]\n"
+           "\n[d]: http://d.example/ \"D\"\n")
+    docs = spark.createDataFrame([("r", doc)], "id string, content string")
+    found = [tuple(r)[1:] for r in cp.links(cp.normalize(docs)).orderBy("link_no").collect()]
+    assert found == [
+        (1, "auto", "http://a.example/", "http://a.example/", None, True), (2, "reference", "t", "http://d.example/", "D", True),
+        (3, "image", "i", "http://i.example/a_(b).png", "T", True), (4, "email", "m@e.example", "mailto:m@e.example", None, True),
+        (5, "inline", "see [1]", "/s", None, True), (6, "reference", "gone", None, None, False)]
+
+
 def test_outline_with_fences_and_odd_line_ends(spark):
     # made-up document: the line before the fence is no heading, and U+2028 is part of a heading
     text = "plain line\n```\ncode\n```\n---\n# One\u2028two\nReal title\n----\n"

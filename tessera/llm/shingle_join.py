@@ -30,9 +30,8 @@ from tessera.llm.words import byte_table, gram_hashes, mix, slices, word_hashes
 
 WORDS = 5
 GROUPS, SKETCH, SHOWN = 64, 32, 24
-#: Larger sets are also counted in more groups, so that a group never holds more shingles than this on
-#: average; with fuller groups two unrelated large sets would look alike.
-PER_GROUP = 4
+#: Larger sets are also counted in more groups, so that a group holds less than one shingle on average; with
+#: fuller groups two different large sets would look alike.
 #: Points in a leaf of the R-tree, and most documents that are searched together.
 LEAF, TILE = 32, 4096
 _SEPARATORS = byte_table(b" \t\n\x0b\x0c\r")
@@ -62,11 +61,11 @@ def profile(docs: DataFrame) -> DataFrame:
                 one[row] = hashes.sum(dtype=np.uint64).view(np.int64)
                 two[row] = mix(hashes).sum(dtype=np.uint64).view(np.int64)
                 sketch[row] = hashes[:SKETCH].view(np.int64)
-                size = max(GROUPS, 1 << (len(hashes) // PER_GROUP).bit_length())
+                size = max(GROUPS, 1 << len(hashes).bit_length())
                 groups = (hashes >> np.uint64(7)) % np.uint64(size)
                 counts = np.bincount(groups.astype(np.int64), minlength=size)
                 points[row] = fold(counts, GROUPS).astype("<u4").tobytes()
-                finer[row] = counts.astype("<u2").tobytes() if size > GROUPS else None
+                finer[row] = counts.astype("u1").tobytes() if size > GROUPS else None
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n), pa.array(one), pa.array(two), pa.array(sketch, pa.list_(pa.int64())),
                  pa.array(points, pa.binary()), pa.array(finer, pa.binary())],
@@ -109,10 +108,28 @@ def fold(counts: np.ndarray, groups: int) -> np.ndarray:
     return counts.reshape(-1, groups).sum(axis=0, dtype=np.int64)
 
 
-def overlap_bound(a: np.ndarray, b: np.ndarray) -> int:
-    """Most shingles that two sets can share, from their counts in as many groups as both have."""
-    groups = min(len(a), len(b))
-    return int(np.minimum(fold(a, groups), fold(b, groups)).sum())
+class FineCounts:
+    """Counts of one place's sets in as many groups as each set has, compared many at a time."""
+
+    def __init__(self, points: np.ndarray, finer: list[bytes | None]) -> None:
+        self.counts = [point if fine is None else np.frombuffer(fine, dtype="u1") for point, fine in zip(points, finer, strict=True)]
+        self.groups = np.array([len(c) for c in self.counts])
+        self.row, self.tables = np.zeros(len(points), dtype=np.int64), {}
+        for groups in np.unique(self.groups).tolist():
+            members = np.flatnonzero(self.groups == groups)
+            self.row[members] = np.arange(len(members))
+            self.tables[groups] = np.stack([self.counts[k] for k in members])
+
+    def overlap_bounds(self, k: int, others: np.ndarray) -> np.ndarray:
+        """Most shingles that set ``k`` can share with each of ``others``, in as many groups as both have."""
+        own, out = self.counts[k], np.zeros(len(others), dtype=np.int64)
+        for groups in np.unique(self.groups[others]).tolist():
+            at = np.flatnonzero(self.groups[others] == groups)
+            rows, both = self.tables[groups][self.row[others[at]]], min(groups, len(own))
+            if groups > both:
+                rows = rows.reshape(len(rows), -1, both).sum(axis=1, dtype=np.int64)
+            out[at] = np.minimum(rows, fold(own, both)).sum(axis=1, dtype=np.int64)
+        return out
 
 
 def candidate_pairs(ids: np.ndarray, parts: np.ndarray, sizes: np.ndarray, points: np.ndarray,
@@ -128,20 +145,17 @@ def candidate_pairs(ids: np.ndarray, parts: np.ndarray, sizes: np.ndarray, point
     there = np.flatnonzero(home)
     if not len(there):
         return
-    tree = RTree(points[there], sizes[there])
+    tree, fine = RTree(points[there], sizes[there]), FineCounts(points, finer)
     for k in np.flatnonzero(outside):
-        at, bounds = tree.search(points[k], sizes[k])
-        found = there[at]
-        apart = (parts[found] != parts[k]) & (nearest | ~outside[found] | (ids[found] > ids[k]))
-        found, likeness = found[apart], bounds[apart] / (sizes[found[apart]] + sizes[k])
-        if nearest:
-            best = likeness.argmax() if len(found) else 0
+        found = there[tree.search(points[k], sizes[k])[0]]
+        found = found[(parts[found] != parts[k]) & (nearest | ~outside[found] | (ids[found] > ids[k]))]
+        bound, both = fine.overlap_bounds(k, found), sizes[found] + sizes[k]
+        near = 9 * bound >= 4 * both
+        found, likeness = found[near], bound[near] / both[near]
+        if nearest and len(found):
+            best = likeness.argmax()
             found, likeness = found[best : best + 1], likeness[best : best + 1]
         for j, like in zip(found, likeness, strict=True):
-            if not nearest and finer[k] and finer[j]:
-                bound = overlap_bound(*(np.frombuffer(finer[x], dtype="<u2") for x in (k, j)))
-                if 9 * bound < 4 * (sizes[j] + sizes[k]):
-                    continue
             yield ids[k], ids[j], like
 
 

@@ -87,6 +87,19 @@ def test_r_tree_finds_every_point_within_the_bound():
         assert set(tree.search(points[k], sizes[k])[0]) == set(np.flatnonzero(9 * bound >= 4 * (sizes + sizes[k])))
 
 
+def test_fine_counts_bound_the_overlap_of_sets_of_any_size():
+    draw = np.random.default_rng(4)
+    pool = draw.integers(0, 2**63, 1500)
+    sets = [draw.choice(pool, n, replace=False) for n in (20, 60, 70, 300, 310, 900, 1200)]
+    count = lambda x, groups: np.bincount(x % groups, minlength=groups)
+    finer = [count(x, 1 << len(x).bit_length()).astype("u1").tobytes() if len(x) >= 64 else None for x in sets]
+    fine = shingle_join.FineCounts(np.array([count(x, shingle_join.GROUPS) for x in sets]), finer)
+    for k, one in enumerate(sets):
+        bounds = fine.overlap_bounds(k, np.arange(len(sets)))
+        assert all(len(np.intersect1d(one, x)) <= b <= min(len(one), len(x)) for x, b in zip(sets, bounds, strict=True))
+        assert bounds[k] == len(one)
+
+
 def test_components_of_a_long_chain(spark, folder):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 60)] + [(100, 101)], "a long, b long")
     found = dict(components.connected_components(links, folder).collect())

@@ -289,3 +289,23 @@ def complete_history(bars: DataFrame, ticks: DataFrame) -> DataFrame:
     printed = ohlc_from_ticks(ticks).withColumn("source", F.lit("ticks")).select(*columns)
     missing = printed.join(provided.select("code", "date"), ["code", "date"], "left_anti")
     return moving_averages(provided.unionByName(missing), lengths=(5, 10, 20), floor_to_cents=False, blank_rows="n-1")
+
+
+def signal_returns(bars: DataFrame, fast: int = 5, slow: int = 20) -> DataFrame:
+    """What holding each code only after days with ``fast`` average above ``slow`` would have brought.
+
+    ``code, bars, held, trades, signal_growth, hold_growth`` over the bars whose previous bar has both averages
+    (floored to cents). That bar alone decides whether the next is held, so no close decides about itself.
+    """
+    w = Window.partitionBy("code").orderBy("date")
+    rows = moving_averages(bars.select("code", "date", "close"), (fast, slow))
+    before = {c: F.lag(c).over(w) for c in ("close", f"ma{fast}", f"ma{slow}")}
+    last = F.col("last_close").cast("double")
+    rows = rows.select("code", "date", "close", before["close"].alias("last_close"),
+                       (before[f"ma{fast}"] > before[f"ma{slow}"]).alias("held")).where("held is not null")
+    rows = rows.withColumn("ratio", F.when(last == 0, 1.0).otherwise(F.col("close").cast("double") / last)).withColumn(
+        "bought", F.col("held") & ~F.coalesce(F.lag("held").over(w), F.lit(False)))
+    return rows.groupBy("code").agg(
+        F.count("*").alias("bars"), F.count_if("held").alias("held"), F.count_if("bought").alias("trades"),
+        F.product(F.when(F.col("held"), F.col("ratio")).otherwise(1.0)).alias("signal_growth"),
+        F.product("ratio").alias("hold_growth"))

@@ -212,3 +212,20 @@ def refresh_author_copies(rows: DataFrame, users: DataFrame) -> DataFrame:
     return joined.withColumns({c: F.when(F.col("_known"), F.col(new)).otherwise(F.col(c))
                                for c, new in (("user_name", "_name"), ("user_image", "_image"))}) \
         .select(*rows.columns, "stale")
+
+
+def related_blogs(blogs: DataFrame, comments: DataFrame, top: int = 5) -> DataFrame:
+    """For every blog the ``top`` others that share most of its commenters: ``blog_id, rank, related_id, shared, similarity``.
+
+    Similarity is the number of users who comment on both, divided by those who comment on at least one.
+    """
+    readers = comments.join(blogs.select(F.col("id").alias("blog_id")), "blog_id", "left_semi").select("blog_id", "user_id").distinct()
+    sizes = readers.groupBy("blog_id").agg(F.count("*").alias("n"))
+    other = readers.select(F.col("blog_id").alias("related_id"), "user_id")
+    shared = readers.join(other, "user_id").where("blog_id < related_id").groupBy("blog_id", "related_id").agg(
+        F.count("*").alias("shared"))
+    pairs = shared.join(sizes, "blog_id").join(sizes.select(F.col("blog_id").alias("related_id"), F.col("n").alias("m")), "related_id")
+    pairs = pairs.select("blog_id", "related_id", "shared", (F.col("shared") / (F.col("n") + F.col("m") - F.col("shared"))).alias("similarity"))
+    both = pairs.union(pairs.select("related_id", "blog_id", "shared", "similarity"))
+    rank = F.row_number().over(Window.partitionBy("blog_id").orderBy(F.desc("similarity"), F.desc("shared"), "related_id"))
+    return both.withColumn("rank", rank).where(F.col("rank") <= top).select("blog_id", "rank", "related_id", "shared", "similarity")

@@ -210,3 +210,20 @@ def trending_runs(top: DataFrame, slide_seconds: int = 2) -> DataFrame:
         F.sum("windows").alias("windows"), F.min("best_rank").alias("best_rank"), F.min("peak").alias("peak"))
     return runs.select("token", "first_end", "last_end", "windows", "best_rank", (-F.col("peak.minus_n")).alias("peak_n"),
                        F.timestamp_seconds("peak.at").alias("peak_end"))
+
+
+def breaking_topics(tokens: DataFrame, first_second: Column, top: int = 5, before_minutes: int = 30) -> DataFrame:
+    """Per minute the ``top`` tokens that rise most above their own last half hour: ``minute, rank, token, n, before, rise``.
+
+    ``tokens`` holds one row per token occurrence (created_at, token), without empty tokens; ``first_second`` is the
+    second of the earliest post. A token's minutes are few, so its history is one ordered range, not a join.
+    """
+    minute = F.floor(epoch_second(F.col("created_at")) / 60).cast("long")
+    counts = tokens.select(minute.alias("m"), "token").groupBy("m", "token").agg(F.count("*").alias("n"))
+    history = Window.partitionBy("token").orderBy("m").rangeBetween(-before_minutes, -1)
+    counts = counts.withColumn("before", F.coalesce(F.sum("n").over(history), F.lit(0)))
+    counts = counts.where(F.col("m") >= F.floor(first_second / 60) + before_minutes).withColumn(
+        "rise", F.lit(float(before_minutes)) * F.col("n") / (F.col("before") + before_minutes))
+    rank = F.row_number().over(Window.partitionBy("m").orderBy(F.desc("rise"), F.desc("n"), "token"))
+    return counts.withColumn("rank", rank).where(F.col("rank") <= top).select(
+        F.timestamp_seconds(F.col("m") * 60).alias("minute"), "rank", "token", "n", "before", "rise")

@@ -339,3 +339,20 @@ def daily_history_refresh(spark: SparkSession, root: str, out: str | None = None
     folder = out or work_dir(spark, "daily_history_refresh")
     mk.complete_history(_bars(spark, root), _ticks(spark, root)).write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
+
+
+SIGNAL_RETURNS_SQL = f"""
+WITH m AS ({FLOORED_MOVING_AVERAGES_SQL}),
+h AS (SELECT code, date, lag(ma5) OVER w > lag(ma20) OVER w AS held,
+             CASE WHEN lag(close) OVER w = 0 THEN 1 ELSE close::DOUBLE / lag(close::DOUBLE) OVER w END AS ratio
+      FROM m WINDOW w AS (PARTITION BY code ORDER BY date)),
+c AS (SELECT *, coalesce(lag(held) OVER (PARTITION BY code ORDER BY date), false) AS was FROM h WHERE held IS NOT NULL)
+SELECT code, count(*) AS bars, count(*) FILTER (held) AS held, count(*) FILTER (held AND NOT was) AS trades,
+       coalesce(product(ratio) FILTER (held), 1) AS signal_growth, product(ratio) AS hold_growth
+FROM c GROUP BY code
+"""
+
+
+def chart_signal_returns(spark: SparkSession, root: str) -> DataFrame:
+    """The chart's signal tested on the whole history: each code held only after its 5-day average topped the 20-day one."""
+    return mk.signal_returns(mk.distinct_bars(_bars(spark, root)))

@@ -215,3 +215,21 @@ def refresh_author_copies(spark: SparkSession, root: str, out: str | None = None
         checked.drop("stale").write.mode("overwrite").parquet(f"{folder}/{name}")
         stale.append(checked.where("stale").select(F.lit(name).alias("table_name"), "id", "user_name", "user_image"))
     return stale[0].unionByName(stale[1])
+
+
+RELATED_BLOGS_SQL = """
+WITH r AS (SELECT DISTINCT blog_id, user_id FROM blog_comments WHERE blog_id IN (SELECT id FROM blogs)),
+s AS (SELECT blog_id, count(*) AS n FROM r GROUP BY blog_id),
+p AS (SELECT a.blog_id, b.blog_id AS related_id, count(*) AS shared FROM r a JOIN r b USING (user_id)
+      WHERE a.blog_id <> b.blog_id GROUP BY ALL),
+q AS (SELECT p.*, shared / (x.n + y.n - shared) AS similarity
+      FROM p JOIN s x ON x.blog_id = p.blog_id JOIN s y ON y.blog_id = p.related_id)
+SELECT blog_id, row_number() OVER (PARTITION BY blog_id ORDER BY similarity DESC, shared DESC, related_id)::INT AS rank,
+       related_id, shared, similarity
+FROM q QUALIFY rank <= 5
+"""
+
+
+def related_blogs(spark: SparkSession, root: str) -> DataFrame:
+    """Further reading under every blog: the five others that share most of its commenters."""
+    return st.related_blogs(read_table(spark, root, "blogs"), read_table(spark, root, "blog_comments"))

@@ -158,3 +158,23 @@ FROM g GROUP BY token, run
 def trending_runs(spark: SparkSession, root: str) -> DataFrame:
     """How long each token stayed in the top five without a break, its best rank and its peak."""
     return tr.trending_runs(trending_top5_60s(spark, root))
+
+
+BREAKING_TOPICS_SQL = """
+WITH p AS (SELECT post_id, any_value(created_at) AS t, any_value(text) AS text FROM posts GROUP BY post_id),
+w AS (SELECT floor(epoch(t) / 60)::BIGINT AS m, unnest(string_split(text, ' ')) AS token FROM p),
+c AS (SELECT m, token, count(*) AS n FROM w WHERE token <> '' GROUP BY m, token),
+b AS (SELECT c.m, c.token, c.n, coalesce(sum(o.n), 0)::BIGINT AS before
+      FROM c LEFT JOIN c o ON o.token = c.token AND o.m BETWEEN c.m - 30 AND c.m - 1 GROUP BY ALL),
+r AS (SELECT *, 30.0::DOUBLE * n / (before + 30) AS rise FROM b WHERE m >= (SELECT min(floor(epoch(t) / 60)) FROM p) + 30)
+SELECT to_timestamp(m * 60) AS minute, row_number() OVER (PARTITION BY m ORDER BY rise DESC, n DESC, token)::INT AS rank,
+       token, n, before, rise
+FROM r QUALIFY rank <= 5
+"""
+
+
+def breaking_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Each minute's five tokens that rise most above their own last half hour."""
+    unique = tr.distinct_posts(_posts(spark, root), ["created_at", "text"])
+    first = unique.agg(F.min(tr.epoch_second(F.col("created_at")))).first()[0]
+    return tr.breaking_topics(tr.post_tokens(unique, keep=["created_at"]).where("token <> ''"), F.lit(first))

@@ -16,6 +16,9 @@ from tessera.plans import feeds, market, site, trending
     (site.refresh_author_copies, site.STALE_AUTHOR_COPIES_SQL),
     (market.daily_history_refresh, market.DAILY_HISTORY_SQL),
     (feeds.feed_coverage, feeds.FEED_COVERAGE_SQL),
+    (trending.breaking_topics, trending.BREAKING_TOPICS_SQL),
+    (site.related_blogs, site.RELATED_BLOGS_SQL),
+    (market.chart_signal_returns, market.SIGNAL_RETURNS_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_matches_sql(spark, request, job, sql, which):

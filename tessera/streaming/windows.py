@@ -71,7 +71,8 @@ def run_window_counts(posts_stream: DataFrame, out: str, checkpoint: str, report
     ``report`` turns closed ``(window_end_s, token, n)`` counts into the rows to publish.
     ``trigger`` defaults to a micro-batch every ``slide_seconds`` seconds. Windows wait
     ``delivery_seconds`` longer for posts that are delivered out of order; a window that has been
-    reported never comes up again. Returns the ``StreamingQuery``.
+    reported never comes up again. What a post delivered still later would have added to it is kept in
+    ``out/late`` (window_end_s, token, n). Returns the ``StreamingQuery``.
     """
     spark = posts_stream.sparkSession
     wait = lateness_seconds + delivery_seconds
@@ -84,7 +85,9 @@ def run_window_counts(posts_stream: DataFrame, out: str, checkpoint: str, report
         counts = late_window_counts(batch, window_seconds, slide_seconds, lateness_seconds, hashtags_only)
         reported_to = prev_front.agg(F.max("frontier_us")).first()[0]
         if reported_to is not None:
-            counts = counts.where((F.col("window_end_s") + wait) * 1_000_000 > reported_to)
+            open_still = (F.col("window_end_s") + wait) * 1_000_000 > reported_to
+            counts.where(~open_still).write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}")
+            counts = counts.where(open_still)
         merged = prev_state.unionByName(counts).groupBy("window_end_s", "token").agg(F.sum("n").alias("n"))
         # the arrival frontier is one number per batch; it travels through the driver as such
         seen = [v for v in (reported_to, batch.agg(F.max(F.unix_micros("received_at"))).first()[0]) if v is not None]

@@ -77,6 +77,8 @@ def test_out_of_order_delivery_repeats_no_window(spark, scratch):
                              trigger={"availableNow": True}).awaitTermination()
     found = sw.read_report(spark, f"{folder}/out", "window_end timestamp, token string, n long")
     assert found.count() == found.select("window_end", "token").distinct().count() == 30
+    late = spark.read.parquet(f"{folder}/out/late")  # a post delivered after its windows were reported
+    assert late.where("token = 'late' and n = 1").count() == late.count() == 30
 
 
 def test_intraday_chart_matches_its_tables(spark, sf, scratch):

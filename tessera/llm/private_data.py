@@ -38,6 +38,8 @@ _NAMED = r"(?i)(?:password|passwd|pwd|token|secret|api.?key|access.?key)\W{1,5}$
 _CALLED = (r"(?i)(?<!\p{L})(?:(?:tele|cell|smart)?phone|t[eé]l[eé]phone|telefon|tel[eé]fono|t[eé]l|call|dial|fax|mobile?|m[oó]vil|cell"
            r"|whatsapp|sms|ssn|social security|passport|tax id|dni|nif)(?!\p{L})[^0-9\n]*$")
 _DATE = r"^(?:(?:19|20)[0-9]{2}[\x20.-][0-9]{1,2}[\x20.-][0-9]{1,2}|[0-9]{1,2}[\x20.-][0-9]{1,2}[\x20.-](?:19|20)[0-9]{2})(?![0-9])"
+#: Amounts: digits in groups of three, of which the first is shorter or the last is 000.
+_AMOUNT = r"^(?:[0-9]{1,2}(?:[\x20.][0-9]{3})+|[0-9]{3}(?:[\x20.][0-9]{3})*[\x20.]000)$"
 _ISSUED = r"^(?:AKIA|ASIA|ghp_|sk-|xox)"
 CONTEXT = 24
 #: Candidates that the trees learn from, and the precision that the cut-off must keep.
@@ -59,7 +61,7 @@ def _proof(kind: Column, match: Column) -> Column:
 
 def _announced(kind: Column, match: Column, before: Column) -> Column:
     """Whether a number's format or the words before it show that it is a phone or identity number."""
-    called = before.rlike(_CALLED) & F.length(_digits(match)).between(7, 15) & ~match.rlike(_DATE)
+    called = before.rlike(_CALLED) & F.length(_digits(match)).between(7, 15) & ~match.rlike(_DATE) & ~match.rlike(_AMOUNT)
     return (kind == "number") & (match.rlike(f"^{_NATIONAL}$") | called)
 
 
@@ -119,7 +121,10 @@ def fit_judge(spans: DataFrame) -> tuple[Model, float] | None:
     """
     private = F.col("proven") | _announced(F.col("kind"), F.col("match"), F.col("before")) | F.col("before").rlike(_NAMED) | F.col("match").rlike(_ISSUED)
     drawn = spans.select("match", "before", "after", private.cast("double").alias("label"),
-                         F.xxhash64("key", "kind", "start").alias("h")).orderBy("h").limit(SAMPLE)
+                         F.xxhash64("key", "kind", "start").alias("h"))
+    # hashes are spread evenly: this many smallest ones hold the sample, so tasks send few rows more
+    share = min(1.0, (2 * SAMPLE + 100) / max(1, spans.count()))
+    drawn = drawn.where(F.col("h") <= min(int(share * 2**64) - 2**63, 2**63 - 1)).orderBy("h").limit(SAMPLE)
     rows = drawn.collect()  # short strings, SAMPLE of them at most
     if len({r["label"] for r in rows}) < 2:
         return None

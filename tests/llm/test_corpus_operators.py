@@ -261,7 +261,10 @@ def test_national_numbers_are_redacted(spark, docs, folder):
     # made-up numbers
     lines = {"call me at 555-123-4567": "call me at [number]", "my ssn is 123-45-6789": "my ssn is [number]",
              "tel. 06 12 34 56 78": "tel. [number]", "phone 030 12 34 567 today": "phone [number] today",
-             "or (555) 010-2030 10.0.0.1": "or [number] [ip]", "dial in on 2024-05-17": "dial in on 2024-05-17"}
+             "or (555) 010-2030 10.0.0.1": "or [number] [ip]", "mobile 612 345 678": "mobile [number]"}
+    kept = ["dial in on 2024-05-17", "Mobile sales reached 1 200 000 units", "They call for 10 000 000 euros",
+            "cell count 1.500.000 per ml", "call it 12 345 678 in all"]
+    lines |= dict(zip(kept, kept, strict=True))
     table = docs.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(lines, 1000)), "doc_id long, text string"))
     clean = private_data.redact(table, folder).where("doc_id >= 1000").orderBy("doc_id")
     assert [r["text"] for r in clean.collect()] == list(lines.values())

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.sampling import first_by_hash
 from tessera.llm.words import byte_table, slices, word_hashes
 
 #: Most trusted positives and most unlabelled documents that the model is fitted on.
@@ -87,13 +88,16 @@ def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int
 
 
 def _sampled_features(docs: DataFrame, ids: DataFrame) -> np.ndarray:
+    """Features of the documents in ``ids``, one row for each id, however often it occurs."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [x.tobytes() for x in text_features(batch.column(0))]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["x"])
+            rows = [x.tobytes() for x in text_features(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["doc_id", "x"])
 
-    rows = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("text").mapInArrow(run, "x binary").collect()
-    return np.array([np.frombuffer(r[0], dtype=np.float32) for r in rows], dtype=np.float64).reshape(-1, N_FEATURES)
+    key = docs.schema["doc_id"].dataType.simpleString()
+    found = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(run, f"doc_id {key}, x binary")
+    rows = found.groupBy("doc_id").agg(F.min("x")).orderBy("doc_id").collect()
+    return np.array([np.frombuffer(r[1], dtype=np.float32) for r in rows], dtype=np.float64).reshape(-1, N_FEATURES)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> np.ndarray:
@@ -105,7 +109,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     marks = labels.where(F.col("quality").isin(0, 1))
     prior = marks.agg(F.avg("quality")).first()[0]
     prior = min(0.98, max(0.02, 0.5 if prior is None else prior))
-    drawn = [ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).collect() for ids, most in (
+    drawn = [first_by_hash(ids, F.col("doc_id"), most).collect() for ids, most in (
         (marks.where("quality = 1").select("doc_id"), POSITIVES), (docs.select("doc_id"), UNLABELLED))]
     positives, unlabelled = (
         _sampled_features(docs, docs.sparkSession.createDataFrame(ids, docs.select("doc_id").schema)) for ids in drawn)

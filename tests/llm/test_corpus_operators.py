@@ -15,7 +15,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    components, language, licences, pieces, private_data, quality, sharding, shingle_join, spotsigs, token_files,
+    components, language, licences, pieces, private_data, quality, sampling, sharding, shingle_join, spotsigs, token_files,
     winnowing)
 from tessera.llm.queries import BYTE_TOKENIZER, PIECE_MODEL, tokenizer_path
 
@@ -305,3 +305,37 @@ You may obtain a copy of the License at"""}
     model = licences.fit_families(spark, docs)
     found = licences.scan_licences(spark.createDataFrame(rows, "doc_id string, text string"), model).collect()
     assert {r["doc_id"]: r["licences"] for r in found} == {name: [name.split()[0]] for name, _ in rows}
+
+
+def test_related_licences_are_told_apart(spark, docs):
+    notices = [
+        ("LGPL", """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation."""),
+        ("AGPL", """you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published"""),
+        ("GPL", "Released under the GPLv3 license."), ("LGPL", "Licensed under LGPL-2.1."), ("MIT", "- license MIT\n- stars 5"),
+        ("CC-BY", "Licensed under CC BY 4.0."), ("CC-BY-SA", "This text is licensed under CC BY-SA 4.0."),
+        ("CC-BY-ND", "Licensed under a Creative Commons Attribution-NoDerivs 4.0 International License."),
+        ("CC-BY-NC-SA", "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+        ("CC0", "Licensed under CC0 1.0 Universal."),
+        ("ISC", """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+        (None, "This software is licensed under the Zephyr Harbour License, version 7."),
+        ("", "All the tables were reserved for the evening."), ("", "Her driving license was copied with permission."),
+        ("", "They spoke of the rights of workers.")]
+    rows = [(k, text) for k, (_, text) in enumerate(notices)]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string"), licences.fit_families(spark, docs))
+    seen = {r["doc_id"]: (r["licences"], r["unknown"] > 0) for r in found.collect()}
+    for k, (family, text) in enumerate(notices):
+        assert seen[k][0] == ([family] if family else []), text
+        assert seen[k][1] == (family is None) or family, text
+
+
+def test_samples_are_bounded_whatever_repeats(spark):
+    rows = spark.range(30_000, numPartitions=40).selectExpr("if(id % 3 = 0, 7, id) as key")
+    keys = [r["key"] for r in sampling.first_by_hash(rows, F.col("key"), 500).collect()]
+    assert len(keys) == len(set(keys)) == 500
+    assert sorted(r["key"] for r in sampling.first_by_hash(rows.where("key < 30"), F.col("key"), 500).collect()) == sorted(
+        {7, *(k for k in range(30) if k % 3)})

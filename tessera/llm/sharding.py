@@ -8,6 +8,7 @@ they are planned on the driver; records never leave the executors.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,12 +54,23 @@ def rebalance(shard_of: dict[int, int], sizes: dict[int, int], shards: int) -> d
     return new
 
 
-def save_map(spark: SparkSession, folder: str, version: int, shard_of: dict[int, int]) -> DataFrame:
-    """Write one version of the map (virtual_slot, shard) under ``folder`` and read it back."""
-    path = f"{folder}/version={version}"
+def save_map(spark: SparkSession, folder: str, version: int, shard_of: dict[int, int]) -> None:
+    """Write one version of the map (virtual_slot, shard) under ``folder``, in one file, so whole or not at all."""
     rows = [(slot, shard) for slot, shard in sorted(shard_of.items())]
-    spark.createDataFrame(rows, "virtual_slot int, shard int").coalesce(1).write.parquet(path)
-    return spark.read.schema("virtual_slot int, shard int").parquet(path)
+    spark.createDataFrame(rows, "virtual_slot int, shard int").coalesce(1).write.mode("append").parquet(
+        f"{folder}/version={version}")
+
+
+def latest_map(spark: SparkSession, folder: str) -> tuple[int, dict[int, int]]:
+    """The newest version under ``folder`` and its map; version 0 and an empty map where there is none."""
+    try:
+        saved = spark.read.schema("virtual_slot int, shard int, version int").parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, {}
+    version = saved.agg(F.max("version")).first()[0] or 0
+    return version, {r["virtual_slot"]: r["shard"] for r in saved.where(F.col("version") == version).collect()}
 
 
 def shard_records(spark: SparkSession, docs: DataFrame, shards: int, folder: str) -> DataFrame:
@@ -66,8 +78,9 @@ def shard_records(spark: SparkSession, docs: DataFrame, shards: int, folder: str
 
     Returns doc_id, size (UTF-8 bytes of the text plus 1; a null text has none), text_crc32,
     virtual_slot, shard and position, which numbers each shard's records from 0 without gaps.
-    Version 1 of the map under ``folder`` deals slots out evenly; version 2 is version 1 edited by
-    the measured sizes. Equal rows are separate records; an empty table gives an empty result.
+    The newest map under ``folder`` is edited by the measured sizes, and saved as the next version if
+    that changed it, so a later run moves few records. Version 1 deals slots out evenly. Equal rows are
+    separate records; an empty table gives an empty result.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     records = docs.select(
@@ -75,11 +88,14 @@ def shard_records(spark: SparkSession, docs: DataFrame, shards: int, folder: str
         slot_of(F.col("doc_id")).alias("virtual_slot"))
     per_slot = records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()
     sizes = {r["virtual_slot"]: r["bytes"] for r in per_slot}
-    first = {slot: slot % shards for slot in range(SLOTS)}
-    save_map(spark, folder, 1, first)
-    current = save_map(spark, folder, 2, rebalance(first, sizes, shards))
+    version, current = latest_map(spark, folder)
+    if not version:
+        version, current = 1, {slot: slot % shards for slot in range(SLOTS)}
+        save_map(spark, folder, version, current)
+    shard_of = rebalance(current, sizes, shards)
+    if shard_of != current:
+        save_map(spark, folder, version + 1, shard_of)
 
-    shard_of = {r["virtual_slot"]: r["shard"] for r in current.collect()}
     before, starts = [0] * shards, []
     for r in sorted(per_slot, key=lambda r: r["virtual_slot"]):
         shard = shard_of[r["virtual_slot"]]

@@ -182,6 +182,19 @@ def test_shards_are_even_and_gapless(spark, docs, texts, empty, folder):
     assert sharding.shard_records(spark, empty, 4, f"{folder}-empty").count() == 0
 
 
+def test_later_runs_edit_the_saved_map(spark, folder):
+    docs = spark.range(4000).selectExpr("id as doc_id", "repeat('x', cast(id % 90 as int)) as text")
+    place = lambda rows, shards: {r["doc_id"]: r["shard"] for r in sharding.shard_records(spark, rows, shards, folder).collect()}
+    first = place(docs, 4)
+    version = sharding.latest_map(spark, folder)[0]
+    assert place(docs, 4) == first and sharding.latest_map(spark, folder)[0] == version == 2
+    more = place(docs.union(spark.range(4000, 4200).selectExpr("id", "repeat('y', 50)")), 4)
+    assert sum(more[k] != shard for k, shard in first.items()) < 200
+    grown = place(docs, 5)
+    assert sharding.latest_map(spark, folder)[0] > version and set(grown.values()) == set(range(5))
+    assert sum(grown[k] != more[k] for k in grown) < 1200
+
+
 def test_rebalancing_moves_few_slots():
     sizes = {slot: 100 + slot % 7 for slot in range(sharding.SLOTS)}
     old = {slot: slot % 8 for slot in sizes}

@@ -9,14 +9,15 @@ get equal hashes, and different ones collide with a chance of about 2**-64 per p
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text bytes hashed at once; the arrays beside them take about 40 times as much memory.
-SLICE_BYTES = 2_000_000
+#: Bytes of texts that are handed on together, and bytes that are hashed at once: the arrays beside a block take
+#: about 40 times as much memory, so a very long text is hashed in many blocks.
+SLICE_BYTES, BLOCK_BYTES = 2_000_000, 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
@@ -29,11 +30,11 @@ def byte_table(separators: bytes) -> np.ndarray:
     return table
 
 
-@lru_cache(maxsize=4)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+@cache
+def _powers() -> tuple[np.ndarray, np.ndarray]:
     out = []
     for factor in (_BASE, _INVERSE):
-        powers = np.full(size, factor, dtype=np.uint64)
+        powers = np.full(BLOCK_BYTES, factor, dtype=np.uint64)
         powers[0] = 1
         out.append(np.multiply.accumulate(powers))
     return out[0], out[1]
@@ -57,30 +58,47 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         first = last
 
 
+def _block_words(values: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Polynomials, starts and lengths of a block's words; separators are 0, and no word goes over a break."""
+    inside = values != 0
+    apart = np.zeros(len(values) + 1, dtype=bool)
+    apart[breaks] = True
+    starts = np.flatnonzero(inside & (apart[:-1] | ~np.concatenate(([False], inside[:-1]))))
+    ends = np.flatnonzero(inside & (apart[1:] | ~np.concatenate((inside[1:], [False])))) + 1
+    up, down = _powers()
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * down[: len(values)], out=sums[1:])
+    return (sums[ends] - sums[starts]) * up[starts], starts, ends - starts
+
+
 def word_hashes(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``texts`` in order, and where each text's words start (len + 1).
 
-    A null text has no words.
+    A null text has no words. A word may be longer than a block: its polynomial goes on in the next one.
     """
     texts = pa.concat_arrays([texts.fill_null("").cast(pa.large_string())])
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    size = int(offsets[-1] - offsets[0])
-    if not size:
+    if offsets[-1] == offsets[0]:
         return np.zeros(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
     data = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
-    values = table[data]
-    inside = values != 0
-    breaks = np.zeros(size + 1, dtype=bool)  # a text's end also ends its last word
-    breaks[offsets] = True
-    starts = np.flatnonzero(inside & (breaks[:-1] | ~np.concatenate(([False], inside[:-1]))))
-    ends = np.flatnonzero(inside & (breaks[1:] | ~np.concatenate((inside[1:], [False])))) + 1
-    up, down = _powers(1 << max(21, size.bit_length()))
-    values *= down[:size]
-    sums = np.zeros(size + 1, dtype=np.uint64)
-    np.cumsum(values, out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * up[starts] + (ends - starts).astype(np.uint64))
-    return hashes, np.searchsorted(starts, offsets)
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    for first in range(0, len(data), BLOCK_BYTES):
+        block = data[first : first + BLOCK_BYTES]
+        breaks = offsets[np.searchsorted(offsets, first) : np.searchsorted(offsets, first + len(block), side="right")] - first
+        sums, starts, sizes = _block_words(table[block], breaks)
+        if found and len(starts) and starts[0] == 0 and not (len(breaks) and breaks[0] == 0):
+            last_sums, last_starts, last_sizes = found[-1]
+            if last_starts[-1] + last_sizes[-1] == first:
+                last_sums[-1:] += sums[:1] * np.uint64(pow(_INVERSE, int(last_sizes[-1]), 2**64))
+                last_sizes[-1] += sizes[0]
+                sums, starts, sizes = sums[1:], starts[1:], sizes[1:]
+        if len(starts):
+            found.append((sums, starts + first, sizes))
+    if not found:
+        return np.zeros(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
+    sums, starts, sizes = (np.concatenate(x) for x in zip(*found, strict=True))
+    return mix(sums + sizes.astype(np.uint64)), np.searchsorted(starts, offsets)
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:

@@ -9,14 +9,16 @@ import zlib
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    components, language, licences, pieces, private_data, quality, sampling, sharding, shingle_join, spotsigs, token_files,
-    winnowing)
+    components, language, licences, pieces, private_data, quality, sampling, sharding, shingle_join, spotsigs,
+    token_files, winnowing, words,
+)
 from tessera.llm.queries import BYTE_TOKENIZER, PIECE_MODEL, tokenizer_path
 
 
@@ -41,6 +43,20 @@ def test_near_duplicate_groups_match_brute_force(docs, texts, folder):
     assert group[4] == group[3] == group[2] == 1 and group[10] == 9 and group[6] == 6
 
 
+@pytest.mark.parametrize("block", [5, 64])
+def test_long_texts_and_long_words_are_hashed_in_blocks(monkeypatch, block):
+    table, draw = words.byte_table(b" "), random.Random(block)
+    texts = ["".join(draw.choice("ab ") for _ in range(300)), None, "c" * 200, "", "c" * 200 + " " + "c" * 199, "c"]
+    whole, starts = words.word_hashes(pa.array(texts), table)
+    monkeypatch.setattr(words, "BLOCK_BYTES", block)
+    words._powers.cache_clear()
+    cut, cut_starts = words.word_hashes(pa.array(texts), table)
+    words._powers.cache_clear()
+    plain = [w for t in texts if t for w in t.split()]
+    assert cut.tolist() == whole.tolist() and cut_starts.tolist() == starts.tolist()
+    assert len(plain) == len(whole) and len(set(zip(plain, whole.tolist(), strict=True))) == len(set(plain)) == len(set(whole.tolist()))
+
+
 def test_near_duplicates_of_nothing(empty, folder):
     assert shingle_join.near_duplicates(empty, folder).count() == 0
 

@@ -15,6 +15,8 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.batches import in_small_batches
+
 #: Characters of sample text per language and per sampled document: together they bound the model.
 DICTIONARY_CHARS = 100_000
 SAMPLE_CHARS = 2_000
@@ -98,4 +100,4 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
                 [*batch.columns, *columns], [*batch.schema.names, "lang_pred", "lang_score", "lang_rejected"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(run, f"{schema}, {added}")
+    return docs.transform(in_small_batches).mapInArrow(run, f"{schema}, {added}")

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.batches import in_small_batches
 from tessera.llm.components import connected_components
 from tessera.llm.words import byte_table, gram_hashes, mix, slices, word_hashes
 
@@ -71,7 +72,7 @@ def profile(docs: DataFrame) -> DataFrame:
                  pa.array(points, pa.binary()), pa.array(finer, pa.binary())],
                 ["doc_id", "n_shingles", "one", "two", "sketch", "point", "finer"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(in_small_batches).mapInArrow(
         run, "doc_id long, n_shingles long, one long, two long, sketch array<long>, point binary, finer binary")
 
 
@@ -186,7 +187,8 @@ def _points(rows: pa.Table) -> np.ndarray:
 
 def _by_place(rows: DataFrame, *columns: str) -> DataFrame:
     order = F.xxhash64("doc_id", "place")  # another one in each place
-    return rows.repartition("place", "tile").sortWithinPartitions("place", "tile", order).select("place", "tile", *columns)
+    return rows.repartition("place", "tile").sortWithinPartitions("place", "tile", order).select("place", "tile", *columns).transform(
+        in_small_batches)
 
 
 def near_leaders(rows: DataFrame) -> DataFrame:
@@ -239,7 +241,8 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 [batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     one, two = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"set_{k}")) for k in "ab")
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long")
+    both_sets = pairs.join(one, "a").join(two, "b").select("a", "b", "set_a", "set_b")
+    return both_sets.transform(in_small_batches).mapInArrow(run, "a long, b long")
 
 
 def _full_sets(docs: DataFrame) -> DataFrame:
@@ -250,7 +253,8 @@ def _full_sets(docs: DataFrame) -> DataFrame:
                 [batch.column(0).take(pa.array([r[0] for r in rows], pa.int64())),
                  pa.array([r[1].astype("<u8").tobytes() for r in rows], pa.binary())], ["doc_id", "shingles"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, shingles binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(in_small_batches).mapInArrow(
+        run, "doc_id long, shingles binary")
 
 
 def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:

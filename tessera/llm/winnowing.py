@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.batches import in_small_batches
 from tessera.llm.words import byte_table, gram_hashes, mix, slices, word_hashes
 
 #: Words of a contaminating run, words of a fingerprint, and k-grams it is the smallest of.
@@ -69,7 +70,7 @@ def item_runs(benchmark: DataFrame) -> DataFrame:
                         ["item_id", "length", "run", "prints"])
 
     key = benchmark.schema["item_id"].dataType.simpleString()
-    return benchmark.select("item_id", "text").mapInArrow(
+    return benchmark.select("item_id", "text").transform(in_small_batches).mapInArrow(
         run, f"item_id {key}, length int, run long, prints array<long>").distinct()
 
 
@@ -105,7 +106,7 @@ def find_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
                                              ["doc_id", "n_words", "runs"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
+    return docs.select("doc_id", "text").transform(in_small_batches).mapInArrow(
         run, f"doc_id {key}, n_words long, runs array<struct<at:long,length:int,run:long>>")
 
 

@@ -16,7 +16,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    components, language, licences, pieces, private_data, quality, sampling, sharding, shingle_join, spotsigs,
+    batches, components, language, licences, pieces, private_data, quality, sampling, sharding, shingle_join, spotsigs,
     token_files, winnowing, words,
 )
 from tessera.llm.queries import BYTE_TOKENIZER, PIECE_MODEL, tokenizer_path
@@ -57,6 +57,16 @@ def test_long_texts_and_long_words_are_hashed_in_blocks(monkeypatch, block):
     assert len(plain) == len(whole) and len(set(zip(plain, whole.tolist(), strict=True))) == len(set(plain)) == len(set(whole.tolist()))
 
 
+def test_batches_for_python_workers_are_small(spark):
+    def sizes(found):
+        for batch in found:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["n"])
+
+    rows = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("long text "), 1000).alias("text"))
+    found = [r.n for r in rows.transform(batches.in_small_batches).mapInArrow(sizes, "n long").collect()]
+    assert sum(found) >= 30_000_000 and max(found) < 1.1 * batches.BATCH_BYTES
+
+
 def test_near_duplicates_of_nothing(empty, folder):
     assert shingle_join.near_duplicates(empty, folder).count() == 0
 

@@ -1,6 +1,6 @@
 """Request-log jobs: route each logged request, split query strings and cookie headers.
 
-Routes are the site's own, a fixed list in code, so classification is a chain of column
+Routes are a short list, by default the site's own, so classification is a chain of column
 expressions evaluated row by row (no join against a route table). Query strings and cookie
 headers are split with array functions inside the row, so neither needs a shuffle.
 """
@@ -54,16 +54,16 @@ def request_path(url: Column) -> Column:
     return percent_decode(F.split(url, r"\?", 2)[0])
 
 
-def classify_routes(requests: DataFrame) -> DataFrame:
+def classify_routes(requests: DataFrame, routes: dict[str, tuple[tuple[str, ...], tuple[str, ...]]] = ROUTES) -> DataFrame:
     """Add ``status``, ``route`` and ``args`` for every request.
 
-    A method other than exactly GET or POST is 400. A static route equal to the path wins;
+    ``routes`` holds static paths and ':name' patterns per method; a method that it lacks is 400. A static route equal to the path wins;
     otherwise the first matching ':name' route. No match is 404 with a null route.
     """
     path = F.col("_path")
     route = F.lit(None).cast("string")
     args = F.lit(None).cast("array<string>")
-    for method, (static, dynamic) in reversed(list(ROUTES.items())):
+    for method, (static, dynamic) in reversed(list(routes.items())):
         m_route = F.when(path.isin(*static), path)
         m_args = F.when(path.isin(*static), F.array().cast("array<string>"))
         for pattern in dynamic:
@@ -72,7 +72,7 @@ def classify_routes(requests: DataFrame) -> DataFrame:
             m_args = m_args.when(fits, values)
         route = F.when(F.col("method") == method, m_route).otherwise(route)
         args = F.when(F.col("method") == method, m_args).otherwise(args)
-    known = F.col("method").isin(*ROUTES)
+    known = F.col("method").isin(*routes)
     status = F.when(~known, 400).when(route.isNull(), 404).otherwise(200)
     return requests.withColumn("_path", request_path(F.col("url"))) \
         .withColumn("_segments", F.split("_path", "/", -1)) \

@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
         if larger:
             both = both.union(edges.select("low", "high"))
         least = both.groupBy("node").agg(F.least("node", F.min("near")).alias("least"))
-        linked = both.join(least, "node")
+        linked = both.join(least.hint("merge"), "node")  # links pack so well in files that Spark would broadcast millions
         if larger:
             moved = linked.where("near > node").select(F.col("near").alias("high"), F.col("least").alias("low"))
         else:

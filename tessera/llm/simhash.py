@@ -68,15 +68,17 @@ def close_pairs(points: DataFrame, folder: str) -> DataFrame:
 
     Every link is between fingerprints that differ in MOST_BITS bits or fewer, and any two of those are tied by
     a link or by links through a third.
+
+    The joins here are never broadcast: Spark judges by the small table of points, not by the 33 cells of each.
     """
     placed = points.select("node", "bits", F.explode(_cells(F.col("bits"))).alias("cell"))
     crowds = placed.groupBy("cell").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    placed.join(crowds, "cell").write.parquet(f"{folder}/cells")
+    placed.join(crowds.hint("merge"), "cell").write.parquet(f"{folder}/cells")
     cells = points.sparkSession.read.parquet(f"{folder}/cells")
     few = cells.where(F.col("crowd") <= CROWD)
     one, two = (few.select("cell", F.col("node").alias(a), F.col("bits").alias(f"bits_{a}")) for a in "ab")
     near = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= MOST_BITS
-    pairs = one.join(two, (one["cell"] == two["cell"]) & (F.col("a") < F.col("b")) & near).select("a", "b")
+    pairs = one.join(two.hint("merge"), (one["cell"] == two["cell"]) & (F.col("a") < F.col("b")) & near).select("a", "b")
 
     flips = F.array(F.col("bits"), *(F.col("bits").bitwiseXOR(F.lit(1 << k if k < 63 else -(1 << 63))) for k in range(64)))
     crowded = cells.where(F.col("crowd") > CROWD).select("node", "bits").distinct()
@@ -100,6 +102,6 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
         "node is not null").write.parquet(f"{folder}/points")
     points = spark.read.parquet(f"{folder}/points")
     parts = connected_components(close_pairs(points, folder), f"{folder}/components")
-    named = points.join(parts, points["node"] == parts["id"], "left").select(
+    named = points.join(parts.hint("merge"), points["node"] == parts["id"], "left").select(
         F.col("bits").alias("fingerprint"), F.coalesce("component", "node").alias("component_id"))
-    return found.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return found.join(named.hint("merge"), "fingerprint", "left").select("doc_id", "fingerprint", "component_id")

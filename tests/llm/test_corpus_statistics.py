@@ -131,6 +131,14 @@ def test_close_fingerprints_are_tied(spark, folder, monkeypatch, crowd):
     assert all(group[b] == expected[plain[b]] for b in bits)
 
 
+def test_simhash_groups_need_no_broadcast(spark, table, folder):
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")  # any broadcast fails
+    try:
+        assert simhash.near_duplicates(table, folder).count() == table.count()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_simhash_of_nothing(empty, folder):
     assert simhash.near_duplicates(empty, folder).count() == 0
 

@@ -33,6 +33,15 @@ def round_half_up(col: Column) -> Column:
 
 # ---------------------------------------------------------------- bars and candles
 
+def distinct_prints(ticks: DataFrame) -> DataFrame:
+    """Trade prints once each (repeats are exact copies).
+
+    Prints hardly ever repeat, so looking for repeats before the shuffle would only hold a whole input split of them
+    in memory. They are dealt out first; a task then holds one shuffle partition.
+    """
+    return ticks.repartition(*ticks.columns).distinct()
+
+
 def distinct_bars(bars: DataFrame, start: str | None = None) -> DataFrame:
     """Daily bars once per code and date (repeats are exact copies), ``date`` as DATE."""
     rows = bars.distinct().withColumn("date", text_date(F.col("date")))
@@ -191,7 +200,7 @@ def conform_ticks(ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(good, quarantine)``; the quarantine holds rows with a null price or a date
     or time that does not parse, with a ``reason``.
     """
-    rows = ticks.distinct().withColumn("ts", local_instant(F.col("date"), F.col("time")))
+    rows = distinct_prints(ticks).withColumn("ts", local_instant(F.col("date"), F.col("time")))
     reason = F.when(F.col("price").isNull(), "null price").when(F.col("ts").isNull(), "bad date or time")
     tagged = rows.withColumn("reason", reason)
     good = tagged.where(F.col("reason").isNull()).select("seq", "code", "ts", "price", "volume", "side")

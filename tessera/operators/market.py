@@ -121,10 +121,9 @@ def ohlc_from_ticks(ticks: DataFrame, per_minute: bool = False) -> DataFrame:
     Prints are counted once per ``seq``; null prices are left out; within a day prints are
     ordered by time, then ``seq``. With ``per_minute`` the bars are one-minute bars keyed by
     the ``HH:mm`` of the print time. Everything is one hash aggregate after the
-    de-duplication, which shares its shuffle on the row (so a hot symbol is pre-aggregated
-    map-side twice over).
+    de-duplication, whose shuffle on the row spreads a hot symbol over all tasks.
     """
-    prints = ticks.distinct().where(F.col("price").isNotNull())
+    prints = distinct_prints(ticks).where(F.col("price").isNotNull())
     order_key = print_order_key(F.col("time"), F.col("seq"))
     keys = ["code", "date"] + ([F.substring("time", 1, 5).alias("minute")] if per_minute else [])
     daily = prints.groupBy(*keys).agg(

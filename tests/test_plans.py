@@ -69,7 +69,7 @@ def test_results_ignore_session_time_zone(spark, sf, job):
     assert before == after
 
 
-@pytest.mark.parametrize("job", [market.tick_timestamps, market.ohlc_from_ticks], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [market.tick_timestamps, market.ohlc_from_ticks, market.ohlc_minute_bars], ids=lambda j: j.__name__)
 def test_prints_are_dealt_out_before_repeats_are_removed(spark, data_dir, job):
     tree = _plan(job(spark, f"{data_dir}/sf0.001")).split("\n\n")[0]
     assert tree.rindex("HashAggregate") < tree.rindex("Exchange")  # the deepest steps come last

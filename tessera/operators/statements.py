@@ -1,9 +1,11 @@
 """Updates by condition: a list of statements run in order over the site's tables, as Spark joins.
 
 A statement sets one column in every row where another column has a value. Rows are not updated one statement
-after another. A row meets all statements that match its current values at once, up to the first that changes
+after another, nor one by one. Of a row only the values that some statement looks for decide what happens to it, so
+rows that are alike in them share one case. Columns that don't act on each other are judged apart, or rows would
+hardly ever be alike. A case meets all statements that match its current values at once, up to the first that changes
 a value some statement looks for; from there it goes on in the next round. There are as many rounds as the
-longest such chain in one row.
+longest such chain in one case.
 """
 
 from __future__ import annotations
@@ -47,48 +49,83 @@ def check_statements(statements: DataFrame, tables: dict[str, DataFrame]) -> Dat
         .when(~known("set_column", FIXED), "column may not change"))
 
 
-def run_statements(statements: DataFrame, tables: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Every (table_name, id, seq, set_column, set_value) that applies, saved round by round under ``folder``.
+def _acting_together(acts: list[tuple[str, str, str]]) -> dict[tuple[str, str], str]:
+    """For every (table, column) that statements look for, the name of its part: columns that act on each other share it."""
+    part = {(table, column): column for table, column, _ in acts}
+    for table, column, changed in acts:
+        if changed is not None:
+            old, new = part[table, changed], part[table, column]
+            part.update({k: new for k, v in part.items() if k[0] == table and v == old})
+    return part
 
-    ``statements`` are those without a reason from :func:`check_statements`. Null equals nothing.
+
+def run_statements(statements: DataFrame, tables: dict[str, DataFrame], folder: str) -> tuple[DataFrame, DataFrame]:
+    """What applies to which rows, as ``(members, applied)``, saved under ``folder``.
+
+    ``members`` (table_name, id, part, case) has the cases of every row that a statement may match; ``applied``
+    (table_name, part, case, seq, set_column, set_value) what applies to each case. ``statements`` are those without a
+    reason from :func:`check_statements`. Null equals nothing.
     """
     spark = statements.sparkSession
-    looked_for = {name: set() for name in tables}
-    for name, column in statements.select("table_name", "where_column").distinct().collect():  # columns, not rows
-        looked_for[name].add(column)
-    statements.select("seq", "table_name", "set_column", "set_value", "where_column", fold_text(F.col("set_value")).alias("set_key"),
-                      fold_text(F.col("where_value")).alias("key")).write.parquet(f"{folder}/statements")
-    rules = spark.read.parquet(f"{folder}/statements")
-
-    rows = spark.createDataFrame([], "table_name string, id string, keys map<string,string>, done long")
-    for name, columns in looked_for.items():
-        if columns:
-            keys = F.create_map(*(x for c in sorted(columns) for x in (F.lit(c), fold_text(F.col(c)))))
-            rows = rows.union(tables[name].select(F.lit(name), "id", keys, F.lit(None).cast("long")))
 
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    rules = keep(statements.select("seq", "table_name", "set_column", "set_value", "where_column", fold_text(F.col("set_value")).alias("set_key"),
+                                   fold_text(F.col("where_value")).alias("key")), "folded")
+    wanted = rules.select("table_name", "where_column", "key").where("key is not null").distinct()
+    # a new value that no statement looks for is null: it only ends the old one
+    rules = keep(rules.join(wanted.select("table_name", F.col("where_column").alias("set_column"), F.col("key").alias("set_key"), F.lit(True).alias("seen")),
+                            ["table_name", "set_column", "set_key"], "left").withColumn("set_key", F.when(F.col("seen"), F.col("set_key"))), "statements")
+    acts = rules.select("table_name", "where_column", "set_column").distinct().collect()  # columns, not rows
+    looked_for = {(table, column) for table, column, _ in acts}
+    part = _acting_together([(t, c, s if (t, s) in looked_for else None) for t, c, s in acts])
+
+    values = spark.createDataFrame([], "table_name string, id string, row long, part string, where_column string, key string")
+    for name in tables:
+        keys = [F.struct(F.lit(group).alias("part"), F.lit(c).alias("where_column"), fold_text(F.col(c)).alias("key"))
+                for (table, c), group in sorted(part.items()) if table == name]
+        if keys:
+            numbered = tables[name].select("id", F.monotonically_increasing_id().alias("row"), F.array(*keys).alias("keys"))
+            values = values.union(numbered.select(F.lit(name), "id", "row", F.inline("keys")))
+    alike = keep(values.join(wanted, ["table_name", "where_column", "key"], "left_semi").groupBy("table_name", "id", "row", "part").agg(
+        F.sort_array(F.collect_list(F.struct("where_column", "key"))).alias("values")), "values")
+    cases = keep(alike.groupBy("table_name", "part", "values").agg(F.min("row").alias("case")), "cases")
+    members = keep(alike.join(cases, ["table_name", "part", "values"]).select("table_name", "id", "part", "case"), "members")
+
+    rows = cases.select("table_name", "part", "case", F.map_from_entries("values").alias("keys"), F.lit(None).cast("long").alias("done"))
     turn, applied = 0, None
     while applied is None or applied.where("stops").limit(1).count():
         each = rows.select("*", F.explode("keys").alias("where_column", "key"))
         hits = each.join(rules, ["table_name", "where_column", "key"]).where("done is null or seq > done")
-        changes = F.coalesce(F.col("keys")[F.col("set_column")] != F.col("set_key"),
-                             F.map_contains_key("keys", F.col("set_column")))
-        stop = F.min(F.when(changes, F.col("seq"))).over(Window.partitionBy("table_name", "id"))
-        hits.withColumn("stop", stop).where("stop is null or seq <= stop").select(
-            "table_name", "id", "seq", "set_column", "set_value", F.expr("stop is not null and seq = stop").alias("stops"),
-            F.when(F.col("seq") == F.col("stop"), F.map_concat(
-                F.map_filter("keys", lambda k, _: k != F.col("set_column")), F.create_map("set_column", "set_key"))).alias("keys")
-        ).write.parquet(f"{folder}/applied/turn={turn}")
-        applied = spark.read.parquet(f"{folder}/applied/turn={turn}")
-        rows = applied.where("stops").select("table_name", "id", "keys", F.col("seq").alias("done"))
+        looked = F.concat_ws(".", "table_name", "set_column").isin([f"{t}.{c}" for t, c in looked_for])
+        changes = looked & ~F.col("keys")[F.col("set_column")].eqNullSafe(F.col("set_key"))
+        stop = F.min(F.when(changes, F.col("seq"))).over(Window.partitionBy("table_name", "part", "case"))
+        others = F.map_filter("keys", lambda k, _: k != F.col("set_column"))
+        applied = keep(hits.withColumn("stop", stop).where("stop is null or seq <= stop").select(
+            "table_name", "part", "case", "seq", "set_column", "set_value", F.expr("stop is not null and seq = stop").alias("stops"),
+            F.when(F.col("seq") == F.col("stop"), F.when(F.col("set_key").isNull(), others).otherwise(
+                F.map_concat(others, F.create_map("set_column", "set_key")))).alias("keys")), f"applied/turn={turn}")
+        rows = applied.where("stops").select("table_name", "part", "case", "keys", F.col("seq").alias("done"))
         turn += 1
-    return spark.read.parquet(f"{folder}/applied").select("table_name", "id", "seq", "set_column", "set_value")
+    return members, spark.read.parquet(f"{folder}/applied").select("table_name", "part", "case", "seq", "set_column", "set_value")
+
 
+def matched_rows(members: DataFrame, applied: DataFrame) -> DataFrame:
+    """How many rows each statement matched: seq, rows."""
+    sizes = members.groupBy("table_name", "part", "case").agg(F.count("*").alias("rows"))
+    return applied.join(sizes, ["table_name", "part", "case"]).groupBy("seq").agg(F.sum("rows").alias("rows"))
 
-def updated_rows(applied: DataFrame) -> DataFrame:
+
+def updated_rows(members: DataFrame, applied: DataFrame) -> DataFrame:
     """Per matched row: table_name, id, the last value of every column that was set, statements and last_seq."""
-    last = applied.groupBy("table_name", "id", "set_column").agg(
-        F.max_by("set_value", "seq").alias("value"), F.count("*").alias("n"), F.max("seq").alias("seq"))
-    return last.groupBy("table_name", "id").agg(
+    def last(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys, "set_column").agg(
+            F.max_by("value", "seq").alias("value"), F.sum("n").alias("n"), F.max("seq").alias("seq"))
+
+    of_case = last(applied.withColumnRenamed("set_value", "value").withColumn("n", F.lit(1)), "table_name", "part", "case")
+    return last(members.join(of_case, ["table_name", "part", "case"]), "table_name", "id").groupBy("table_name", "id").agg(
         F.map_from_entries(F.collect_list(F.struct("set_column", "value"))).alias("new"),
         F.sum("n").alias("statements"), F.max("seq").alias("last_seq"))
 

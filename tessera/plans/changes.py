@@ -253,11 +253,10 @@ def apply_update_statements(spark: SparkSession, root: str, out: str | None = No
     folder = out or work_dir(spark, "update_statements")
     tables = {name: read_table(spark, root, name) for name in st.TARGETS.values()}
     checked = st.check_statements(read_table(spark, root, "update_statements"), tables)
-    applied = st.run_statements(checked.where("reason is null"), tables, f"{folder}/work")
-    matched = applied.groupBy("seq").agg(F.count("*").alias("rows"))
-    checked.join(matched, "seq", "left").select(
+    members, applied = st.run_statements(checked.where("reason is null"), tables, f"{folder}/work")
+    checked.join(st.matched_rows(members, applied), "seq", "left").select(
         "seq", F.when(F.col("reason").isNull(), F.coalesce("rows", F.lit(0))).alias("rows"), "reason").write.parquet(f"{folder}/report")
-    st.updated_rows(applied).write.parquet(f"{folder}/updated")
+    st.updated_rows(members, applied).write.parquet(f"{folder}/updated")
     updated, found = spark.read.parquet(f"{folder}/updated"), None
     for name, table in tables.items():
         st.with_updates(table, name, updated).write.parquet(f"{folder}/tables/{name}")

@@ -65,3 +65,18 @@ def test_statements_equal_running_them_one_by_one(spark, request, scratch, which
     assert {r["seq"]: r["rows"] for r in log} == report and all((r["rows"] is None) == (r["reason"] is not None) for r in log)
     for name, rows in tables.items():
         assert spark.read.parquet(f"{folder}/tables/{name}").count() == len(rows)
+
+
+def test_alike_rows_are_judged_once(spark, scratch):
+    """Made-up comments by one user on many blogs: what their other columns hold does not matter."""
+    comments = spark.range(500).selectExpr("cast(id as string) as id", "concat('b', id) as blog_id", "'u' as user_id", "'Ann' as user_name")
+    rules = [(k, "user_name", f"n{k}", "user_id", "U") for k in range(20)] + [(20, "user_name", "last", "user_name", "N19"),
+             (21, "user_image", "i", "blog_id", "b7")]
+    statements = spark.createDataFrame([(k, "blog_comments", *r) for k, *r in rules],
+                                       "seq long, table_name string, set_column string, set_value string, where_column string, where_value string")
+    members, applied = st.run_statements(statements, {"blog_comments": comments}, f"{scratch}/alike")
+    assert applied.count() == 22
+    assert {r["seq"]: r["rows"] for r in st.matched_rows(members, applied).collect()} == {**dict.fromkeys(range(21), 500), 21: 1}
+    updated = {r["id"]: (r["new"], r["statements"], r["last_seq"]) for r in st.updated_rows(members, applied).collect()}
+    assert len(updated) == 500 and updated["3"] == ({"user_name": "last"}, 21, 20)
+    assert updated["7"] == ({"user_name": "last", "user_image": "i"}, 22, 21)

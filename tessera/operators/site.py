@@ -214,18 +214,54 @@ def refresh_author_copies(rows: DataFrame, users: DataFrame) -> DataFrame:
         .select(*rows.columns, "stale")
 
 
-def related_blogs(blogs: DataFrame, comments: DataFrame, top: int = 5) -> DataFrame:
+#: Readers of more blogs than this are looked at by groups of blogs, not by pairs.
+BUSY_READER = 100
+
+
+def related_blogs(blogs: DataFrame, comments: DataFrame, folder: str, top: int = 5) -> DataFrame:
     """For every blog the ``top`` others that share most of its commenters: ``blog_id, rank, related_id, shared, similarity``.
 
     Similarity is the number of users who comment on both, divided by those who comment on at least one.
+
+    Pairs of blogs are only listed for users who read few. Blogs with the same busy readers form a group. Of a group
+    that shares nobody else with a blog, the ``top`` with the fewest readers are the most similar ones, so a blog meets
+    just these. Intermediate tables are kept under ``folder``.
     """
-    readers = comments.join(blogs.select(F.col("id").alias("blog_id")), "blog_id", "left_semi").select("blog_id", "user_id").distinct()
-    sizes = readers.groupBy("blog_id").agg(F.count("*").alias("n"))
-    other = readers.select(F.col("blog_id").alias("related_id"), "user_id")
-    shared = readers.join(other, "user_id").where("blog_id < related_id").groupBy("blog_id", "related_id").agg(
-        F.count("*").alias("shared"))
-    pairs = shared.join(sizes, "blog_id").join(sizes.select(F.col("blog_id").alias("related_id"), F.col("n").alias("m")), "related_id")
-    pairs = pairs.select("blog_id", "related_id", "shared", (F.col("shared") / (F.col("n") + F.col("m") - F.col("shared"))).alias("similarity"))
-    both = pairs.union(pairs.select("related_id", "blog_id", "shared", "similarity"))
+    spark = blogs.sparkSession
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    readers = keep(comments.join(blogs.select(F.col("id").alias("blog_id")), "blog_id", "left_semi")
+                   .select("blog_id", "user_id").distinct(), "readers")
+    busy = readers.groupBy("user_id").agg(F.count("*").alias("n")).where(F.col("n") > BUSY_READER).select("user_id")
+    few = readers.join(busy, "user_id", "left_anti")
+    crowd = readers.join(busy, "user_id", "left_semi").groupBy("blog_id").agg(F.sort_array(F.collect_set("user_id")).alias("busy"))
+    sizes = readers.groupBy("blog_id").agg(F.count("*").alias("n")).join(crowd, "blog_id", "left")
+    groups = sizes.where("busy is not null").groupBy("busy").agg(F.min("blog_id").alias("group"))
+    sizes = keep(sizes.join(groups, "busy", "left").select("blog_id", "n", "group"), "sizes")
+
+    member = keep(groups.select("group", F.explode("busy").alias("user_id")), "groups")
+    met = keep(member.join(member.withColumnRenamed("group", "other"), "user_id").groupBy("group", "other").agg(
+        F.count("*").alias("common")), "met")
+    least = Window.partitionBy("group").orderBy("n", "blog_id")
+    first = sizes.where("group is not null").withColumn("k", F.row_number().over(least)).where(F.col("k") <= top + 1)  # one may be the blog itself
+    first = first.select(F.col("group").alias("other"), F.col("blog_id").alias("related_id"), F.col("n").alias("m"))
+    best = Window.partitionBy("group", "common").orderBy("m", "related_id")
+    offers = met.join(first, "other").withColumn("k", F.row_number().over(best)).where(F.col("k") <= top + 1)
+    by_group = sizes.join(offers, "group").where("blog_id <> related_id").select(
+        "blog_id", "related_id", "n", "m", F.col("common").alias("shared"))
+
+    other = few.select(F.col("blog_id").alias("related_id"), "user_id")
+    pairs = few.join(other, "user_id").where("blog_id <> related_id").groupBy("blog_id", "related_id").agg(F.count("*").alias("shared"))
+    pairs = pairs.join(sizes, "blog_id").join(
+        sizes.select(F.col("blog_id").alias("related_id"), F.col("n").alias("m"), F.col("group").alias("other")), "related_id")
+    by_pair = pairs.join(met, ["group", "other"], "left").select(
+        "blog_id", "related_id", "n", "m", (F.col("shared") + F.coalesce("common", F.lit(0))).alias("shared"))
+
+    # a pair that also came by its groups counted only busy readers there
+    found = by_pair.union(by_group).groupBy("blog_id", "related_id", "n", "m").agg(F.max("shared").alias("shared"))
+    found = found.withColumn("similarity", F.col("shared") / (F.col("n") + F.col("m") - F.col("shared")))
     rank = F.row_number().over(Window.partitionBy("blog_id").orderBy(F.desc("similarity"), F.desc("shared"), "related_id"))
-    return both.withColumn("rank", rank).where(F.col("rank") <= top).select("blog_id", "rank", "related_id", "shared", "similarity")
+    return found.withColumn("rank", rank).where(F.col("rank") <= top).select("blog_id", "rank", "related_id", "shared", "similarity")

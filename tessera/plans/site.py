@@ -232,4 +232,4 @@ FROM q QUALIFY rank <= 5
 
 def related_blogs(spark: SparkSession, root: str) -> DataFrame:
     """Further reading under every blog: the five others that share most of its commenters."""
-    return st.related_blogs(read_table(spark, root, "blogs"), read_table(spark, root, "blog_comments"))
+    return st.related_blogs(read_table(spark, root, "blogs"), read_table(spark, root, "blog_comments"), work_dir(spark, "related_blogs"))

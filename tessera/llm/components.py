@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """(id, component) for every id in ``links`` (a, b): component is the smallest id reachable.
 
-    Alternates two rewirings until nothing changes: every node hands its larger neighbours, then its
+    Alternates two rewirings until only stars are left: every node hands its larger neighbours, then its
     smaller ones, to the smallest id it knows. The number of rounds grows with the logarithm of the
     longest chain, and each round is kept under ``folder``, so a lost executor costs one round.
     """
@@ -33,14 +33,17 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
                 least.select("node", "least"))
         return moved.where("high > low").distinct()
 
+    def only_stars(edges: DataFrame) -> bool:
+        """Whether every node either has links to larger ids only, or a single one to a smaller id."""
+        ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            edges.select("low", F.lit(0), F.lit(1)))
+        return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 0 and up + down > 1").isEmpty()
+
     edges = keep(links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
                  .where("high > low").distinct(), "start")
-    turn, before = 0, None
-    while True:
+    turn = 0
+    while not only_stars(edges):
         edges = keep(rewire(rewire(edges, larger=True), larger=False), f"round-{turn}")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        turn, before = turn + 1, now
+        turn += 1
     return edges.select(F.col("high").alias("id"), F.col("low").alias("component")).union(
         edges.select("low", "low").distinct())

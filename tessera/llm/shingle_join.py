@@ -22,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import in_small_batches
@@ -35,6 +35,8 @@ GROUPS, SKETCH, SHOWN = 64, 32, 24
 #: fuller groups two different large sets would look alike.
 #: Points in a leaf of the R-tree, and most documents that are searched together.
 LEAF, TILE = 32, 4096
+#: Bits in one of Spark's bitmaps, and most bits (16 MB) that tell which texts a verification needs.
+BITMAP, MARK_BITS = 32768, 1 << 27
 _SEPARATORS = byte_table(b" \t\n\x0b\x0c\r")
 
 
@@ -245,16 +247,42 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both_sets.transform(in_small_batches).mapInArrow(run, "a long, b long")
 
 
-def _full_sets(docs: DataFrame) -> DataFrame:
+def _marks(ids: DataFrame) -> tuple[np.ndarray, int]:
+    """A bitmap with a bit set for the hash of every doc_id in ``ids``, and its number of bits.
+
+    An id whose bit is not set is surely not in ``ids``. The bitmap has MARK_BITS bits at most, however many ids there are.
+    """
+    size = min(MARK_BITS, max(BITMAP, 1 << (16 * ids.count()).bit_length()))
+    place = _mark(size)
+    rows = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    marks = np.zeros((size // BITMAP, BITMAP // 8), dtype=np.uint8)
+    for bucket, bits in rows:
+        marks[bucket - 1] = np.frombuffer(bits, dtype=np.uint8)
+    return marks.ravel(), size
+
+
+def _mark(size: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(size)) + 1  # Spark's bitmaps count from 1
+
+
+def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and shingles of all documents in ``ids``, and of a few others: texts are filtered where they are read."""
+    marks, size = _marks(ids)
+    sent = docs.sparkSession.sparkContext.broadcast(marks)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch.column(2).to_numpy() - 1
+            batch = batch.filter(pa.array((sent.value[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)))
             rows = list(shingle_sets(batch.column(1)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array([r[0] for r in rows], pa.int64())),
                  pa.array([r[1].astype("<u8").tobytes() for r in rows], pa.binary())], ["doc_id", "shingles"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").transform(in_small_batches).mapInArrow(
-        run, "doc_id long, shingles binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").select(
+        "doc_id", "text", _mark(size).alias("mark")).transform(in_small_batches).mapInArrow(
+        run, "doc_id long, shingles binary").dropDuplicates(["doc_id"])
 
 
 def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
@@ -299,7 +327,7 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         pairs = keep(pairs, f"{name}-pairs")
         seen = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        sets = keep(_full_sets(docs.join(seen, "doc_id", "left_semi").dropDuplicates(["doc_id"])), f"{name}-sets")
+        sets = keep(_full_sets(docs, seen), f"{name}-sets")
         return keep(_verified(pairs, sets), name)
 
     near = keep(near_leaders(meetings.withColumn("tile", home).join(vectors.drop("finer"), "doc_id")), "near")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import string
@@ -126,6 +127,22 @@ def test_fine_counts_bound_the_overlap_of_sets_of_any_size():
         assert bounds[k] == len(one)
 
 
+def test_texts_to_verify_are_picked_where_they_are_read(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "concat('text number ', id) as text")
+    sets = shingle_join._full_sets(docs, docs.where("doc_id % 20 = 3").select("doc_id"))
+    tree = sets._jdf.queryExecution().executedPlan().toString()
+    assert tree.rindex("MapInArrow") > tree.rindex("Exchange")  # no text is shuffled; the deepest steps come last
+    found = {r["doc_id"] for r in sets.collect()}
+    assert set(range(3, 4000, 20)) <= found and len(found) < 800
+
+
+def test_stars_are_components_already(spark, folder):
+    links = spark.createDataFrame([(1, k) for k in range(2, 9)] + [(20, 21)], "a long, b long")
+    found = dict(components.connected_components(links, folder).collect())
+    assert found == {k: 1 for k in range(1, 9)} | {20: 20, 21: 20}
+    assert os.listdir(folder) == ["start"]  # no round was needed
+
+
 def test_components_of_a_long_chain(spark, folder):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 60)] + [(100, 101)], "a long, b long")
     found = dict(components.connected_components(links, folder).collect())

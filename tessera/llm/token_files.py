@@ -9,6 +9,7 @@ table, so Spark's committers, retries and any file store it knows apply to them.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterable, Iterator
@@ -134,7 +135,11 @@ class ChunkEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(name: str) -> ChunkEncoder:
-    """The worker's encoder for a tokenizer file that the job has sent out."""
+    """The worker's encoder for a tokenizer file that the job has sent out.
+
+    Spark gives every core a task of its own, so the library's threads would only get in each other's way.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return ChunkEncoder(SparkFiles.get(name))
 
 

@@ -195,6 +195,14 @@ def test_own_merges_need_no_correction(texts):
     assert codec.corrected == 0
 
 
+def test_workers_encode_in_one_thread(monkeypatch):
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "true")  # puts the setting back after the test
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM")
+    monkeypatch.setattr(token_files.SparkFiles, "get", lambda name: tokenizer_path(BYTE_TOKENIZER))
+    token_files.encoder.__wrapped__("any")
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
+
+
 def test_token_files_round_trip(spark, docs, texts, empty, folder):
     tokenizer = tokenizers.Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER))
     token_files.write_token_files(docs, tokenizer_path(BYTE_TOKENIZER), 0, folder, 4)

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Most bytes of a batch; a single row may be larger.
 BATCH_BYTES = 4 << 20
+#: Characters of text from which a group of texts is full; a single text may be longer.
+GROUP_CHARS = 2 << 20
 _SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -19,3 +24,16 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     if conf.get(_SETTING, None) is None:
         conf.set(_SETTING, str(BATCH_BYTES))
     return rows
+
+
+def text_groups(column: pa.Array) -> Iterator[list[str | None]]:
+    """The texts of an Arrow column in order, in groups small enough to hold their words at once."""
+    group, held = [], 0
+    for text in column:
+        group.append(text.as_py())
+        held += len(group[-1] or "")
+        if held >= GROUP_CHARS:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group

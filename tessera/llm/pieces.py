@@ -1,12 +1,13 @@
 """SentencePiece encoding and decoding for merge-type (BPE) vocabularies.
 
-A segment starts as single characters. An agenda holds every adjacent pair that forms a vocabulary
-piece, best score first and leftmost among equals; the best pair merges and its new neighbours join
-the agenda until nothing merges. Characters without a piece fall back to their bytes.
+A segment starts as single characters. Of all adjacent pairs that form a vocabulary piece, the best
+by score merges, the leftmost among equals, until no pair forms one. Characters without a piece fall
+back to their bytes.
 
 No piece of such a vocabulary goes on after a space mark once other characters have begun, so
-merges never cross into the next word: words are encoded once, kept, and reused. Each newly
-encoded word is checked against the sentencepiece library, batch by batch.
+merges never cross into the next word: words are encoded once, kept, and reused. New words merge
+side by side, one pair of each word per step; very long ones keep an agenda of pairs. All of them
+are checked against the sentencepiece library.
 """
 
 from __future__ import annotations
@@ -16,17 +17,23 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
+from tessera.llm.batches import text_groups
+
 SPACE = "▁"
-#: Words whose encoding a Python worker keeps; beyond it the store is emptied and refilled.
-KEPT_WORDS = 800_000
-#: Segments up to this length keep their agenda as a plain list, which beats a heap there.
-SHORT = 48
+#: Words whose encoding a Python worker keeps in each of two stores; a full one replaces the older one.
+KEPT_WORDS = 400_000
+#: Words up to the last of these lengths merge side by side, each with those that fit the same width.
+WIDTHS = (6, 9, 13, 20, 48)
+#: New words that the library checks as one text.
+CHECKED_WORDS = 256
 _WORD_BREAK = re.compile(f"(?<=[^ {SPACE}]) ")
 
 
@@ -44,30 +51,84 @@ class PieceCodec:
         if any(SPACE in name.lstrip(SPACE) for name in self.ids):
             raise ValueError("the vocabulary has pieces that run over a word's end")
         self.byte_ids = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.size, self.names = size, [str(k) for k in range(size)]
+        # symbols are ids of pieces; ``size`` stands for no piece, one more for a character without one
+        self.of_char = np.full(0x110000, size + 1, dtype=np.int32)
+        pairs = {}
+        for name, k in self.ids.items():
+            if len(name) == 1:
+                self.of_char[ord(name)] = k
+            for cut in range(1, len(name)):
+                if (left := self.ids.get(name[:cut])) is not None and (right := self.ids.get(name[cut:])) is not None:
+                    pairs[left * (size + 2) + right] = k
+        self.pairs = np.array([*sorted(pairs), np.iinfo(np.int64).max])
+        self.joined = np.array([*(pairs[k] for k in sorted(pairs)), size], dtype=np.int32)
+        self.order = np.full(size + 1, np.inf, dtype=np.float32)  # the lowest merges first
+        self.order[list(self.ids.values())] = list(self.ranks.values())
         self.kept: dict[str, str] = {}
+        self.older: dict[str, str] = {}  # the words before the store was last full: common ones return from here
         self.changed: dict[str, str] = {}  # the few words that decoding does not give back as they were
         self.corrected = 0
 
-    def merge(self, segment: str) -> list[int]:
-        """Ids of one segment (spaces already written as marks), by the agenda of pairs."""
-        ids: list[int] = []
-        for symbol in self._merge_short(segment) if len(segment) <= SHORT else self._merge_long(segment):
-            known = self.ids.get(symbol)
-            ids.extend([known] if known is not None else [self.byte_ids[b] for b in symbol.encode()])
-        return ids
-
-    def _merge_short(self, segment: str) -> list[str]:
-        rank_of, never, symbols = self.ranks.get, float("inf"), list(segment)
-        agenda = [rank_of(a + b, never) for a, b in zip(symbols, symbols[1:], strict=False)]
-        while agenda and (best := min(agenda)) < never:
-            k = agenda.index(best)
-            symbols[k : k + 2] = [pair := symbols[k] + symbols[k + 1]]
-            del agenda[k]
-            if k:
-                agenda[k - 1] = rank_of(symbols[k - 1] + pair, never)
-            if k < len(agenda):
-                agenda[k] = rank_of(pair + symbols[k + 1], never)
-        return symbols
+    def merge(self, words: list[str]) -> list[list[int]]:
+        """Ids of words, each with a space mark before it."""
+        found: list[list[int]] = [[]] * len(words)
+        lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        group = np.searchsorted(WIDTHS, lengths)
+        for k, width in enumerate(WIDTHS):
+            places = np.flatnonzero(group == k).tolist()
+            if places:
+                for place, ids in zip(places, self._merge_side_by_side([words[p] for p in places], width), strict=True):
+                    found[place] = ids
+        for place in np.flatnonzero(group == len(WIDTHS)).tolist():
+            symbols = self._merge_long(SPACE + words[place].replace(" ", SPACE))
+            found[place] = [k for s in symbols for k in ([self.ids[s]] if s in self.ids else self._bytes(s))]
+        return found
+
+    def _bytes(self, char: str) -> list[int]:
+        return [self.byte_ids[b] for b in char.encode()]
+
+    def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that each pair of symbols forms, or ``size``."""
+        wanted = left.astype(np.int64) * (self.size + 2) + right
+        at = np.searchsorted(self.pairs, wanted)
+        return np.where(self.pairs[at] == wanted, self.joined[at], self.size)
+
+    def _merge_side_by_side(self, words: list[str], width: int) -> Iterator[list[int]]:
+        words = [w.replace(" ", SPACE) for w in words]
+        lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        chars = np.array(words, dtype=f"U{width}").view(np.uint32).reshape(-1, width)
+        # a row per word: no piece, the space mark, the characters, no piece
+        table = np.full((len(words), width + 3), self.size, dtype=np.int32)
+        table[:, 1] = self.of_char[ord(SPACE)]
+        table[:, 2:-1] = np.where(np.arange(width) < lengths[:, None], self.of_char[chars], self.size)
+        joins = np.full_like(table, self.size)
+        joins[:, :-1] = self._join(table[:, :-1], table[:, 1:])
+        orders = self.order[joins]
+        symbol, join, order = table.reshape(-1), joins.reshape(-1), orders.reshape(-1)
+        after, before = np.arange(1, table.size + 1), np.arange(-1, table.size - 1)
+        rows = np.arange(len(words))
+        while len(rows):
+            left = rows * table.shape[1] + orders[rows].argmin(axis=1)
+            going = order[left] < np.inf
+            rows, left = rows[going], left[going]
+            right = after[left]
+            symbol[left], symbol[right], order[right] = join[left], self.size, np.inf
+            after[left] = following = after[right]
+            before[following] = left
+            previous = before[left]
+            starts = np.concatenate([previous, left])
+            join[starts] = formed = self._join(symbol[starts], symbol[np.concatenate([left, following])])
+            order[starts] = self.order[formed]
+        there = table != self.size
+        ids, end = table[there].tolist(), 0
+        for word, count in zip(words, there.sum(axis=1).tolist(), strict=True):
+            start, end = end, end + count
+            found = ids[start:end]
+            if self.size + 1 in found:
+                bare = iter([c for c in SPACE + word if self.of_char[ord(c)] > self.size])
+                found = [k for s in found for k in ([s] if s < self.size else self._bytes(next(bare)))]
+            yield found
 
     def _merge_long(self, segment: str) -> list[str]:
         ranks, symbols = self.ranks, list(segment)
@@ -99,34 +160,40 @@ class PieceCodec:
 
     def learn(self, words: set[str]) -> None:
         """Encode new words, check them against the library, and keep ids and decoded text."""
-        if len(self.kept) + len(words) > KEPT_WORDS:
-            self.kept.clear()
-            self.changed.clear()
         new = list(words)
-        found = [self.merge(SPACE + w.replace(" ", SPACE)) for w in new]
-        right = self.library.encode(new, num_threads=1)
-        for k, word in enumerate(new):
-            if word and found[k] != right[k]:  # a lone space mark has no text the library could encode
-                found[k] = right[k]
+        found = self.merge(new)
+        for k in range(0, len(new), CHECKED_WORDS):
+            some, theirs = new[k : k + CHECKED_WORDS], found[k : k + CHECKED_WORDS]
+            text, ids = " ".join(some), list(chain.from_iterable(theirs))
+            plain = "" not in some and text.count(" ") == len(some) - 1 and SPACE not in text
+            if not (plain and self.library.encode(text) == ids and self.library.decode(ids) == text):
+                self._correct(some, theirs)
+            self.kept.update((word, ",".join([self.names[i] for i in ids])) for word, ids in zip(some, theirs, strict=True))
+
+    def _correct(self, words: list[str], found: list[list[int]]) -> None:
+        """Check words one by one: put the library's ids in ``found`` and note what decodes to another text."""
+        for k, (word, right) in enumerate(zip(words, self.library.encode(words, num_threads=1), strict=True)):
+            if word and found[k] != right:  # a lone space mark has no text the library could encode
+                found[k] = right
                 self.corrected += 1
-        for word, ids, text in zip(new, found, self.library.decode(found, num_threads=1), strict=True):
-            self.kept[word] = ",".join(map(str, ids))
-            if text != word:
-                self.changed[word] = text
+        self.changed.update((word, text) for word, text in zip(
+            words, self.library.decode(found, num_threads=1), strict=True) if text != word)
 
     def encode_batch(self, texts: list[str | None]) -> Iterator[tuple[str, str]]:
         """Comma-joined decimal ids and decoded text of each text; null and empty texts have neither."""
-        for text in texts:
-            if not text:
-                yield "", ""
-                continue
-            words = _WORD_BREAK.split(text) if "  " in text or SPACE in text or text[0] == " " else text.split(" ")
-            new = {w for w in set(words) if w not in self.kept}
-            if new:
-                self.learn(new if len(self.kept) + len(new) <= KEPT_WORDS else set(words))
-            if self.changed:
-                text = " ".join([self.changed.get(w, w) for w in words])
-            yield ",".join([self.kept[w] for w in words]), text
+        split = [[] if not text else _WORD_BREAK.split(text) if "  " in text or SPACE in text or text[0] == " "
+                 else text.split(" ") for text in texts]
+        new = set(chain.from_iterable(split)).difference(self.kept)
+        if len(self.kept) + len(new) > KEPT_WORDS:
+            self.older, self.kept = self.kept, {}
+            self.changed = {word: text for word, text in self.changed.items() if word in self.older}
+            new = set(chain.from_iterable(split))
+        known = new.intersection(self.older)
+        self.kept.update((word, self.older[word]) for word in known)
+        self.learn(new - known)
+        for text, words in zip(texts, split, strict=True):
+            decoded = " ".join([self.changed.get(w, w) for w in words]) if self.changed else text or ""
+            yield ",".join(map(self.kept.__getitem__, words)), decoded
 
 
 @lru_cache(maxsize=2)
@@ -150,9 +217,8 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
         encoder = codec(name)
         for batch in batches:
             rows = []
-            for text in batch.column(1):
-                text = text.as_py()
-                for ids, decoded in encoder.encode_batch([text]):
+            for texts in text_groups(batch.column(1)):
+                for text, (ids, decoded) in zip(texts, encoder.encode_batch(texts), strict=True):
                     rows.append((ids.count(",") + 1 if ids else 0, sha256(ids.encode()).hexdigest(),
                                  sha256(decoded.encode()).hexdigest(), decoded == (text or "")))
             columns = [pa.array([r[k] for r in rows], kind)

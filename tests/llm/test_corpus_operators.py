@@ -195,6 +195,47 @@ def test_own_merges_need_no_correction(texts):
     assert codec.corrected == 0
 
 
+class CountedCalls:
+    """Passes everything on to ``target`` and counts the texts given to the methods ``names``."""
+
+    def __init__(self, target, *names):
+        self.target, self.names, self.texts = target, names, 0
+
+    def __getattr__(self, name):
+        if name in self.names:
+            return lambda given, **options: self._counted(getattr(self.target, name), given, options)
+        return getattr(self.target, name)
+
+    def _counted(self, method, given, options):
+        self.texts += 1 if isinstance(given, str) else len(given)
+        return method(given, **options)
+
+
+def made_up_texts(seed, signs, count=400):
+    """Random texts of odd signs, made up for the tests."""
+    draw = random.Random(seed)
+    return ["".join(draw.choices(signs, k=draw.randint(0, 40))) for _ in range(count)]
+
+
+def test_new_pieces_are_checked_many_at_once():
+    with open(tokenizer_path(PIECE_MODEL), "rb") as file:
+        codec = pieces.PieceCodec(file.read())
+    codec.library = counted = CountedCalls(codec.library, "encode")
+    list(codec.encode_batch([f"word{k} other{k}x" for k in range(500)]))
+    assert counted.texts < 10
+
+
+def test_pieces_of_odd_texts_equal_the_library(monkeypatch):
+    monkeypatch.setattr(pieces, "KEPT_WORDS", 300)  # the stores turn over many times
+    with open(tokenizer_path(PIECE_MODEL), "rb") as file:
+        codec = pieces.PieceCodec(file.read())
+    texts = [None, "", *made_up_texts(3, [*"  abcdeé.1\n\0▁漢😀", "the", " of", "<s>", "ing" * 20])]
+    for k in range(0, len(texts), 20):
+        for text, found in zip(texts[k:k + 20], codec.encode_batch(texts[k:k + 20]), strict=True):
+            ids = codec.library.encode(text or "")
+            assert found == (",".join(map(str, ids)), codec.library.decode(ids))
+
+
 def test_workers_encode_in_one_thread(monkeypatch):
     monkeypatch.setenv("TOKENIZERS_PARALLELISM", "true")  # puts the setting back after the test
     monkeypatch.delenv("TOKENIZERS_PARALLELISM")

@@ -236,6 +236,23 @@ def test_pieces_of_odd_texts_equal_the_library(monkeypatch):
             assert found == (",".join(map(str, ids)), codec.library.decode(ids))
 
 
+def test_plain_words_skip_the_search_for_words():
+    encoder = token_files.ChunkEncoder(tokenizer_path(BYTE_TOKENIZER))
+    encoder.tokenizer = counted = CountedCalls(encoder.tokenizer, "encode_batch_fast")
+    encoder.encode([f"Word{k}, other{k}x.\nÉté" for k in range(500)])
+    assert counted.texts == 0
+
+
+def test_ids_of_odd_texts_equal_the_library(monkeypatch):
+    monkeypatch.setattr(token_files, "KEPT_CHUNKS", 300)  # the stores turn over many times
+    encoder = token_files.ChunkEncoder(tokenizer_path(BYTE_TOKENIZER))
+    texts = [None, "", *made_up_texts(4, [*"  \n\n\t\0aé1.²×_[~漢", "'s", "<|endoftext|>", "the", "ɏ"])]
+    for k in range(0, len(texts), 20):
+        for text, found in zip(texts[k:k + 20], encoder.encode(texts[k:k + 20]), strict=True):
+            ids = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+            assert found == np.array(ids, dtype="<u4").tobytes()
+
+
 def test_workers_encode_in_one_thread(monkeypatch):
     monkeypatch.setenv("TOKENIZERS_PARALLELISM", "true")  # puts the setting back after the test
     monkeypatch.delenv("TOKENIZERS_PARALLELISM")

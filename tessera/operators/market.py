@@ -17,6 +17,8 @@ PRICE = "decimal(18,4)"
 CENTS = "decimal(18,2)"
 HISTORY_START = "2015-01-01"
 MA_LENGTHS = (5, 10, 20, 30)
+#: Trade prints that a task looks through for repeats, on average.
+PRINTS_PER_TASK = 500_000
 
 
 # ---------------------------------------------------------------- rounding (chart arithmetic)
@@ -33,13 +35,14 @@ def round_half_up(col: Column) -> Column:
 
 # ---------------------------------------------------------------- bars and candles
 
-def distinct_prints(ticks: DataFrame) -> DataFrame:
-    """Trade prints once each (repeats are exact copies).
+def distinct_prints(ticks: DataFrame, *groups: str) -> DataFrame:
+    """Trade prints once each (repeats are exact copies), dealt out by ``groups`` or else by the whole row.
 
-    Prints hardly ever repeat, so looking for repeats before the shuffle would only hold a whole input split of them
-    in memory. They are dealt out first; a task then holds one shuffle partition.
+    Prints hardly ever repeat, so a task that looks for repeats holds all of its prints in memory. They are dealt out
+    first, over so many tasks that a task's share stays the same however many prints there are.
     """
-    return ticks.repartition(*ticks.columns).distinct()
+    tasks = max(1, -(-ticks.count() // PRINTS_PER_TASK))
+    return ticks.repartition(tasks, *(groups or ticks.columns)).distinct()
 
 
 def distinct_bars(bars: DataFrame, start: str | None = None) -> DataFrame:
@@ -121,11 +124,13 @@ def ohlc_from_ticks(ticks: DataFrame, per_minute: bool = False) -> DataFrame:
     Prints are counted once per ``seq``; null prices are left out; within a day prints are
     ordered by time, then ``seq``. With ``per_minute`` the bars are one-minute bars keyed by
     the ``HH:mm`` of the print time. Everything is one hash aggregate after the
-    de-duplication, whose shuffle on the row spreads a hot symbol over all tasks.
+    de-duplication. Days are de-duplicated by the row, which spreads a hot symbol over all
+    tasks; minutes are small, so each stays whole and its prints are shuffled only once.
     """
-    prints = distinct_prints(ticks).where(F.col("price").isNotNull())
+    keys = ["code", "date"] + (["minute"] if per_minute else [])
+    rows = ticks.withColumn("minute", F.substring("time", 1, 5)) if per_minute else ticks
+    prints = distinct_prints(rows, *(keys if per_minute else [])).where(F.col("price").isNotNull())
     order_key = print_order_key(F.col("time"), F.col("seq"))
-    keys = ["code", "date"] + ([F.substring("time", 1, 5).alias("minute")] if per_minute else [])
     daily = prints.groupBy(*keys).agg(
         F.min_by("price", order_key).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
         F.max_by("price", order_key).alias("close"), F.sum("volume").cast("long").alias("volume"),

@@ -9,6 +9,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import market as operators
 from tessera.plans import changes, corpus, feeds, market, site, trending, weblogs
 
 BATCH_JOBS = {
@@ -73,3 +74,15 @@ def test_results_ignore_session_time_zone(spark, sf, job):
 def test_prints_are_dealt_out_before_repeats_are_removed(spark, data_dir, job):
     tree = _plan(job(spark, f"{data_dir}/sf0.001")).split("\n\n")[0]
     assert tree.rindex("HashAggregate") < tree.rindex("Exchange")  # the deepest steps come last
+
+
+def test_minutes_are_shuffled_once(spark, data_dir):
+    assert _plan(market.ohlc_minute_bars(spark, f"{data_dir}/sf0.001")).split("\n\n")[0].count("Exchange") == 1
+
+
+@pytest.mark.parametrize("groups", [[], ["code", "date"]])
+def test_more_prints_take_more_tasks(spark, monkeypatch, groups):
+    monkeypatch.setattr(operators, "PRINTS_PER_TASK", 100)
+    ticks = spark.range(1000).selectExpr("id % 950 as seq", "string(id % 950 % 90) as code", "'2026-03-02' as date")
+    found = operators.distinct_prints(ticks, *groups)
+    assert ", 10), REPARTITION_BY_NUM" in _plan(found) and found.count() == 950

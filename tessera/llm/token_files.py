@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -30,7 +30,7 @@ BLOCK_IDS = 4096
 BODY_IDS = 1_000_000
 #: Share of a block's distances that must fit the packed width.
 PACKED_SHARE = 0.95
-#: Chunks of text whose ids a Python worker keeps, in each of three stores.
+#: Chunks of text whose ids a Python worker keeps, in each of two stores and those before them.
 KEPT_CHUNKS = 600_000
 _MAGIC = 0x31524650
 #: Byte-level tokenizers join a space to the word after it, so a text falls apart before such spaces.
@@ -91,6 +91,27 @@ def unpack_body(body: bytes, first: int = 0, last: int | None = None) -> tuple[n
     return lengths, whole[first - opened.start * BLOCK_IDS : last - opened.start * BLOCK_IDS] if ids else whole
 
 
+class FoundOnce(dict):
+    """What ``find`` gives for a text, found when first asked for.
+
+    A full store starts anew, and common texts return from the one before it.
+    """
+
+    def __init__(self, find: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.find, self.older = find, {}
+
+    def __missing__(self, text: str) -> bytes:
+        found = self.older.get(text)
+        if found is None:
+            found = self.find(text)
+        if len(self) >= KEPT_CHUNKS:
+            self.older = dict(self)
+            self.clear()
+        self[text] = found
+        return found
+
+
 class ChunkEncoder:
     """Encodes texts with a tokenizers file, each distinct chunk of text once.
 
@@ -100,53 +121,46 @@ class ChunkEncoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
-        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        if any(" " in content for content in self.added):
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        if any(" " in content for content in added):
             raise ValueError("the vocabulary has added tokens that hold spaces")
+        self.holds_added = re.compile("|".join(map(re.escape, added)) or r"(?!)").search
         self.model = self.tokenizer.model
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.spelled = {ord(c): "".join(word for word, _ in split(c)) for c in _PLAIN}  # characters as the model has them
         self.packed = [k.to_bytes(4, "little") for k in range(self.tokenizer.get_vocab_size())]
-        self.after_space: dict[str, bytes] = {}  # ids of a space and the chunk
-        self.words: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}  # the words before the store was last full: common ones return from here
+        self.after_space = FoundOnce(self._after_space)  # ids of a space and the chunk
+        self.words = FoundOnce(self._word)  # ids of the other words of plain chunks
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers (none for a null or empty text)."""
-        split, new = [], set()
+        found = []
         for text in texts:
             first, *rest = (text or "").split(" ")
-            unseen = set(rest).difference(self.after_space)
-            if not all(map(_STARTS_WORD.match, unseen)):  # spaces in a row, or before other white space
+            try:
+                ids = b"".join(map(self.after_space.__getitem__, rest))
+            except KeyError:  # spaces in a row, or before other white space
                 first, *rest = _CHUNK_BREAK.split(text)
-                unseen = set(rest).difference(self.after_space)
-            new |= unseen
-            split.append((first, rest))
-        if len(self.after_space) + len(new) > KEPT_CHUNKS:
-            self.after_space.clear()
-            new = set(chain.from_iterable(rest for _, rest in split))
-        self.after_space.update(zip(new, self._encode_new([" " + c for c in new]), strict=True))
-        starts = self._encode_new([first for first, _ in split])
-        return [start + b"".join(map(self.after_space.__getitem__, rest))
-                for start, (_, rest) in zip(starts, split, strict=True)]
-
-    def _encode_new(self, chunks: list[str]) -> list[bytes]:
-        text = " ".join(chunks)
-        added = [t for t in self.added if t in text]
-        parts = [_WORDS.findall(c) if _PLAIN_CHUNK.fullmatch(c) and not (added and any(t in c for t in added)) else None
-                 for c in chunks]
-        wanted = set(chain.from_iterable(filter(None, parts)))
-        new = wanted.difference(self.words)
-        if len(self.words) + len(new) > KEPT_CHUNKS:
-            self.older, self.words = self.words, {}
-            new = wanted
-        for word in new:
-            self.words[word] = self.older.get(word) or b"".join(
-                [self.packed[token.id] for token in self.model.tokenize(word.translate(self.spelled))])
-        others = iter(self.tokenizer.encode_batch_fast(
-            [c for c, words in zip(chunks, parts, strict=True) if words is None], add_special_tokens=False))
-        return [np.array(next(others).ids, dtype="<u4").tobytes() if words is None
-                else b"".join([self.words[word] for word in words]) for words in parts]
+                ids = b"".join(map(self.after_space.__getitem__, rest))
+            found.append(self._chunk(first) + ids)
+        return found
+
+    def _after_space(self, chunk: str) -> bytes:
+        if not _STARTS_WORD.match(chunk):
+            raise KeyError(chunk)
+        return self._chunk(" " + chunk)
+
+    def _chunk(self, chunk: str) -> bytes:
+        if not _PLAIN_CHUNK.fullmatch(chunk) or self.holds_added(chunk):
+            return np.array(self.tokenizer.encode_batch_fast([chunk], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
+        first, *rest = _WORDS.findall(chunk)
+        if not rest:
+            return self._word(first)
+        start = self.after_space[first[1:]] if first[0] == " " else self.words[first]
+        return start + b"".join(map(self.words.__getitem__, rest))
+
+    def _word(self, word: str) -> bytes:
+        return b"".join([self.packed[token.id] for token in self.model.tokenize(word.translate(self.spelled))])
 
 
 @lru_cache(maxsize=2)

@@ -243,6 +243,16 @@ def test_plain_words_skip_the_search_for_words():
     assert counted.texts == 0
 
 
+def test_common_chunks_outlive_a_full_store(monkeypatch):
+    monkeypatch.setattr(token_files, "KEPT_CHUNKS", 300)
+    monkeypatch.setattr(token_files, "_WORDS", counted := CountedCalls(token_files._WORDS, "findall"))
+    encoder = token_files.ChunkEncoder(tokenizer_path(BYTE_TOKENIZER))
+    common = " ".join(f"common{k}" for k in range(100))
+    for k in range(50):
+        encoder.encode([f"a {common} " + " ".join(f"rare{k}x{n}" for n in range(40))])
+    assert counted.texts < 2400  # 2100 different chunks
+
+
 def test_ids_of_odd_texts_equal_the_library(monkeypatch):
     monkeypatch.setattr(token_files, "KEPT_CHUNKS", 300)  # the stores turn over many times
     encoder = token_files.ChunkEncoder(tokenizer_path(BYTE_TOKENIZER))

@@ -1,8 +1,9 @@
-"""Arrow batches of bounded size for what runs in Python workers."""
+"""What runs in Python workers: Arrow batches of bounded size, and models that tasks share."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,6 +13,19 @@ BATCH_BYTES = 4 << 20
 #: Characters of text from which a group of texts is full; a single text may be longer.
 GROUP_CHARS = 2 << 20
 _SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_models: list[Callable] = []
+
+
+def kept_in_worker(make: Callable) -> Callable:
+    """``make`` with its last result kept, so that a worker's next tasks find the model as it was left."""
+    _models.append(kept := lru_cache(maxsize=1)(make))
+    return kept
+
+
+def release_models() -> None:
+    """Let go of the models that earlier jobs left in this worker, which outlives them."""
+    for kept in _models:
+        kept.cache_clear()
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import in_small_batches
+from tessera.llm.batches import in_small_batches, release_models
 
 #: Characters of sample text per language and per sampled document: together they bound the model.
 DICTIONARY_CHARS = 100_000
@@ -90,6 +90,7 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     docs = docs.drop("lang_pred", "lang_score", "lang_rejected")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_models()
         compressors = _compressors(samples)
         for batch in batches:
             text = batch.column(batch.schema.get_field_index("text"))

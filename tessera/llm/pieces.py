@@ -15,7 +15,6 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
 
@@ -25,7 +24,7 @@ import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from tessera.llm.batches import text_groups
+from tessera.llm.batches import kept_in_worker, text_groups
 
 SPACE = "▁"
 #: Words whose encoding a Python worker keeps in each of two stores; a full one replaces the older one.
@@ -196,7 +195,7 @@ class PieceCodec:
             yield ",".join(map(self.kept.__getitem__, words)), decoded
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def codec(name: str) -> PieceCodec:
     """The worker's codec for a vocabulary file that the job has sent out."""
     with open(SparkFiles.get(name), "rb") as file:

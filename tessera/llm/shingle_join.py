@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import in_small_batches
+from tessera.llm.batches import in_small_batches, release_models
 from tessera.llm.components import connected_components
 from tessera.llm.words import byte_table, gram_hashes, mix, slices, word_hashes
 
@@ -56,6 +56,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 def profile(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, two digests of the set, its sketch, its point and, for a large set, finer counts."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_models()
         for batch in batches:
             n, one, two = (np.zeros(len(batch), dtype=np.int64) for _ in range(3))
             sketch, points, finer = ([None] * len(batch) for _ in range(3))

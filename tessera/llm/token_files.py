@@ -13,7 +13,6 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import text_groups
+from tessera.llm.batches import kept_in_worker, text_groups
 
 BLOCK_IDS = 4096
 #: Ids per body, unless one document alone has more.
@@ -163,7 +162,7 @@ class ChunkEncoder:
         return b"".join([self.packed[token.id] for token in self.model.tokenize(word.translate(self.spelled))])
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def encoder(name: str) -> ChunkEncoder:
     """The worker's encoder for a tokenizer file that the job has sent out.
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import in_small_batches
+from tessera.llm.batches import in_small_batches, release_models
 from tessera.llm.words import byte_table, gram_hashes, mix, slices, word_hashes
 
 #: Words of a contaminating run, words of a fingerprint, and k-grams it is the smallest of.
@@ -84,6 +84,7 @@ def find_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     kind = pa.list_(pa.struct([("at", pa.int64()), ("length", pa.int32()), ("run", pa.int64())]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_models()
         known = np.unpackbits(sent.value).view(bool)
         for batch in batches:
             texts = batch.column(1)

@@ -271,6 +271,14 @@ def test_workers_encode_in_one_thread(monkeypatch):
     assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
 
 
+def test_other_jobs_release_the_models_that_workers_keep(monkeypatch):
+    monkeypatch.setattr(pieces.SparkFiles, "get", lambda name: tokenizer_path(PIECE_MODEL))
+    first = pieces.codec("any")
+    assert pieces.codec("any") is first
+    batches.release_models()
+    assert pieces.codec.cache_info().currsize == 0
+
+
 def test_token_files_round_trip(spark, docs, texts, empty, folder):
     tokenizer = tokenizers.Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER))
     token_files.write_token_files(docs, tokenizer_path(BYTE_TOKENIZER), 0, folder, 4)
